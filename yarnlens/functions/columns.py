@@ -26,7 +26,7 @@ def blank_to_null(c: Column | str) -> Column:
 
 def strip_cr(c: Column | str) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(col_or(c), "\r$", "")
+    return F.regexp_replace(col_or(c), "\r\\z", "")
 
 
 def parse_int(c: Column | str, type_name: str = "int") -> Column:

@@ -59,7 +59,7 @@ def extract_fields(text: Column, pattern: str, names: Sequence[str]) -> Column:
 
 def _lines_of(content: Column) -> Column:
     """Lines between LF characters; a final LF adds no empty line; no lines if empty."""
-    body = F.regexp_replace(content, "\n$", "")
+    body = F.regexp_replace(content, "\n\\z", "")
     return F.when(content != "", F.split(body, "\n", -1)).otherwise(F.array().cast("array<string>"))
 
 
@@ -87,16 +87,16 @@ def _sections(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per container section of each file, with its first line number and header."""
     content = F.col("content")
     lines = _lines_of(content)
-    n = F.size(lines)
-    header_at = F.filter(F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-                         lambda i: F.coalesce(F.try_element_at(lines, i)
-                                               .contains(patterns.HEADER_MARKER), F.lit(False)))
-    body = F.regexp_replace(content, "\n$", "")
-    pieces = F.when(content != "", F.split(body, "\n(?=[^\n]*" + patterns.HEADER_MARKER + ")", -1)) \
+    header_at = F.array_compact(F.transform(
+        lines, lambda line, i: F.when(line.contains(patterns.HEADER_MARKER), i + 1)))
+    body = F.regexp_replace(content, "\n\\z", "")
+    split_at_headers = "\n(?=[^\n]*" + patterns.HEADER_MARKER + ")"
+    pieces = F.when(content != "", F.split(body, split_at_headers, -1)) \
         .otherwise(F.array().cast("array<string>"))
+    lead = F.coalesce(F.try_element_at(lines, F.lit(1)).contains(patterns.HEADER_MARKER),
+                      F.lit(False))
     staged = files.select(*columns, pieces.alias("_pieces"), header_at.alias("_headers"),
-                          F.coalesce(F.try_element_at(lines, F.lit(1)).contains(patterns.HEADER_MARKER),
-                                     F.lit(False)).alias("_lead"))
+                          lead.alias("_lead"))
     exploded = staged.select(*columns, "_headers", "_lead",
                              F.posexplode("_pieces").alias("_k", "_section"))
     k = F.col("_k")

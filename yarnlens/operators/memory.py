@@ -263,7 +263,7 @@ def duplicate_event_records(lines: DataFrame) -> DataFrame:
     Lines compare exactly, ignoring one trailing carriage return.  ``paths`` is
     the sorted list of distinct files holding the line.
     """
-    text = F.regexp_replace("line", "\r$", "")
+    text = F.regexp_replace("line", "\r\\z", "")
     grouped = (lines.select(text.alias("line"), "path", "line_no")
                .where(F.col("line") != "")
                .groupBy("line")

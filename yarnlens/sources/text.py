@@ -48,7 +48,7 @@ def read_line_records(spark: SparkSession, paths: str | Iterable[str],
     empty line.
     """
     files = read_log_files(spark, paths, recursive)
-    body = F.regexp_replace("content", "\n$", "")
+    body = F.regexp_replace("content", "\n\\z", "")
     return (files
             .select("path", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
             .where(~((F.col("pos") == 0) & (F.col("line") == "")))
