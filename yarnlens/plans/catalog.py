@@ -12,8 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yarnlens.operators import extract, memory, metadata
+from yarnlens.operators import apps, extract, memory, metadata, timings
 from yarnlens.session import use_utc
+from yarnlens.sources import timings as timing_sources
+from yarnlens.sources.app_stats import read_app_stats
 from yarnlens.sources.block_events import read_block_events
 from yarnlens.sources.text import read_table
 
@@ -168,3 +170,101 @@ def log_level_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def log_file_inventory(spark: SparkSession, root: str) -> DataFrame:
     return metadata.log_file_inventory(_logs(spark, root))
+
+
+# --- application reports -----------------------------------------------------------------
+
+def _apps(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return read_app_stats(read_table(spark, root, "app_stats"))
+
+
+def read_app_stats_report(spark: SparkSession, root: str) -> DataFrame:
+    return _apps(spark, root)
+
+
+def app_durations(spark: SparkSession, root: str) -> DataFrame:
+    return apps.app_durations(_apps(spark, root))
+
+
+def app_summary(spark: SparkSession, root: str) -> DataFrame:
+    return apps.app_summary(apps.app_durations(_apps(spark, root)))
+
+
+def latest_app_state(spark: SparkSession, root: str) -> DataFrame:
+    return apps.latest_app_state(_apps(spark, root))
+
+
+def app_status_daily(spark: SparkSession, root: str) -> DataFrame:
+    return apps.app_status_daily(apps.latest_app_state(_apps(spark, root)))
+
+
+def runtime_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return apps.runtime_outliers(apps.latest_app_state(_apps(spark, root)))
+
+
+def market_resource_use(spark: SparkSession, root: str) -> DataFrame:
+    return apps.market_resource_use(apps.latest_app_state(_apps(spark, root)))
+
+
+def log_stats_coverage(spark: SparkSession, root: str) -> DataFrame:
+    jobs = metadata.job_metadata(_logs(spark, root))
+    return apps.log_stats_coverage(jobs, apps.latest_app_state(_apps(spark, root)))
+
+
+def app_memory_vs_runtime(spark: SparkSession, root: str) -> DataFrame:
+    return apps.app_memory_vs_runtime(_enriched(spark, root),
+                                      apps.latest_app_state(_apps(spark, root)))
+
+
+# --- stage timings -----------------------------------------------------------------------
+
+def _extraction(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return timing_sources.read_extraction_times(read_table(spark, root, "extraction_times"))
+
+
+def _market(spark: SparkSession, root: str) -> DataFrame:
+    return timing_sources.read_market_times(read_table(spark, root, "market_times"))
+
+
+def _stations(spark: SparkSession, root: str) -> DataFrame:
+    return timing_sources.read_station_times(read_table(spark, root, "station_times"))
+
+
+def read_extraction_times(spark: SparkSession, root: str) -> DataFrame:
+    return _extraction(spark, root)
+
+
+def read_market_times(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return _market(spark, root)
+
+
+def read_station_times(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return _stations(spark, root)
+
+
+def station_totals(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return timings.station_totals(_stations(spark, root))
+
+
+def stage_timings(spark: SparkSession, root: str) -> DataFrame:
+    return timings.stage_timings(_extraction(spark, root), _market(spark, root),
+                                 _stations(spark, root))
+
+
+def station_time_share(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return timings.station_time_share(_stations(spark, root))
+
+
+def station_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return timings.station_coverage_gaps(_extraction(spark, root), _market(spark, root),
+                                         _stations(spark, root))
+
+
+def market_stage_trend(spark: SparkSession, root: str) -> DataFrame:
+    return timings.market_stage_trend(_extraction(spark, root))
