@@ -47,3 +47,18 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
 
 def nulls_first(c: Column) -> Column:
     return c.asc_nulls_first()
+
+
+def join_back(df: DataFrame, per_key: DataFrame, keys: Sequence[str],
+              how: str = "inner") -> DataFrame:
+    """Join a per-key aggregate of ``df`` back onto ``df``, NULL keys matching NULL keys.
+
+    The aggregate's key columns are renamed first, so the join is never an
+    ambiguous self-join.  With adaptive execution, a hot key's partition of
+    ``df`` is split across tasks (skew join) instead of landing on one.
+    """
+    renamed = per_key.select(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)],
+                             *[c for c in per_key.columns if c not in keys])
+    cond = [df[k].eqNullSafe(renamed[f"_key_{i}"]) for i, k in enumerate(keys)]
+    joined = df.join(renamed, cond, how)
+    return joined.drop(*[f"_key_{i}" for i in range(len(keys))])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from yarnlens.functions.columns import (duration_label, duration_minutes, duration_seconds,
                                         from_epoch_ms)
+from yarnlens.functions.ordering import join_back
 
 STATE_COLUMNS = ["id", "stats_date", "name", "state", "final_status", "started_time",
                  "finished_time", "memory_seconds", "vcore_seconds", "reports"]
@@ -100,7 +101,7 @@ def runtime_outliers(state: DataFrame, threshold: float = 3.0) -> DataFrame:
         (F.col("finished_time") - F.col("started_time")).alias("elapsed_ms"))
     stats = runs.groupBy("family").agg(F.avg("elapsed_ms").alias("mean_ms"),
                                        F.stddev_pop("elapsed_ms").alias("_sd"))
-    joined = runs.join(stats, runs["family"].eqNullSafe(stats["family"])).drop(stats["family"])
+    joined = join_back(runs, stats, ["family"])
     flagged = joined.where((F.col("_sd") > 0)
                            & (F.col("elapsed_ms") > F.col("mean_ms") + threshold * F.col("_sd")))
     return flagged.select("id", "family", "elapsed_ms", "mean_ms",
@@ -134,10 +135,12 @@ def log_stats_coverage(log_jobs: DataFrame, state: DataFrame) -> DataFrame:
     """
     logs = (log_jobs.select(application_id().alias("id"), "load_date")
             .where(F.col("id").isNotNull())
-            .groupBy("id").agg(F.min("load_date").alias("first_load_date")))
-    reports = state.select("id", "final_status").where(F.col("id").isNotNull())
-    joined = logs.join(reports.withColumn("_report", F.lit(True)), "id", "full_outer")
-    return joined.select("id", F.col("first_load_date").isNotNull().alias("has_log"),
+            .groupBy("id").agg(F.min("load_date").alias("first_load_date"))
+            .withColumn("_log", F.lit(True)))
+    reports = (state.select("id", "final_status").where(F.col("id").isNotNull())
+               .withColumn("_report", F.lit(True)))
+    joined = logs.join(reports, "id", "full_outer")
+    return joined.select("id", F.coalesce(F.col("_log"), F.lit(False)).alias("has_log"),
                          F.coalesce(F.col("_report"), F.lit(False)).alias("has_report"),
                          "first_load_date", "final_status")
 

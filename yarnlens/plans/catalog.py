@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yarnlens.operators import apps, extract, memory, metadata, timings
+from yarnlens.operators import (approx, apps, extract, hosts, lifecycle, memory, metadata,
+                                sequences, timings)
 from yarnlens.session import use_utc
 from yarnlens.sources import timings as timing_sources
 from yarnlens.sources.app_stats import read_app_stats
@@ -268,3 +269,66 @@ def station_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def market_stage_trend(spark: SparkSession, root: str) -> DataFrame:
     return timings.market_stage_trend(_extraction(spark, root))
+
+
+# --- sequences, lifecycles, pools and sketches --------------------------------------------
+
+def _storage_events(spark: SparkSession, root: str) -> DataFrame:
+    return memory.of_kind(_events(spark, root))
+
+
+def split_rows(spark: SparkSession, root: str) -> DataFrame:
+    return sequences.split_rows(_events(spark, root), sequences.added_predicate()).select(
+        "path", "line_no", "side")
+
+
+def leading_span(spark: SparkSession, root: str) -> DataFrame:
+    return sequences.leading_span(_storage_events(spark, root),
+                                  sequences.added_predicate()).select("path", "line_no", "in_span")
+
+
+def label_runs(spark: SparkSession, root: str) -> DataFrame:
+    return sequences.label_runs(_storage_events(spark, root)).select(
+        "path", "line_no", "cluster_id", "app_id", "run_id")
+
+
+def run_lengths(spark: SparkSession, root: str) -> DataFrame:
+    return sequences.run_lengths(sequences.label_runs(_storage_events(spark, root)))
+
+
+def fold_by_key(spark: SparkSession, root: str, probe: int = -1) -> DataFrame:
+    return sequences.fold_by_key(_storage_events(spark, root), sequences.action_step(), probe)
+
+
+def ordered_concat(spark: SparkSession, root: str) -> DataFrame:
+    return sequences.ordered_concat(_storage_events(spark, root), sequences.action_initial())
+
+
+def dot_scores(spark: SparkSession, root: str) -> DataFrame:
+    vectors = read_table(spark, root, "embeddings")
+    return sequences.dot_scores(vectors, sequences.first_vector(vectors))
+
+
+def block_lifetimes(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.block_lifetimes(memory.of_kind(_enriched(spark, root)))
+
+
+def endpoint_memory_balance(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.endpoint_memory_balance(memory.of_kind(_enriched(spark, root)))
+
+
+def container_activity_sessions(spark: SparkSession, root: str,
+                                gap_seconds: int = 300) -> DataFrame:
+    return lifecycle.container_activity_sessions(_enriched(spark, root), gap_seconds)
+
+
+def endpoint_host_groups(spark: SparkSession, root: str) -> DataFrame:
+    return hosts.host_groups(_storage_events(spark, root))
+
+
+def approx_endpoints_per_job(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_endpoints_per_job(_storage_events(spark, root))
+
+
+def approx_block_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_block_size_quantiles(memory.of_kind(_enriched(spark, root)))
