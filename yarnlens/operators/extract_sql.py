@@ -213,3 +213,7 @@ SELECT s.load_date, s.family, count(*) AS files, sum(s.bytes) AS bytes, sum(s.li
        count(*) FILTER (WHERE fs.first_date < s.load_date) AS duplicates
 FROM sized s JOIN first_seen fs ON fs.content = s.content
 GROUP BY s.load_date, s.family"""
+
+DAILY_LOG_EXTRACT = f"""WITH {BLOCK_EVENTS_CTE}
+SELECT * FROM be
+WHERE regexp_matches(source_file, '/[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}/(dxg|sc/86|sc/87)/[^/]+$')"""

@@ -287,3 +287,20 @@ DUPLICATE_EVENT_RECORDS = """WITH l AS (
 SELECT line, count(*) AS copies, list_sort(list_distinct(list(path))) AS paths,
        min(struct_pack(path := path, line_no := line_no)).path AS first_path, min(struct_pack(path := path, line_no := line_no)).line_no AS first_line_no
 FROM l WHERE line <> '' GROUP BY line HAVING count(*) > 1"""
+
+
+def memory_report_job(family: str = "dxg") -> str:
+    return f"""WITH {ENRICHED_EVENTS_CTE},
+per_job AS (
+  SELECT job_type, sscm, dma_code, {_PAIRS} AS endpoints
+  FROM enr WHERE kind = 'storage' AND family = '{family}' GROUP BY job_type, sscm, dma_code
+)
+SELECT job_type, max(endpoints) AS peak_endpoints FROM per_job GROUP BY job_type"""
+
+
+MEMORY_REPORT_JOB = memory_report_job()
+
+STREAMING_STORAGE_EVENT_WINDOWS = f"""WITH {ENRICHED_EVENTS_CTE}
+SELECT time_bucket(INTERVAL 10 MINUTE, log_ts) AS window_start, job_type, count(*) AS events,
+       sum(size_in_bytes) AS size_bytes
+FROM enr WHERE kind = 'storage' AND log_ts IS NOT NULL GROUP BY 1, 2"""

@@ -10,15 +10,21 @@ shared checkpoint folder, in a new location per run.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from yarnlens.functions import patterns
 from yarnlens.operators import (approx, apps, extract, hosts, lifecycle, memory, metadata,
                                 sequences, timings)
-from yarnlens.session import use_utc
+from yarnlens.plans import jobs
+from yarnlens.session import fresh_path, use_utc
 from yarnlens.sources import timings as timing_sources
 from yarnlens.sources.app_stats import read_app_stats
 from yarnlens.sources.block_events import read_block_events
 from yarnlens.sources.text import read_table
+from yarnlens.streaming import jobs as stream_jobs
+from yarnlens.streaming.tables import latest, stream_files
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -332,3 +338,59 @@ def approx_endpoints_per_job(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_block_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_block_size_quantiles(memory.of_kind(_enriched(spark, root)))
+
+
+# --- jobs that write ---------------------------------------------------------------------
+
+def block_events_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.store_block_events(_events(spark, root), fresh_path(spark, "block-events"))
+
+
+def daily_log_extract(spark: SparkSession, root: str, load_date: str | None = None,
+                      families: Sequence[str] = patterns.DEFAULT_FAMILIES,
+                      run_date: str | None = None) -> DataFrame:
+    return jobs.daily_log_extract(_logs(spark, root), fresh_path(spark, "daily-extract"),
+                                  load_date, families, run_date)
+
+
+def memory_report_job(spark: SparkSession, root: str, load_date: str | None = None,
+                      family: str = "dxg", n: int = 45, legacy_units: bool = False) -> DataFrame:
+    stored = fresh_path(spark, "block-events")
+    jobs.store_block_events(_events(spark, root), stored)
+    return jobs.memory_report_job(spark, stored, fresh_path(spark, "memory-report"), load_date,
+                                  family, n, legacy_units)
+
+
+def runtime_report_job(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
+    return jobs.runtime_report_job(_apps(spark, root), _extraction(spark, root),
+                                   _market(spark, root), _stations(spark, root),
+                                   fresh_path(spark, "runtime-report"), run_date)
+
+
+# --- streams -----------------------------------------------------------------------------
+
+def _table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    schema = read_table(spark, root, name).schema
+    return stream_files(spark, root, schema, file_pattern=f"{name}.parquet")
+
+
+def incremental_log_ingest(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    out = fresh_path(spark, "log-ingest")
+    stream_jobs.incremental_log_ingest(_table_stream(spark, root, "log_files"), out)
+    return stream_jobs.ingested_events(spark, out)
+
+
+def streaming_app_state(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    out = fresh_path(spark, "app-state")
+    stream_jobs.streaming_app_state(_table_stream(spark, root, "app_stats"), out)
+    return latest(spark, f"{out}/state", ["id"]).select(*apps.STATE_COLUMNS)
+
+
+def streaming_storage_event_windows(spark: SparkSession, root: str,
+                                    lateness: str = "36500 days") -> DataFrame:
+    use_utc(spark)
+    out = fresh_path(spark, "event-windows")
+    stream_jobs.storage_event_windows(_table_stream(spark, root, "event_lines"), out, lateness)
+    return latest(spark, f"{out}/windows", ["window_start", "job_type"])
