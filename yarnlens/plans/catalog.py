@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from yarnlens.functions import patterns
-from yarnlens.operators import (approx, apps, extract, hosts, lifecycle, memory, metadata,
+from yarnlens.operators import (approx, apps, extract, hosts, lifecycle, memory, metadata, models,
                                 sequences, timings)
 from yarnlens.plans import jobs
 from yarnlens.session import fresh_path, use_utc
@@ -394,3 +394,15 @@ def streaming_storage_event_windows(spark: SparkSession, root: str,
     out = fresh_path(spark, "event-windows")
     stream_jobs.storage_event_windows(_table_stream(spark, root, "event_lines"), out, lateness)
     return latest(spark, f"{out}/windows", ["window_start", "job_type"])
+
+
+# --- predictions -------------------------------------------------------------------------
+
+def app_runtime_model(spark: SparkSession, root: str) -> DataFrame:
+    features = models.app_runtime_features(_enriched(spark, root),
+                                           apps.latest_app_state(_apps(spark, root)))
+    return models.app_runtime_model(features)
+
+
+def stage_time_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.stage_time_forecast(_extraction(spark, root))
