@@ -202,18 +202,16 @@ def _normalise_kinds(kinds: Iterable[str]) -> set[str]:
 
 def line_events(line: Column, kinds: Iterable[str] = KINDS) -> Column:
     """All events of one line, as an array: the tests are independent, so a line
-    holding both storage shapes gives two events."""
+    holding both storage shapes gives two events.  Unwanted kinds are constant
+    false tests, which Spark folds away."""
     wanted = _normalise_kinds(kinds)
-    found = []
-    if ESTIMATE in wanted:
-        found.append(F.when(line.contains(patterns.ESTIMATE_MARKER), estimate_event(line)))
-    if STORAGE in wanted:
-        on_storage = line.contains(patterns.STORAGE_MARKER)
-        found.append(F.when(on_storage, added_event(line)))
-        found.append(F.when(on_storage, removed_event(line)))
-    if not found:
-        return F.array()
-    return F.array_compact(F.array(*found))
+    want_estimate = F.lit(ESTIMATE in wanted)
+    want_storage = F.lit(STORAGE in wanted)
+    on_estimate = want_estimate & line.contains(patterns.ESTIMATE_MARKER)
+    on_storage = want_storage & line.contains(patterns.STORAGE_MARKER)
+    return F.array_compact(F.array(F.when(on_estimate, estimate_event(line)),
+                                   F.when(on_storage, added_event(line)),
+                                   F.when(on_storage, removed_event(line))))
 
 
 def block_events(files: DataFrame, kinds: Iterable[str] = KINDS,
