@@ -71,3 +71,10 @@ def diff_rows(spark_df, sql: str, root: str, ordered: bool = False, show: int =
     only_b = list((cb - ca).elements())[:show]
     return (f"rows differ (spark {len(a)}, duckdb {len(b)})\n only spark: {only_a}\n"
             f" only duckdb: {only_b}")
+
+
+def same_rows(left, right) -> bool:
+    """Whether two DataFrames hold the same multiset of rows (floats to 9 digits)."""
+    def bag(df):
+        return Counter(tuple(_norm(v) for v in r) for r in df.collect())
+    return bag(left) == bag(right)

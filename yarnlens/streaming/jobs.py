@@ -20,15 +20,18 @@ LOG_FILE_SCHEMA = StructType([StructField("path", StringType()), StructField("co
 
 
 def log_file_stream(spark: SparkSession, folder: str, fmt: str = "text",
-                    file_pattern: str | None = None) -> DataFrame:
+                    file_pattern: str | None = None, recursive: bool = False) -> DataFrame:
     """Whole log files landing in ``folder`` as a stream of ``(path, content)``.
 
     ``fmt="text"`` reads raw log files, one row per file; ``fmt="parquet"``
-    reads landed ``(path, content)`` tables.
+    reads landed ``(path, content)`` tables.  ``recursive`` also picks up
+    files in subfolders.
     """
     reader = spark.readStream
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if fmt == "text":
         files = reader.option("wholetext", "true").text(folder)
         return files.select(F.col("_metadata.file_path").alias("path"),
