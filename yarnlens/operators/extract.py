@@ -45,16 +45,27 @@ _SEP = "\t"
 
 
 def extract_fields(text: Column, pattern: str, names: Sequence[str]) -> Column:
-    """A struct of the pattern's groups found by unanchored search, or NULL.
+    """A struct of the pattern's groups, named ``names``, found by unanchored search,
+    or NULL when the text does not have that shape.  Groups must not capture tabs."""
+    groups = shape_groups(text, pattern, len(names))
+    return F.when(groups.isNotNull(),
+                  F.struct(*[groups[i].alias(name) for i, name in enumerate(names)]))
 
-    The line is matched once for the test and once to pull out every group
-    (a single ``regexp_replace`` that joins the groups with a tab), instead
-    of once per group.  Groups must not capture tabs.
+
+def spread_files(files: DataFrame) -> DataFrame:
+    """Spread whole files over every core when the input has fewer partitions than cores.
+
+    Per-file work (splitting, matching) is CPU-bound, so a table of files
+    stored in a few large Parquet row groups would otherwise run on a few
+    cores.  Inputs that already have enough partitions, as any large input
+    does, are left alone and never shuffled.
     """
-    joined = "\t".join(f"${i + 1}" for i in range(len(names)))
-    parts = F.split(F.regexp_replace(text, "(?s)^.*?" + pattern + ".*$", joined), _SEP, -1)
-    fields = [parts[i].alias(name) for i, name in enumerate(names)]
-    return F.when(text.rlike(pattern), F.struct(*fields))
+    if files.isStreaming:
+        return files
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= cores:
+        return files
+    return files.repartition(cores * 2)
 
 
 def _lines_of(content: Column) -> Column:
@@ -68,8 +79,9 @@ def numbered_lines(files: DataFrame) -> DataFrame:
 
     A trailing carriage return is removed from each line; blank lines count.
     """
-    exploded = files.select(F.col("path").alias("source_file"),
-                            F.posexplode(_lines_of(F.col("content"))).alias("pos", "line"))
+    exploded = spread_files(files).select(
+        F.col("path").alias("source_file"),
+        F.posexplode(_lines_of(F.col("content"))).alias("pos", "line"))
     return exploded.select("source_file", (F.col("pos") + 1).cast("long").alias("seq"),
                            strip_cr("line").alias("line"))
 
@@ -117,7 +129,7 @@ def lines_with_container(files: DataFrame, columns: Sequence[str] = ()) -> DataF
     context until the next one; context never passes between files.
     ``columns`` are extra file-level columns to carry along.
     """
-    sections = _sections(files.withColumnRenamed("path", "source_file"),
+    sections = _sections(spread_files(files).withColumnRenamed("path", "source_file"),
                          ["source_file", *columns])
     exploded = sections.select("source_file", *columns, "_start", "_container",
                                F.posexplode(F.split("_section", "\n", -1)).alias("_p", "line"))
@@ -164,35 +176,48 @@ _STORAGE_GROUPS = ["log_date", "log_clock", "action", "block_id", "node", "port"
                    "size_unit", "free", "free_unit"]
 
 
-def _event(kind: str, found: Column, groups: Sequence[str]) -> Column:
-    values = {
-        "action": F.lit("Block") if kind == ESTIMATE else None,
-        "node": F.lit(None).cast("string") if kind == ESTIMATE else None,
-        "port": F.lit(None).cast("string") if kind == ESTIMATE else None,
-        "stored_as": F.lit(None).cast("string") if kind == STORAGE else None,
+def shape_groups(line: Column, pattern: str, count: int) -> Column:
+    """The ``count`` groups of the first match of ``pattern`` in ``line``, as an array
+    of text, or NULL when the line does not have that shape.
+
+    One test and one ``regexp_replace`` that joins every group with a tab, so
+    the groups cost two regex passes, not one per group.
+    """
+    joined = _SEP.join(f"${i + 1}" for i in range(count))
+    rewritten = F.regexp_replace(line, "(?s)^.*?" + pattern + ".*$", joined)
+    return F.when(line.rlike(pattern), F.split(rewritten, _SEP, -1))
+
+
+def _event(kind: str, groups: Column, names: Sequence[str]) -> Column:
+    position = {name: i for i, name in enumerate(names)}
+    fixed = {
+        "action": F.lit("Block"),
+        "node": F.lit(None).cast("string"),
+        "port": F.lit(None).cast("string"),
+        "stored_as": F.lit(None).cast("string"),
     }
     fields = [F.lit(kind).alias("kind")]
     for name in EVENT_FIELDS:
-        v = found[name] if name in groups else values[name]
+        v = groups[position[name]] if name in position else fixed[name]
         fields.append(v.alias(name))
-    return F.when(found.isNotNull(), F.struct(*fields))
+    return F.when(groups.isNotNull(), F.struct(*fields))
 
 
 def estimate_event(line: Column) -> Column:
     """The estimate event of a MemoryStore "stored as ... in memory" line, or NULL."""
-    return _event(ESTIMATE, extract_fields(line, patterns.ESTIMATE_PATTERN, _ESTIMATE_GROUPS),
+    return _event(ESTIMATE, shape_groups(line, patterns.ESTIMATE_PATTERN, len(_ESTIMATE_GROUPS)),
                   _ESTIMATE_GROUPS)
 
 
 def added_event(line: Column) -> Column:
     """The storage event of a BlockManagerInfo line with the endpoint after "in memory"."""
-    return _event(STORAGE, extract_fields(line, patterns.ADDED_PATTERN, _STORAGE_GROUPS),
+    return _event(STORAGE, shape_groups(line, patterns.ADDED_PATTERN, len(_STORAGE_GROUPS)),
                   _STORAGE_GROUPS)
 
 
 def removed_event(line: Column) -> Column:
     """The storage event of a BlockManagerInfo line with the endpoint before "in memory"."""
-    return _event(STORAGE, extract_fields(line, patterns.REMOVED_PATTERN, _STORAGE_GROUPS),
+    return _event(STORAGE, shape_groups(line, patterns.REMOVED_PATTERN, len(_STORAGE_GROUPS)),
                   _STORAGE_GROUPS)
 
 
@@ -200,18 +225,29 @@ def _normalise_kinds(kinds: Iterable[str]) -> set[str]:
     return {k.lower() for k in kinds}
 
 
-def line_events(line: Column, kinds: Iterable[str] = KINDS) -> Column:
-    """All events of one line, as an array: the tests are independent, so a line
-    holding both storage shapes gives two events.  Unwanted kinds are constant
-    false tests, which Spark folds away."""
+def with_line_events(lines: DataFrame, kinds: Iterable[str] = KINDS) -> DataFrame:
+    """``lines`` with ``_events``: every event of each line, as an array.
+
+    The tests are independent, so a line holding both storage shapes gives
+    two events.  Each shape is matched once per line in a projection of its
+    own, before the events are assembled, so nothing is matched twice.
+    """
     wanted = _normalise_kinds(kinds)
-    want_estimate = F.lit(ESTIMATE in wanted)
-    want_storage = F.lit(STORAGE in wanted)
-    on_estimate = want_estimate & line.contains(patterns.ESTIMATE_MARKER)
-    on_storage = want_storage & line.contains(patterns.STORAGE_MARKER)
-    return F.array_compact(F.array(F.when(on_estimate, estimate_event(line)),
-                                   F.when(on_storage, added_event(line)),
-                                   F.when(on_storage, removed_event(line))))
+    line = F.col("line")
+    on_estimate = F.lit(ESTIMATE in wanted) & line.contains(patterns.ESTIMATE_MARKER)
+    on_storage = F.lit(STORAGE in wanted) & line.contains(patterns.STORAGE_MARKER)
+    matched = lines.select(
+        "*",
+        F.when(on_estimate, shape_groups(line, patterns.ESTIMATE_PATTERN,
+                                         len(_ESTIMATE_GROUPS))).alias("_g_estimate"),
+        F.when(on_storage, shape_groups(line, patterns.ADDED_PATTERN,
+                                        len(_STORAGE_GROUPS))).alias("_g_added"),
+        F.when(on_storage, shape_groups(line, patterns.REMOVED_PATTERN,
+                                        len(_STORAGE_GROUPS))).alias("_g_removed"))
+    events = F.array_compact(F.array(_event(ESTIMATE, F.col("_g_estimate"), _ESTIMATE_GROUPS),
+                                     _event(STORAGE, F.col("_g_added"), _STORAGE_GROUPS),
+                                     _event(STORAGE, F.col("_g_removed"), _STORAGE_GROUPS)))
+    return matched.select(*lines.columns, events.alias("_events"))
 
 
 def block_events(files: DataFrame, kinds: Iterable[str] = KINDS,
@@ -227,7 +263,7 @@ def block_events(files: DataFrame, kinds: Iterable[str] = KINDS,
     lines = lines_with_container(accepted.select("path", "content", *JOB_COLUMNS), JOB_COLUMNS)
     candidates = lines.where(F.col("line").contains(patterns.ESTIMATE_MARKER)
                              | F.col("line").contains(patterns.STORAGE_MARKER))
-    events = candidates.select("*", F.explode(line_events(F.col("line"), kinds)).alias("_e"))
+    events = with_line_events(candidates, kinds).select("*", F.explode("_events").alias("_e"))
     return events.select(
         "source_file", "load_date", "family", F.col("_e.kind").alias("kind"),
         *JOB_COLUMNS[2:], *CONTAINER_COLUMNS,
@@ -244,8 +280,8 @@ def unparsed_candidate_lines(files: DataFrame, run_date: str | None = None) -> D
     accepted = accepted_files(files, run_date).select("path", "content")
     lines = candidate_lines(numbered_lines(accepted))
     blocks = lines.where(F.col("marker").isin(patterns.ESTIMATE_MARKER, patterns.STORAGE_MARKER))
-    parsed = F.size(line_events(F.col("line"))) > 0
-    return blocks.where(~parsed).select("source_file", "seq", "line", "marker")
+    return (with_line_events(blocks).where(F.size("_events") == 0)
+            .select("source_file", "seq", "line", "marker"))
 
 
 def log_level_counts(files: DataFrame, run_date: str | None = None) -> DataFrame:
@@ -266,6 +302,6 @@ def line_count(content: Column) -> Column:
 
 __all__ = [
     "extract_fields", "numbered_lines", "lines_with_container", "candidate_lines",
-    "container_headers", "estimate_event", "added_event", "removed_event", "line_events",
+    "container_headers", "estimate_event", "added_event", "removed_event", "with_line_events",
     "block_events", "unparsed_candidate_lines", "log_level_counts", "line_count", "job_identity",
 ]
