@@ -82,6 +82,8 @@ CASES = {
     "incremental_log_ingest": extract_sql.BLOCK_EVENTS,
     "streaming_app_state": apps_sql.LATEST_APP_STATE,
     "streaming_storage_event_windows": memory_sql.STREAMING_STORAGE_EVENT_WINDOWS,
+    "event_line_quarantine": memory_sql.EVENT_LINE_QUARANTINE,
+    "app_report_quarantine": apps_sql.APP_REPORT_QUARANTINE,
 }
 
 ORDERED = {"memory_ranking", "memory_ranking_top", "allocation_timeline"}

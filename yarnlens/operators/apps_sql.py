@@ -127,3 +127,11 @@ SELECT a.id, a.events, a.total_size_bytes, a.endpoints, l.final_status,
        CASE WHEN l.finished_time > 0 THEN l.finished_time - l.started_time END AS elapsed_ms,
        l.memory_seconds, l.vcore_seconds
 FROM act a JOIN latest l ON a.id = l.id"""
+
+APP_REPORT_QUARANTINE = """SELECT path, record,
+       CASE WHEN NOT json_valid(record) THEN 'invalid_json'
+            WHEN json_type(record) <> 'OBJECT' THEN 'not_an_object'
+            ELSE 'no_text_id' END AS reason
+FROM app_stats
+WHERE NOT json_valid(record) OR json_type(record) <> 'OBJECT'
+   OR coalesce(json_type(record, '$.id'), '') <> 'VARCHAR'"""

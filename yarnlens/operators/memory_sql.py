@@ -304,3 +304,12 @@ STREAMING_STORAGE_EVENT_WINDOWS = f"""WITH {ENRICHED_EVENTS_CTE}
 SELECT time_bucket(INTERVAL 10 MINUTE, log_ts) AS window_start, job_type, count(*) AS events,
        sum(size_in_bytes) AS size_bytes
 FROM enr WHERE kind = 'storage' AND log_ts IS NOT NULL GROUP BY 1, 2"""
+
+EVENT_LINE_QUARANTINE = """WITH el AS (
+  SELECT path, line_no, line, regexp_replace(line, '\\r$', '') AS t,
+         len(string_split(regexp_replace(line, '\\r$', ''), '|')) AS n
+  FROM event_lines
+)
+SELECT path, line_no, line,
+       CASE WHEN t = '' THEN 'empty' ELSE 'field_count:' || CAST(n AS VARCHAR) END AS reason
+FROM el WHERE t = '' OR n NOT IN (20, 22)"""

@@ -20,8 +20,8 @@ from yarnlens.operators import (approx, apps, extract, hosts, lifecycle, memory,
 from yarnlens.plans import jobs
 from yarnlens.session import fresh_path, use_utc
 from yarnlens.sources import timings as timing_sources
-from yarnlens.sources.app_stats import read_app_stats
-from yarnlens.sources.block_events import read_block_events
+from yarnlens.sources.app_stats import quarantined_app_stats, read_app_stats
+from yarnlens.sources.block_events import quarantined_event_lines, read_block_events
 from yarnlens.sources.text import read_table
 from yarnlens.streaming import jobs as stream_jobs
 from yarnlens.streaming.tables import latest, stream_files
@@ -406,3 +406,15 @@ def app_runtime_model(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_time_forecast(spark: SparkSession, root: str) -> DataFrame:
     return models.stage_time_forecast(_extraction(spark, root))
+
+
+# --- quarantines -------------------------------------------------------------------------
+
+def event_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return quarantined_event_lines(read_table(spark, root, "event_lines"))
+
+
+def app_report_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return quarantined_app_stats(read_table(spark, root, "app_stats"))
