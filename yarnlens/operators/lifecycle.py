@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from yarnlens.functions.scans import keyed_running_sum
+
 ENDPOINT_KEY = ["cluster_id", "app_id", "node", "port"]
 TIME_ORDER = ["log_ts", "seq", "path", "line_no"]
 
@@ -39,14 +41,19 @@ def block_lifetimes(storage: DataFrame) -> DataFrame:
 
 
 def endpoint_memory_balance(storage: DataFrame) -> DataFrame:
-    """Per endpoint, the running sum of bytes added minus bytes removed, in time order."""
+    """Per endpoint, the running sum of bytes added minus bytes removed, in time order.
+
+    The running sum is a sliced scan
+    (:func:`yarnlens.functions.scans.keyed_running_sum`), so an endpoint that
+    carries most of the traffic is still spread over many tasks.
+    """
     signed = (F.when(F.col("action") == "Added", F.col("size_in_bytes"))
               .when(F.col("action") == "Removed", -F.col("size_in_bytes"))
               .otherwise(F.lit(0.0)))
-    w = (Window.partitionBy(*ENDPOINT_KEY).orderBy(*_time_order())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return storage.select("path", "line_no", *ENDPOINT_KEY, "log_ts",
-                          F.sum(signed).over(w).alias("net_bytes"))
+    rows = storage.select("path", "line_no", *ENDPOINT_KEY, "log_ts", "seq", "action",
+                          "size_in_bytes")
+    balanced = keyed_running_sum(rows, ENDPOINT_KEY, TIME_ORDER, signed, "net_bytes")
+    return balanced.select("path", "line_no", *ENDPOINT_KEY, "log_ts", "net_bytes")
 
 
 def container_activity_sessions(enriched: DataFrame, gap_seconds: int = 300) -> DataFrame:

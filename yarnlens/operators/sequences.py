@@ -7,7 +7,8 @@ NULLs first.  That order is total, so every result is deterministic.
 * :func:`split_rows`, :func:`leading_span` and :func:`fold_by_key` need no
   ordered scan: they are a projection, or an aggregate joined back, so a hot
   application is combined in every map task before any shuffle.
-* :func:`label_runs` needs each row's predecessor and uses one window per key.
+* :func:`label_runs` needs each row's predecessor; it scans ordered slices of
+  each key and carries the state across slices.
 * :func:`ordered_concat` builds its strings in ordered chunks first, so a long
   sequence is never collected as one list of rows.
 """
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yarnlens.functions.ordering import join_back
+from yarnlens.functions.scans import keyed_run_ids
 
 APP_KEY = ("cluster_id", "app_id")
 EVENT_ORDER = ("seq", "path", "line_no")
@@ -62,14 +64,11 @@ def label_runs(df: DataFrame, value: str = "action", keys: Sequence[str] = APP_K
                order: Sequence[str] = EVENT_ORDER) -> DataFrame:
     """``run_id``: 1 at a key's first row, plus one at every change of ``value``.
 
-    Values compare exactly, and NULL equals NULL.
+    Values compare exactly, and NULL equals NULL.  The scan is split into
+    ordered slices, so one long application never lands in a single task
+    (:func:`yarnlens.functions.scans.keyed_run_ids`).
     """
-    w = Window.partitionBy(*keys).orderBy(*_order(order))
-    previous = F.lag(F.struct(F.col(value).alias("v")), 1).over(w)
-    starts = F.when(previous.isNull() | ~previous["v"].eqNullSafe(F.col(value)), F.lit(1)) \
-        .otherwise(F.lit(0))
-    run = F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return df.withColumn("_start", starts).withColumn("run_id", run.cast("long")).drop("_start")
+    return keyed_run_ids(df, list(keys), list(order), value, "run_id")
 
 
 def run_lengths(runs: DataFrame, value: str = "action", keys: Sequence[str] = APP_KEY,
