@@ -13,7 +13,9 @@ scans split the work instead:
    small enough (its size is counted first) and by a shuffle join otherwise.
 
 Slices are checkpointed to the shared checkpoint folder, so every consumer
-sees the same slices and lineage stays short.
+sees the same slices and lineage stays short.  Inputs the optimizer
+estimates as small (:func:`yarnlens.functions.ordering.is_small`) are
+scanned with a plain window instead, which gives the same result.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yarnlens.functions.ordering import join_back
+from yarnlens.functions.ordering import is_small, join_back
 from yarnlens.session import shared_dir
 
 #: Largest per-chunk summary, in rows, that is broadcast instead of shuffled.
@@ -60,6 +62,9 @@ def keyed_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     NULL values are skipped, as in ``sum``; the result is NULL until the first
     non-NULL value.  ``order`` must be a total order within each key.
     """
+    if slices is None and is_small(df):
+        w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+        return df.withColumn(name, F.sum(value).over(w.rowsBetween(*_UP_TO_HERE)))
     sliced = _sliced(df.withColumn("_v", value), keys, order, slices)
     w = _chunk_window(keys, order)
     local = sliced.withColumn("_local", F.sum("_v").over(w.rowsBetween(*_UP_TO_HERE)))
@@ -79,6 +84,13 @@ def keyed_run_ids(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     Values compare with NULL equal to NULL.  ``order`` must be a total order
     within each key.
     """
+    if slices is None and is_small(df):
+        w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+        before = F.lag(F.struct(F.col(value).alias("v")), 1).over(w)
+        start = F.when(before.isNull() | ~before["v"].eqNullSafe(F.col(value)), F.lit(1)) \
+            .otherwise(F.lit(0))
+        run = F.sum("_start").over(w.rowsBetween(*_UP_TO_HERE)).cast("long")
+        return df.withColumn("_start", start).withColumn(name, run).drop("_start")
     sliced = _sliced(df, keys, order, slices)
     w = _chunk_window(keys, order)
     previous = F.lag(F.struct(F.col(value).alias("v")), 1).over(w)
