@@ -193,11 +193,19 @@ def test_unparsed_candidates_show_format_drift(spark):
     assert [r.seq for r in extract.unparsed_candidate_lines(files).collect()] == [2]
 
 
-def test_extraction_plan_is_one_scan_and_no_shuffle(spark, sample, scratch):
+def test_extraction_plan_is_one_scan_and_no_shuffle(spark, scratch):
     path = f"{scratch}/logs"
-    sample.write.parquet(path)
-    plan = extract.block_events(spark.read.parquet(path))._jdf.queryExecution() \
-        .executedPlan().toString()
+    copies = [(DXG.replace("_0001.log", f"_{i:04d}.log"), SAMPLE) for i in range(16)]
+    spark.createDataFrame(copies, "path string, content string").repartition(16).write.parquet(path)
+    files = spark.read.parquet(path)
+    assert files.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    plan = extract.block_events(files)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("FileScan") == 1
+
+
+def test_small_inputs_are_spread_over_cores(spark, sample):
+    spread = extract.spread_files(sample.coalesce(1))
+    assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert extract.block_events(sample).count() == 7
