@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from yarnlens.functions.ordering import with_global_position
-from yarnlens.functions.scans import keyed_run_ids, keyed_running_sum
+from yarnlens.functions.scans import keyed_run_ids, keyed_running_sum, keyed_segments
 
 
 def _rows():
@@ -58,3 +59,28 @@ def test_global_position_is_a_dense_order(spark):
     want = sorted(((i % 13, i) for i in range(500)), key=lambda t: (-t[0], t[1]))
     assert [(a, b) for a, b, _ in got] == want
     assert [p for _, _, p in got] == list(range(1, 501))
+
+
+def test_sliced_segments_match_sequential(spark):
+    rng = random.Random(11)
+    rows = [("hot" if i % 7 else "cold", i, rng.choice([0, 1, 5, 400, 0, 2])) for i in range(1200)]
+    df = spark.createDataFrame(rows, "key string, line_no long, step long") \
+        .withColumn("t", F.sum("step").over(Window.partitionBy("key").orderBy("line_no")))
+
+    def gap(previous, current):
+        return previous.isNull() | (current["t"] - previous["t"] > 300)
+
+    got = {r.line_no: r.segment for r in
+           keyed_segments(df, ["key"], ["t", "line_no"], ["t"], gap, "segment", slices=6).collect()}
+    want = {}
+    for key in ("hot", "cold"):
+        total, segment, last = 0, 0, None
+        for k, line_no, step in rows:
+            if k != key:
+                continue
+            total += step
+            if last is None or total - last > 300:
+                segment += 1
+            last = total
+            want[line_no] = segment
+    assert got == want

@@ -20,7 +20,7 @@ scanned with a plain window instead, which gives the same result.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,41 +77,56 @@ def keyed_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return joined.withColumn(name, total).drop("_v", "_slice", "_local", "_carry")
 
 
-def keyed_run_ids(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-                  name: str = "run_id", slices: int | None = None) -> DataFrame:
-    """Add ``name``: 1 at each key's first row, plus one wherever ``value`` changes.
+def keyed_segments(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                   carry: Sequence[str], starts: Callable[[Column, Column], Column],
+                   name: str, slices: int | None = None) -> DataFrame:
+    """Add ``name``: the 1-based number of the segment each row belongs to, per key.
 
-    Values compare with NULL equal to NULL.  ``order`` must be a total order
-    within each key.
+    ``starts(previous, current)`` says whether a row opens a new segment; both
+    are structs of the ``carry`` columns, ``previous`` of the row before in
+    ``order`` (NULL at a key's first row, which must start a segment).
+    ``order`` must be a total order within each key.
     """
+    def pack(prefix: str = "") -> Column:
+        return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in carry])
+
     if slices is None and is_small(df):
         w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-        before = F.lag(F.struct(F.col(value).alias("v")), 1).over(w)
-        start = F.when(before.isNull() | ~before["v"].eqNullSafe(F.col(value)), F.lit(1)) \
-            .otherwise(F.lit(0))
-        run = F.sum("_start").over(w.rowsBetween(*_UP_TO_HERE)).cast("long")
-        return df.withColumn("_start", start).withColumn(name, run).drop("_start")
+        begin = F.when(starts(F.lag(pack(), 1).over(w), pack()), F.lit(1)).otherwise(F.lit(0))
+        number = F.sum("_begin").over(w.rowsBetween(*_UP_TO_HERE)).cast("long")
+        return df.withColumn("_begin", begin).withColumn(name, number).drop("_begin")
     sliced = _sliced(df, keys, order, slices)
     w = _chunk_window(keys, order)
-    previous = F.lag(F.struct(F.col(value).alias("v")), 1).over(w)
-    changed = F.when(previous.isNotNull() & ~previous["v"].eqNullSafe(F.col(value)), F.lit(1)) \
-        .otherwise(F.lit(0))
-    local = (sliced.withColumn("_change", changed)
-             .withColumn("_local", F.sum("_change").over(w.rowsBetween(*_UP_TO_HERE))))
+    previous = F.lag(pack(), 1).over(w)
+    inner = F.when(previous.isNotNull() & starts(previous, pack()), F.lit(1)).otherwise(F.lit(0))
+    local = (sliced.withColumn("_begin", inner)
+             .withColumn("_local", F.sum("_begin").over(w.rowsBetween(*_UP_TO_HERE))))
     position = F.struct(*[F.col(c) for c in order])
     chunks = local.groupBy(*keys, "_slice").agg(
-        F.min_by(F.struct(F.col(value).alias("v")), position).alias("_first"),
-        F.max_by(F.struct(F.col(value).alias("v")), position).alias("_last"),
-        F.sum("_change").alias("_inner"))
+        F.min_by(pack(), position).alias("_first"),
+        F.max_by(pack(), position).alias("_last"),
+        F.sum("_begin").alias("_inner"))
     by_slice = Window.partitionBy(*keys).orderBy("_slice")
-    last_before = F.lag("_last", 1).over(by_slice)
-    starts = F.when(last_before.isNull() | ~last_before["v"].eqNullSafe(F.col("_first.v")),
-                    F.lit(1)).otherwise(F.lit(0))
-    staged = chunks.withColumn("_start", starts)
-    carry = staged.select(
-        *keys, "_slice", "_start",
-        F.coalesce(F.sum(F.col("_start") + F.col("_inner")).over(
+    opens = F.when(starts(F.lag("_last", 1).over(by_slice), F.col("_first")), F.lit(1)) \
+        .otherwise(F.lit(0))
+    staged = chunks.withColumn("_open", opens)
+    carried = staged.select(
+        *keys, "_slice", "_open",
+        F.coalesce(F.sum(F.col("_open") + F.col("_inner")).over(
             by_slice.rowsBetween(*_ALL_BEFORE)), F.lit(0)).alias("_carry"))
-    joined = _attach(local, carry, keys)
-    run = (F.col("_carry") + F.col("_start") + F.col("_local")).cast("long")
-    return joined.withColumn(name, run).drop("_slice", "_change", "_local", "_carry", "_start")
+    joined = _attach(local, carried, keys)
+    number = (F.col("_carry") + F.col("_open") + F.col("_local")).cast("long")
+    return joined.withColumn(name, number).drop("_slice", "_begin", "_local", "_carry", "_open")
+
+
+def keyed_run_ids(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                  name: str = "run_id", slices: int | None = None) -> DataFrame:
+    """Add ``name``: 1 at each key's first row, plus one wherever ``value`` changes.
+
+    Values compare with NULL equal to NULL.  ``order`` must be a total order
+    within each key.
+    """
+    def changes(previous: Column, current: Column) -> Column:
+        return previous.isNull() | ~previous[value].eqNullSafe(current[value])
+
+    return keyed_segments(df, keys, order, [value], changes, name, slices)

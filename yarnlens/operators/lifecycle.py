@@ -1,9 +1,10 @@
 """Block and container lifecycles: how long blocks were held, running memory
 balances and activity sessions.
 
-These follow events in time order within a small key (an endpoint's block,
-an endpoint, a container), so each is one window or session aggregation
-over rows that Spark shuffles by that key.
+These follow events in time order within a key.  Block lifetimes pair each
+allocation with the next event of the same block on the same endpoint (a
+small key, one window); running balances and sessions use sliced scans, so
+a busy endpoint or container is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from yarnlens.functions.scans import keyed_running_sum
+from yarnlens.functions.scans import keyed_running_sum, keyed_segments
 
 ENDPOINT_KEY = ["cluster_id", "app_id", "node", "port"]
 TIME_ORDER = ["log_ts", "seq", "path", "line_no"]
@@ -59,17 +60,22 @@ def endpoint_memory_balance(storage: DataFrame) -> DataFrame:
 def container_activity_sessions(enriched: DataFrame, gap_seconds: int = 300) -> DataFrame:
     """Each container's activity split into sessions separated by quiet gaps.
 
-    A session ends when the next event comes more than ``gap_seconds`` after
-    the last one.  Sessions come from Spark's ``session_window``; its gap is
-    one microsecond over ``gap_seconds`` because a session window closes at
-    a gap of exactly its duration, while here exactly ``gap_seconds`` stays in.
+    A new session starts at a container's first event and wherever the gap to
+    the previous event exceeds ``gap_seconds``.  Session numbers come from a
+    sliced scan (:func:`yarnlens.functions.scans.keyed_segments`), and the
+    sessions are then a partial aggregate, so a container with most of the
+    events is still spread over many tasks.
     """
     key = ["cluster_id", "app_id", "container_id"]
-    timed = enriched.where(F.col("log_ts").isNotNull() & F.col("container_id").isNotNull())
-    gap = f"{int(gap_seconds)} seconds 1 microsecond"
-    sessions = (timed.groupBy(*key, F.session_window("log_ts", gap).alias("_session"))
-                .agg(F.min("log_ts").alias("start_ts"), F.max("log_ts").alias("end_ts"),
-                     F.count(F.lit(1)).alias("events")))
-    number = F.row_number().over(Window.partitionBy(*key).orderBy("start_ts"))
-    return sessions.select(*key, number.cast("long").alias("session_no"), "start_ts", "end_ts",
-                           "events")
+    timed = (enriched.where(F.col("log_ts").isNotNull() & F.col("container_id").isNotNull())
+             .select(*key, "log_ts", "path", "line_no"))
+
+    def quiet_before(previous, current):
+        gap = F.unix_micros(current["log_ts"]) - F.unix_micros(previous["log_ts"])
+        return previous.isNull() | (gap > F.lit(int(gap_seconds) * 1_000_000))
+
+    numbered = keyed_segments(timed, key, ["log_ts", "path", "line_no"], ["log_ts"],
+                              quiet_before, "session_no")
+    return (numbered.groupBy(*key, "session_no")
+            .agg(F.min("log_ts").alias("start_ts"), F.max("log_ts").alias("end_ts"),
+                 F.count(F.lit(1)).alias("events")))
