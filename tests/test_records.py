@@ -165,3 +165,25 @@ def test_sequence_operators(spark):
     scores = {r.vec_id: r.score for r in sequences.dot_scores(
         vectors, F.array(F.lit(4.0), F.lit(5.0))).collect()}
     assert scores == {1: 14.0, 2: 0.0, 3: None}
+
+
+def test_pipe_records_round_trip(spark, scratch):
+    from yarnlens.sources.block_events import write_event_records
+    from yarnlens.sources.text import read_line_records
+    events = read_block_events(_lines(spark))
+    write_event_records(events, scratch)
+    back = read_block_events(read_line_records(spark, scratch, recursive=True))
+    cols = [c for c in events.columns if c not in ("path", "line_no")]
+    assert same_rows(back.select(*cols), events.select(*cols))
+
+
+def test_daily_logs_skip_missing_family_folders(spark, scratch):
+    import os
+    from yarnlens.sources.text import read_daily_logs
+    folder = os.path.join(scratch, "2024-03-07", "dxg")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "DXG_1_2_3_2024-03-06_application_1_2.log"), "w") as f:
+        f.write("made-up log line\n")
+    files = read_daily_logs(spark, scratch, "2024-03-07")
+    assert [r.content for r in files.collect()] == ["made-up log line\n"]
+    assert read_daily_logs(spark, scratch, "2024-03-08").count() == 0

@@ -47,16 +47,25 @@ BLOCK_EVENT_COLUMNS = [f.name for f in BLOCK_EVENT_SCHEMA.fields]
 PARTITION_COLUMNS = ["load_date", "family", "kind"]
 
 _EVENT_PATH = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/(dxg|sc/[0-9]+)/(estimate|storage)2/[^/]*$"
+# The layout written by :func:`write_event_records` (Hive-style folders).
+_RECORD_PATH = (r"/load_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/family=([^/]+)/"
+                r"kind=(estimate|storage)/[^/]*$")
 
 
 def record_origin(path: F.Column) -> list[F.Column]:
-    """``load_date``, ``family`` (``dxg``, ``sc86`` ...) and ``kind`` from a record file's path."""
+    """``load_date``, ``family`` (``dxg``, ``sc86`` ...) and ``kind`` from a record file's path.
+
+    Paths follow the extractor's layout ``<load_date>/<dxg|sc/NN>/<kind>2/``
+    or the folders :func:`write_event_records` writes.
+    """
+    def part(i: int) -> F.Column:
+        return F.coalesce(blank_to_null(F.regexp_extract(path, _EVENT_PATH, i)),
+                          blank_to_null(F.regexp_extract(path, _RECORD_PATH, i)))
+
     return [
-        F.try_to_date(blank_to_null(F.regexp_extract(path, _EVENT_PATH, 1)), "yyyy-MM-dd")
-        .alias("load_date"),
-        blank_to_null(F.regexp_replace(F.regexp_extract(path, _EVENT_PATH, 2), "/", ""))
-        .alias("family"),
-        blank_to_null(F.regexp_extract(path, _EVENT_PATH, 3)).alias("kind"),
+        F.try_to_date(part(1), "yyyy-MM-dd").alias("load_date"),
+        F.regexp_replace(part(2), "/", "").alias("family"),
+        part(3).alias("kind"),
     ]
 
 
@@ -130,6 +139,23 @@ def write_block_events(events: DataFrame, root: str, fmt: str = "parquet") -> No
      .save(root))
 
 
+def write_event_records(events: DataFrame, root: str) -> None:
+    """Write typed events as pipe-delimited records, 22 unquoted fields per line.
+
+    Files go to ``<root>/load_date=<d>/family=<f>/kind=<k>/``, replacing only
+    the partitions present.  NULL fields are written empty, so
+    :func:`read_block_events` reads the records back to the same values.
+    """
+    records = events.select(*PARTITION_COLUMNS, *[F.col(c).cast("string").alias(c)
+                                                 for c in RECORD_COLUMNS])
+    (records.sortWithinPartitions(*PARTITION_COLUMNS)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*PARTITION_COLUMNS)
+     .option("sep", "|").option("quote", "\u0000").option("escape", "\u0000")
+     .option("nullValue", "").option("emptyValue", "")
+     .csv(root))
+
+
 def read_stored_block_events(spark: SparkSession, root: str,
                              schema: StructType = BLOCK_EVENT_SCHEMA,
                              fmt: str = "parquet") -> DataFrame:

@@ -65,3 +65,35 @@ def read_json_records(spark: SparkSession, paths: str | Iterable[str]) -> DataFr
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A landed record table ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def existing_paths(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """The paths that exist, checked with the Hadoop file system of each path."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        if path.getFileSystem(conf).exists(path):
+            found.append(p)
+    return found
+
+
+def read_daily_logs(spark: SparkSession, root: str, load_date: str,
+                    families: Iterable[str] = ("dxg", "sc/86", "sc/87")) -> DataFrame:
+    """One load date's log files from ``<root>/<load_date>/<family>/``, one row per file.
+
+    Only files directly inside each family folder are read; a family folder
+    that does not exist that day is skipped, and a day with none gives no rows.
+    """
+    folders = existing_paths(spark, [f"{root.rstrip('/')}/{load_date}/{f.strip('/')}"
+                                     for f in families])
+    if not folders:
+        return spark.createDataFrame([], "path string, content string")
+    return read_log_files(spark, folders)
+
+
+def register_views(**frames: DataFrame) -> None:
+    """Expose DataFrames to SQL as temporary views named by the keywords."""
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)
