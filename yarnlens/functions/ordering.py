@@ -67,10 +67,6 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
             .drop("_slice", "_row", "_first", "_before"))
 
 
-def nulls_first(c: Column) -> Column:
-    return c.asc_nulls_first()
-
-
 def join_back(df: DataFrame, per_key: DataFrame, keys: Sequence[str],
               how: str = "inner") -> DataFrame:
     """Join a per-key aggregate of ``df`` back onto ``df``, NULL keys matching NULL keys.

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from yarnlens.functions import patterns
 from yarnlens.functions.columns import strip_cr
-from yarnlens.operators.metadata import accepted_files, job_identity
+from yarnlens.operators.metadata import accepted_files
 
 ESTIMATE = "estimate"
 STORAGE = "storage"
@@ -303,5 +303,5 @@ def line_count(content: Column) -> Column:
 __all__ = [
     "extract_fields", "numbered_lines", "lines_with_container", "candidate_lines",
     "container_headers", "estimate_event", "added_event", "removed_event", "with_line_events",
-    "block_events", "unparsed_candidate_lines", "log_level_counts", "line_count", "job_identity",
+    "block_events", "unparsed_candidate_lines", "log_level_counts", "line_count",
 ]
