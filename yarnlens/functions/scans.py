@@ -130,3 +130,31 @@ def keyed_run_ids(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
         return previous.isNull() | ~previous[value].eqNullSafe(current[value])
 
     return keyed_segments(df, keys, order, [value], changes, name, slices)
+
+
+def keyed_fill_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                       name: str, slices: int | None = None) -> DataFrame:
+    """Add ``name``: the last non-NULL ``value`` at or before each row of its key.
+
+    A struct value whose fields are all NULL is not NULL, so it is carried
+    forward like any other value.  ``order`` must be a total order within
+    each key.
+    """
+    sort = [F.col(c).asc_nulls_first() for c in order]
+    if slices is None and is_small(df):
+        w = Window.partitionBy(*keys).orderBy(*sort).rowsBetween(*_UP_TO_HERE)
+        return df.withColumn(name, F.last(value, ignorenulls=True).over(w))
+    sliced = _sliced(df, keys, order, slices)
+    w = _chunk_window(keys, order).rowsBetween(*_UP_TO_HERE)
+    local = sliced.withColumn("_local", F.last(value, ignorenulls=True).over(w))
+    position = F.struct(*[F.col(c) for c in order])
+    chunks = (local.where(F.col(value).isNotNull()).groupBy(*keys, "_slice")
+              .agg(F.max_by(value, position).alias("_last")))
+    every = local.select(*keys, "_slice").distinct()
+    per_chunk = join_back(every, chunks, [*keys, "_slice"], "left")
+    by_slice = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*_ALL_BEFORE)
+    carried = per_chunk.select(*keys, "_slice",
+                               F.last("_last", ignorenulls=True).over(by_slice).alias("_carry"))
+    joined = _attach(local, carried, keys)
+    return (joined.withColumn(name, F.coalesce("_local", "_carry"))
+            .drop("_slice", "_local", "_carry"))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from yarnlens.functions import patterns
 from yarnlens.functions.columns import strip_cr
+from yarnlens.functions.scans import keyed_fill_forward
 from yarnlens.operators.metadata import accepted_files
 
 ESTIMATE = "estimate"
@@ -304,4 +305,50 @@ __all__ = [
     "extract_fields", "numbered_lines", "lines_with_container", "candidate_lines",
     "container_headers", "estimate_event", "added_event", "removed_event", "with_line_events",
     "block_events", "unparsed_candidate_lines", "log_level_counts", "line_count",
+    "attach_container", "block_events_from_lines",
 ]
+
+
+def attach_container(lines: DataFrame, slices: int | None = None) -> DataFrame:
+    """Numbered lines ``(source_file, seq, line)`` with the container of the latest header
+    at or before each line, for lines read without their whole file.
+
+    Header structs are carried forward per file by a sliced scan
+    (:func:`yarnlens.functions.scans.keyed_fill_forward`), so one very large
+    file is spread over many tasks.  A malformed header carries a struct of
+    NULLs, which clears the context.
+    """
+    line = F.col("line")
+    staged = lines.withColumn(
+        "_header", F.when(line.contains(patterns.HEADER_MARKER), header_fields(line)))
+    filled = keyed_fill_forward(staged, ["source_file"], ["seq"], "_header", "_container", slices)
+    return filled.select(*lines.columns,
+                         F.col("_container.container_id").alias("container_id"),
+                         F.col("_container.container_host").alias("container_host"),
+                         F.col("_container.container_port").alias("container_port"))
+
+
+def block_events_from_lines(lines: DataFrame, kinds: Iterable[str] = KINDS,
+                            run_date: str | None = None, slices: int | None = None) -> DataFrame:
+    """:func:`block_events` for numbered lines, such as :func:`yarnlens.sources.text.read_log_lines`
+    gives for files too large to read whole.
+
+    Only header and candidate lines take part in the container scan, and
+    files whose names cannot be parsed are dropped first.
+    """
+    line = F.col("line")
+    useful = lines.where(line.contains(patterns.HEADER_MARKER)
+                         | line.contains(patterns.ESTIMATE_MARKER)
+                         | line.contains(patterns.STORAGE_MARKER))
+    named = accepted_files(useful.withColumnRenamed("source_file", "path"), run_date) \
+        .withColumnRenamed("path", "source_file")
+    with_container = attach_container(named, slices)
+    candidates = with_container.where(line.contains(patterns.ESTIMATE_MARKER)
+                                      | line.contains(patterns.STORAGE_MARKER))
+    events = with_line_events(candidates, kinds).select("*", F.explode("_events").alias("_e"))
+    return events.select(
+        "source_file", "load_date", "family", F.col("_e.kind").alias("kind"),
+        *JOB_COLUMNS[2:], *CONTAINER_COLUMNS,
+        *[F.col(f"_e.{name}").alias(name) for name in EVENT_FIELDS if name != "port"],
+        F.col("_e.port").try_cast("int").alias("port"), "seq",
+    ).select(*BLOCK_EVENT_COLUMNS)

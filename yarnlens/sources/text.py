@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -97,3 +97,40 @@ def register_views(**frames: DataFrame) -> None:
     """Expose DataFrames to SQL as temporary views named by the keywords."""
     for name, frame in frames.items():
         frame.createOrReplaceTempView(name)
+
+
+def read_log_lines(spark: SparkSession, paths: str | Iterable[str],
+                   recursive: bool = False) -> DataFrame:
+    """Every line of the log files under ``paths``, numbered from 1 per file,
+    without reading any file whole (``source_file``, ``seq``, ``line``).
+
+    Files are read in splits, as any text file is, so a very large file is
+    spread over many tasks.  Each split numbers its own lines in read order;
+    a per-split line count (one row per split, broadcast when small, counted
+    first) gives each split its offset in the file.  Lines end at LF and a
+    trailing CR is removed.  The tagged lines are checkpointed so the counts
+    and the lines come from the same read.
+    """
+    from yarnlens.functions.ordering import join_back
+    from yarnlens.session import shared_dir
+
+    shared_dir(spark)
+    reader = spark.read.option("lineSep", "\n")
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    raw = reader.text(_as_list(paths))
+    tagged = raw.select(F.col("_metadata.file_path").alias("source_file"),
+                        F.col("_metadata.file_block_start").alias("_split"),
+                        F.monotonically_increasing_id().alias("_row"),
+                        F.regexp_replace("value", "\r\\z", "").alias("line")).checkpoint()
+    sizes = tagged.groupBy("source_file", "_split").agg(F.count(F.lit(1)).alias("_rows"),
+                                                         F.min("_row").alias("_first"))
+    before = Window.partitionBy("source_file").orderBy("_split").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = sizes.select("source_file", "_split", "_first",
+                           F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    small = offsets.count() <= 1_000_000
+    joined = join_back(tagged, F.broadcast(offsets) if small else offsets,
+                       ["source_file", "_split"])
+    seq = (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("long")
+    return joined.select("source_file", seq.alias("seq"), "line")
