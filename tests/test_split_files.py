@@ -40,3 +40,16 @@ def test_split_reading_matches_whole_files(spark, scratch):
         assert same_rows(plain, extract.block_events(files))
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
+def test_daily_extract_from_folders(spark, scratch):
+    from yarnlens.plans import jobs
+    written = _write_logs(spark, f"{scratch}/in")
+    files = spark.createDataFrame(written, "path string, content string")
+    date = "2024-02-03"
+    got = jobs.daily_log_extract_from_folders(spark, f"{scratch}/in/data/lds/logs",
+                                              f"{scratch}/out", date)
+    want = extract.block_events(jobs.select_daily_files(files, date))
+    assert same_rows(got, want) and got.count() > 0
+    rejects = spark.read.parquet(f"{scratch}/out/rejects").collect()
+    assert [r.reason for r in rejects] == ["too_few_parts"]

@@ -18,6 +18,7 @@ from yarnlens.functions import patterns
 from yarnlens.operators import apps, extract, memory, metadata, timings
 from yarnlens.sources.block_events import (BLOCK_EVENT_COLUMNS, BLOCK_EVENT_SCHEMA,
                                            read_stored_block_events, write_block_events)
+from yarnlens.sources.text import list_files, read_log_lines
 
 
 def select_daily_files(files: DataFrame, load_date: str | None = None,
@@ -65,6 +66,34 @@ def daily_log_extract(files: DataFrame, out: str, load_date: str | None = None,
     return stored.select(*extract.BLOCK_EVENT_COLUMNS)
 
 
+def daily_log_extract_from_folders(spark: SparkSession, root: str, out: str, load_date: str,
+                                   families: Iterable[str] = patterns.DEFAULT_FAMILIES,
+                                   run_date: str | None = None) -> DataFrame:
+    """:func:`daily_log_extract` for log folders ``<root>/<load_date>/<family>/`` read in
+    splits, so no file is ever held whole and a very large file is spread
+    over many tasks.  File names for the rejects come from a listing, not a
+    read.  Returns the stored events of that date.
+    """
+    folders = [f"{root.rstrip('/')}/{load_date}/{f.strip('/')}" for f in families]
+    paths = list_files(spark, folders)
+    names = spark.createDataFrame([(p,) for p in paths], "path string")
+    ident = metadata.job_identity(names, run_date)
+    rejects = (ident.where(F.col("reject_reason").isNotNull())
+               .select(F.col("path").alias("source_file"),
+                       F.col("reject_reason").alias("reason"), "load_date"))
+    accepted = [r.path for r in ident.where(F.col("reject_reason").isNull()).select("path").collect()]
+    if accepted:
+        lines = read_log_lines(spark, accepted)
+        events = extract.block_events_from_lines(lines, extract.KINDS, run_date)
+        write_block_events(events, f"{out}/events")
+    _write_rejects(rejects, f"{out}/rejects")
+    stored = read_stored_block_events(spark, f"{out}/events", extracted_event_schema()) \
+        if accepted else spark.createDataFrame([], extracted_event_schema())
+    stored = stored.where(F.col("family").isin([f.replace("/", "") for f in families]))
+    return stored.where(F.col("load_date") == F.lit(load_date).cast("date")) \
+        .select(*extract.BLOCK_EVENT_COLUMNS)
+
+
 def extracted_event_schema() -> StructType:
     """Schema of the table written by :func:`daily_log_extract`."""
     by_name = {f.name: f for f in BLOCK_EVENT_SCHEMA.fields}

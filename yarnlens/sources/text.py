@@ -134,3 +134,20 @@ def read_log_lines(spark: SparkSession, paths: str | Iterable[str],
                        ["source_file", "_split"])
     seq = (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("long")
     return joined.select("source_file", seq.alias("seq"), "line")
+
+
+def list_files(spark: SparkSession, folders: Iterable[str]) -> list[str]:
+    """Paths of the files directly inside each folder (names starting with ``_`` or ``.`` skipped)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for folder in folders:
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            continue
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if status.isFile() and not name.startswith(("_", ".")):
+                found.append(status.getPath().toString())
+    return found
