@@ -84,6 +84,7 @@ CASES = {
     "streaming_storage_event_windows": memory_sql.STREAMING_STORAGE_EVENT_WINDOWS,
     "event_line_quarantine": memory_sql.EVENT_LINE_QUARANTINE,
     "app_report_quarantine": apps_sql.APP_REPORT_QUARANTINE,
+    "endpoint_skew": memory_sql.ENDPOINT_SKEW,
 }
 
 ORDERED = {"memory_ranking", "memory_ranking_top", "allocation_timeline"}

@@ -273,3 +273,27 @@ def duplicate_event_records(lines: DataFrame) -> DataFrame:
     return (grouped.where(F.col("copies") > 1)
             .select("line", "copies", "paths", F.col("_first.path").alias("first_path"),
                     F.col("_first.line_no").alias("first_line_no")))
+
+
+def endpoint_skew(enriched: DataFrame) -> DataFrame:
+    """Per application, the share of its storage bytes moved by its busiest endpoint.
+
+    A share near 1 means one executor carried the application's block traffic.
+    Bytes are first summed per endpoint (partial aggregation), then the
+    per-application totals and maximum are taken from those sums.
+    """
+    storage = of_kind(enriched).where(F.col("node").isNotNull() & F.col("port").isNotNull())
+    per_endpoint = (storage.groupBy("cluster_id", "app_id", "node", "port")
+                    .agg(F.sum("size_in_bytes").alias("_bytes")))
+    busiest = F.max_by(F.struct("node", "port"),
+                       F.struct(F.coalesce("_bytes", F.lit(float("-inf"))),
+                                F.col("node"), F.col("port")))
+    per_app = (per_endpoint.groupBy("cluster_id", "app_id")
+               .agg(F.count(F.lit(1)).alias("endpoints"),
+                    F.sum("_bytes").alias("total_bytes"),
+                    F.max("_bytes").alias("top_bytes"),
+                    busiest.alias("_top")))
+    share = F.when(F.col("total_bytes") > 0, F.col("top_bytes") / F.col("total_bytes"))
+    return per_app.select("cluster_id", "app_id", "endpoints", "total_bytes",
+                          F.col("_top.node").alias("top_node"), F.col("_top.port").alias("top_port"),
+                          "top_bytes", share.alias("top_share"))

@@ -313,3 +313,21 @@ EVENT_LINE_QUARANTINE = """WITH el AS (
 SELECT path, line_no, line,
        CASE WHEN t = '' THEN 'empty' ELSE 'field_count:' || CAST(n AS VARCHAR) END AS reason
 FROM el WHERE t = '' OR n NOT IN (20, 22)"""
+
+ENDPOINT_SKEW = f"""WITH {ENRICHED_EVENTS_CTE},
+pe AS (
+  SELECT cluster_id, app_id, node, port, sum(size_in_bytes) AS b
+  FROM enr WHERE kind = 'storage' AND node IS NOT NULL AND port IS NOT NULL
+  GROUP BY cluster_id, app_id, node, port
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY cluster_id, app_id
+           ORDER BY coalesce(b, '-inf'::DOUBLE) DESC, node DESC, port DESC) AS rn,
+         count(*) OVER (PARTITION BY cluster_id, app_id) AS endpoints,
+         sum(b) OVER (PARTITION BY cluster_id, app_id) AS total_bytes,
+         max(b) OVER (PARTITION BY cluster_id, app_id) AS top_bytes
+  FROM pe
+)
+SELECT cluster_id, app_id, endpoints, total_bytes, node AS top_node, port AS top_port, top_bytes,
+       CASE WHEN total_bytes > 0 THEN top_bytes / total_bytes END AS top_share
+FROM ranked WHERE rn = 1"""

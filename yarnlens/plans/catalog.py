@@ -114,6 +114,10 @@ def endpoint_low_free(spark: SparkSession, root: str) -> DataFrame:
     return memory.endpoint_low_free(_enriched(spark, root))
 
 
+def endpoint_skew(spark: SparkSession, root: str) -> DataFrame:
+    return memory.endpoint_skew(_enriched(spark, root))
+
+
 def top_blocks_per_app(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return memory.top_blocks_per_app(_enriched(spark, root), k)
 
