@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from yarnlens.functions.ordering import with_global_position
-from yarnlens.functions.scans import keyed_run_ids, keyed_running_sum, keyed_segments
+from yarnlens.functions.scans import keyed_next, keyed_run_ids, keyed_running_sum, keyed_segments
 
 
 def _rows():
@@ -84,3 +84,20 @@ def test_sliced_segments_match_sequential(spark):
             last = total
             want[line_no] = segment
     assert got == want
+
+
+def test_sliced_next_matches_sequential(spark):
+    rows = _rows()
+    df = spark.createDataFrame(rows, "key string, seq long, line_no long, action string, amount double")
+    got = {r.line_no: (r.nxt.action, r.nxt.line_no) if r.nxt else None for r in
+           keyed_next(df, ["key"], ["seq", "line_no"], ["action", "line_no"], "nxt",
+                      slices=6).collect()}
+    want = {}
+    by_key = {}
+    for r in rows:
+        by_key.setdefault(r[0], []).append(r)
+    for group in by_key.values():
+        group.sort(key=lambda r: (r[1] is not None, r[1] if r[1] is not None else 0, r[2]))
+        for a, b in zip(group, group[1:] + [None]):
+            want[a[2]] = (b[3], b[2]) if b else None
+    assert got == want

@@ -158,3 +158,24 @@ def keyed_fill_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     joined = _attach(local, carried, keys)
     return (joined.withColumn(name, F.coalesce("_local", "_carry"))
             .drop("_slice", "_local", "_carry"))
+
+
+def keyed_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str],
+               name: str, slices: int | None = None) -> DataFrame:
+    """Add ``name``: a struct of the ``carry`` columns of the next row of the key in
+    ``order`` (NULL at a key's last row).  ``order`` must be a total order within
+    each key."""
+    def pack() -> Column:
+        return F.struct(*[F.col(c).alias(c) for c in carry])
+
+    sort = [F.col(c).asc_nulls_first() for c in order]
+    if slices is None and is_small(df):
+        return df.withColumn(name, F.lead(pack(), 1).over(Window.partitionBy(*keys).orderBy(*sort)))
+    sliced = _sliced(df, keys, order, slices)
+    local = sliced.withColumn("_local", F.lead(pack(), 1).over(_chunk_window(keys, order)))
+    position = F.struct(*[F.col(c) for c in order])
+    chunks = local.groupBy(*keys, "_slice").agg(F.min_by(pack(), position).alias("_first"))
+    by_slice = Window.partitionBy(*keys).orderBy("_slice")
+    carried = chunks.select(*keys, "_slice", F.lead("_first", 1).over(by_slice).alias("_carry"))
+    joined = _attach(local, carried, keys)
+    return joined.withColumn(name, F.coalesce("_local", "_carry")).drop("_slice", "_local", "_carry")

@@ -1,18 +1,17 @@
 """Block and container lifecycles: how long blocks were held, running memory
 balances and activity sessions.
 
-These follow events in time order within a key.  Block lifetimes pair each
-allocation with the next event of the same block on the same endpoint (a
-small key, one window); running balances and sessions use sliced scans, so
-a busy endpoint or container is spread over many tasks.
+These follow events in time order within a key (an endpoint's block, an
+endpoint, a container).  All three use sliced scans, so a busy endpoint or
+container is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yarnlens.functions.scans import keyed_running_sum, keyed_segments
+from yarnlens.functions.scans import keyed_next, keyed_running_sum, keyed_segments
 
 ENDPOINT_KEY = ["cluster_id", "app_id", "node", "port"]
 TIME_ORDER = ["log_ts", "seq", "path", "line_no"]
@@ -27,14 +26,15 @@ def block_lifetimes(storage: DataFrame) -> DataFrame:
     endpoint and block, and the whole seconds the block was held.
 
     If the next event of the block on that endpoint is not ``Removed`` (or there
-    is none), ``removed_ts`` and ``held_seconds`` are NULL.
+    is none), ``removed_ts`` and ``held_seconds`` are NULL.  The next event comes
+    from a sliced scan (:func:`yarnlens.functions.scans.keyed_next`).
     """
     key = ENDPOINT_KEY + ["block_id"]
-    w = Window.partitionBy(*key).orderBy(*_time_order())
-    following = F.lead(F.struct(F.col("action").alias("action"), F.col("log_ts").alias("ts")), 1)
-    paired = storage.withColumn("_next", following.over(w)).where(F.col("action") == "Added")
+    rows = storage.select("path", "line_no", *key, "log_ts", "seq", "action", "size_in_bytes")
+    paired = keyed_next(rows, key, TIME_ORDER, ["action", "log_ts"], "_next") \
+        .where(F.col("action") == "Added")
     released = F.coalesce(F.col("_next.action") == "Removed", F.lit(False))
-    removed_ts = F.when(released, F.col("_next.ts"))
+    removed_ts = F.when(released, F.col("_next.log_ts"))
     held = F.when(released, F.unix_seconds(removed_ts) - F.unix_seconds(F.col("log_ts")))
     return paired.select("path", "line_no", "cluster_id", "app_id", "node", "port", "block_id",
                          F.col("log_ts").alias("added_ts"), removed_ts.alias("removed_ts"),
