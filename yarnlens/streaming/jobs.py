@@ -61,17 +61,26 @@ def ingested_events(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/events").select(*extract.BLOCK_EVENT_COLUMNS)
 
 
+def app_bucket(width: int = 1000) -> F.Column:
+    """Bucket of an application id: its cluster and a range of ``width`` application
+    numbers.  YARN numbers applications in order, so new reports touch few buckets."""
+    number = F.regexp_extract("id", r"_([0-9]+)$", 1)
+    cluster = F.regexp_extract("id", r"^application_([0-9]+)_", 1)
+    return F.concat_ws("-", cluster, F.floor(number.try_cast("long") / width).cast("string"))
+
+
 def streaming_app_state(records: DataFrame, out: str) -> None:
     """Keep the current state of every application as report records stream in.
 
     ``records`` is a stream of ``(path, record)`` JSON report lines.  Each
     micro-batch upserts its reports into the keyed table ``<out>/state``
-    (:func:`yarnlens.operators.apps.merge_app_state`), so the table equals
+    (:func:`yarnlens.operators.apps.merge_app_state`), rewriting only the
+    buckets of application numbers it touches, so the table equals
     :func:`yarnlens.operators.apps.latest_app_state` of everything seen, in
     any arrival order.
     """
     spark = records.sparkSession
-    table = KeyedTable(spark, f"{out}/state", ["id"])
+    table = KeyedTable(spark, f"{out}/state", ["id"], app_bucket())
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         reports = read_app_stats(batch)
@@ -87,7 +96,8 @@ def storage_event_windows(lines: DataFrame, out: str, lateness: str = "7 days",
     ``lines`` is a stream of record lines ``(path, line_no, line)``.  Windows
     are tumbling and aligned to the hour; records later than ``lateness``
     behind the newest event time are dropped, which bounds the state kept.
-    Each micro-batch upserts the windows it changed into ``<out>/windows``.
+    Each micro-batch upserts the windows it changed into ``<out>/windows``,
+    bucketed by day, so only the days a batch touches are rewritten.
     """
     spark = lines.sparkSession
     storage = memory.of_kind(memory.enrich_events(read_block_events(lines)))
@@ -98,7 +108,8 @@ def storage_event_windows(lines: DataFrame, out: str, lateness: str = "7 days",
                     F.sum("size_in_bytes").alias("size_bytes"))
                .select(F.col("_w.start").alias("window_start"), "job_type", "events",
                        "size_bytes"))
-    table = KeyedTable(spark, f"{out}/windows", ["window_start", "job_type"])
+    table = KeyedTable(spark, f"{out}/windows", ["window_start", "job_type"],
+                       F.date_format("window_start", "yyyy-MM-dd"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         table.replace_rows(batch, batch_id)

@@ -4,18 +4,19 @@ A landing folder receives whole files over time.  :func:`stream_files`
 reads them as a stream, one row per record, with an explicit schema (file
 streams never infer one).
 
-:class:`KeyedTable` is a versioned Parquet table: each micro-batch writes
-the merged table as a new version named by its batch id.  A batch that is
-replayed after a restart rewrites the same version from the same previous
-version, so the table ends up as if every batch ran exactly once.  Readers
-take the newest version.
+:class:`KeyedTable` is a bucketed, versioned Parquet table: each
+micro-batch writes the buckets it touches as a new version named by its
+batch id.  A batch that is replayed after a restart rewrites the same
+version from the same older versions, so the table ends up as if every
+batch ran exactly once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -34,59 +35,90 @@ def stream_files(spark: SparkSession, folder: str, schema: StructType, fmt: str
 
 
 class KeyedTable:
-    """A table keyed by ``keys`` that micro-batches upsert into, one version per batch."""
-
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
+    """A table keyed by ``keys`` that micro-batches upsert into.
+
+    Rows are grouped into buckets by ``bucket`` (a column expression of the
+    key, ideally one that new rows share, such as a range of application
+    numbers or a day).  A micro-batch rewrites only the buckets its rows
+    touch, as ``<root>/version=<batch id>/_bucket=<b>/``, so its cost follows
+    the batch, not the table.  The table is, per bucket, the newest
+    committed version holding that bucket.  A replayed batch reads the same
+    older versions and overwrites its own version, so every batch counts once.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str],
+                 bucket: Column | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
+        self.bucket = bucket if bucket is not None else F.lit("all")
 
-    def _versions(self) -> list[int]:
+    def _fs(self):
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            return []
-        found = []
-        for status in fs.listStatus(path):
+        return jvm, path, path.getFileSystem(conf)
+
+    def _latest_buckets(self, before: int | None = None) -> dict[str, str]:
+        """Bucket folder name -> path of its newest committed version."""
+        jvm, root, fs = self._fs()
+        if not fs.exists(root):
+            return {}
+        versions = []
+        for status in fs.listStatus(root):
             name = status.getPath().getName()
             done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             if name.startswith("version=") and fs.exists(done):
-                found.append(int(name.split("=", 1)[1]))
-        return sorted(found)
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The newest version (older than batch ``before``, if given), or None."""
-        versions = [v for v in self._versions() if before is None or v < before]
-        if not versions:
+                number = int(name.split("=", 1)[1])
+                if before is None or number < before:
+                    versions.append((number, status.getPath()))
+        latest: dict[str, str] = {}
+        for _, path in sorted(versions, key=lambda v: v[0]):
+            for status in fs.listStatus(path):
+                name = status.getPath().getName()
+                if status.isDirectory() and name.startswith("_bucket="):
+                    latest[name] = status.getPath().toString()
+        return latest
+
+    def _read_paths(self, paths: list[str]) -> DataFrame | None:
+        if not paths:
             return None
-        return self.spark.read.parquet(f"{self.root}/version={versions[-1]}")
+        return self.spark.read.parquet(*paths)
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/version={batch_id}")
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The whole table as of before batch ``before`` (or now), or None if empty."""
+        return self._read_paths(sorted(self._latest_buckets(before).values()))
+
+    def _touched(self, batch: DataFrame, before: int) -> tuple[DataFrame, DataFrame | None]:
+        tagged = batch.withColumn("_bucket", self.bucket.cast("string"))
+        names = {f"_bucket={r[0]}" if r[0] is not None else "_bucket=__HIVE_DEFAULT_PARTITION__"
+                 for r in tagged.select("_bucket").distinct().collect()}
+        latest = self._latest_buckets(before)
+        current = self._read_paths(sorted(p for n, p in latest.items() if n in names))
+        return tagged.drop("_bucket"), current
+
+    def _write(self, df: DataFrame, batch_id: int) -> None:
+        (df.withColumn("_bucket", self.bucket.cast("string"))
+         .write.mode("overwrite").partitionBy("_bucket")
+         .parquet(f"{self.root}/version={batch_id}"))
 
     def replace_rows(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert: rows of ``batch`` replace the rows with the same keys."""
-        current = self.read(before=batch_id)
+        batch, current = self._touched(batch, batch_id)
         if current is None:
             merged = batch
         else:
-            kept = current.join(batch.select(*self.keys), self._null_safe(current, batch),
-                                "left_anti")
-            merged = kept.unionByName(batch)
-        self.write(merged, batch_id)
+            cond = [current[k].eqNullSafe(batch[k]) for k in self.keys]
+            merged = current.join(batch.select(*self.keys), cond, "left_anti").unionByName(batch)
+        self._write(merged, batch_id)
 
     def merge_rows(self, batch: DataFrame, batch_id: int,
                    merge: Callable[[DataFrame, DataFrame], DataFrame],
                    initial: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert with a merge function of (current table, batch)."""
-        current = self.read(before=batch_id)
+        """Upsert with a merge function of (current rows of the touched buckets, batch)."""
+        batch, current = self._touched(batch, batch_id)
         merged = initial(batch) if current is None else merge(current, batch)
-        self.write(merged, batch_id)
-
-    def _null_safe(self, left: DataFrame, right: DataFrame):
-        return [left[k].eqNullSafe(right[k]) for k in self.keys]
+        self._write(merged, batch_id)
 
 
 def run_to_end(writer, checkpoint: str) -> None:
@@ -98,7 +130,7 @@ def run_to_end(writer, checkpoint: str) -> None:
 
 
 def latest(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
-    """The newest version of a :class:`KeyedTable`; an error if nothing was written."""
+    """The current rows of a :class:`KeyedTable`; an error if nothing was written."""
     table = KeyedTable(spark, root, keys).read()
     if table is None:
         raise ValueError(f"no version written under {root}")
