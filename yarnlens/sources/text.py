@@ -48,10 +48,12 @@ def read_line_records(spark: SparkSession, paths: str | Iterable[str],
     empty line.
     """
     files = read_log_files(spark, paths, recursive)
-    body = F.regexp_replace("content", "\n\\z", "")
+    content = F.col("content")
+    body = F.regexp_replace(content, "\n\\z", "")
+    lines = F.when(content != "", F.split(body, "\n", -1)).otherwise(
+        F.array().cast("array<string>"))
     return (files
-            .select("path", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-            .where(~((F.col("pos") == 0) & (F.col("line") == "")))
+            .select("path", F.posexplode(lines).alias("pos", "line"))
             .select("path", (F.col("pos") + 1).cast("long").alias("line_no"), "line"))
 
 
