@@ -94,14 +94,24 @@ def endpoints_per_job(enriched: DataFrame, kind: str | None = STORAGE) -> DataFr
             .agg(F.count_distinct("node", "port").alias("endpoints")))
 
 
-def peak_endpoints(per_job: DataFrame) -> DataFrame:
+def _first_rows(df: DataFrame, limit: int | None, *order: str) -> DataFrame:
+    """All rows, or the first ``limit`` in ``order`` (NULLs first) as a printed report shows."""
+    if limit is None:
+        return df
+    return df.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(limit)
+
+
+def peak_endpoints(per_job: DataFrame, limit: int | None = None) -> DataFrame:
     """The largest endpoint count of any market group, per job type."""
-    return per_job.groupBy("job_type").agg(F.max("endpoints").alias("peak_endpoints"))
+    peaks = per_job.groupBy("job_type").agg(F.max("endpoints").alias("peak_endpoints"))
+    return _first_rows(peaks, limit, "job_type")
 
 
-def jobs_with_endpoint_count(per_job: DataFrame, n: int = 45) -> DataFrame:
+def jobs_with_endpoint_count(per_job: DataFrame, n: int = 45,
+                             limit: int | None = None) -> DataFrame:
     """Job groups that used exactly ``n`` executor endpoints."""
-    return per_job.where(F.col("endpoints") == n).select("job_type", "dma_code", "sscm")
+    jobs = per_job.where(F.col("endpoints") == n).select("job_type", "dma_code", "sscm")
+    return _first_rows(jobs, limit, "job_type", "dma_code", "sscm")
 
 
 def cluster_ids(events: DataFrame, kind: str | None = STORAGE) -> DataFrame:
