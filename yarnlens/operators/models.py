@@ -81,11 +81,13 @@ def app_runtime_model(features: DataFrame, reg_param: float = 0.1) -> DataFrame:
         LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param,
                          elasticNetParam=0.0),
     ]
-    model = Pipeline(stages=stages).fit(prepared.where(F.col("split") == "train"))
-    scored = model.transform(prepared)
-    return scored.select("id", "split", "family", "market", "executors", "early_events",
-                         "early_bytes", "elapsed_ms",
-                         F.expm1("prediction").alias("predicted_ms"))
+    columns = ["id", "split", "family", "market", "executors", "early_events", "early_bytes",
+               "elapsed_ms"]
+    train = prepared.where(F.col("split") == "train")
+    if train.isEmpty():
+        return prepared.select(*columns, F.lit(None).cast("double").alias("predicted_ms"))
+    scored = Pipeline(stages=stages).fit(train).transform(prepared)
+    return scored.select(*columns, F.expm1("prediction").alias("predicted_ms"))
 
 
 def stage_time_forecast(extraction: DataFrame, history_days: int = 28) -> DataFrame:
