@@ -297,8 +297,11 @@ def log_level_counts(files: DataFrame, run_date: str | None = None) -> DataFrame
 
 
 def line_count(content: Column) -> Column:
-    """Number of lines of a file, as :func:`numbered_lines` counts them."""
-    return F.size(_lines_of(content)).cast("long")
+    """Number of lines of a file, as :func:`numbered_lines` counts them, without
+    splitting it: the LF characters, plus one for a last line without LF."""
+    feeds = F.length(content) - F.length(F.regexp_replace(content, "\n", ""))
+    unterminated = (content != "") & ~content.endswith("\n")
+    return (feeds + F.when(unterminated, F.lit(1)).otherwise(F.lit(0))).cast("long")
 
 
 __all__ = [
