@@ -85,6 +85,7 @@ CASES = {
     "event_line_quarantine": memory_sql.EVENT_LINE_QUARANTINE,
     "app_report_quarantine": apps_sql.APP_REPORT_QUARANTINE,
     "endpoint_skew": memory_sql.ENDPOINT_SKEW,
+    "timing_line_quarantine": timings_sql.TIMING_LINE_QUARANTINE,
 }
 
 ORDERED = {"memory_ranking", "memory_ranking_top", "allocation_timeline"}

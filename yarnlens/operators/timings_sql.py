@@ -85,3 +85,15 @@ t AS (
 SELECT market_code, run_date, daily, avg_7d,
        CASE WHEN avg_7d <> 0 THEN daily / avg_7d END AS ratio
 FROM t"""
+
+
+def _quarantine(name: str, table: str, fields: list[str]) -> str:
+    return f"""SELECT '{table}' AS source, path, t AS line, 'field_count:' || CAST(len(f) AS VARCHAR) AS reason
+FROM {name}_f WHERE t <> '' AND f[1] <> 'coll' AND len(f) <> {len(fields)}"""
+
+
+TIMING_LINE_QUARANTINE = (
+    f"WITH {EXTRACTION_CTE}, {MARKET_CTE.strip()}, {STATION_CTE.strip()}\n"
+    + "\nUNION ALL\n".join([_quarantine("ext", "extraction_times", MARKET_FIELDS),
+                             _quarantine("mkt", "market_times", MARKET_FIELDS),
+                             _quarantine("sta", "station_times", STATION_FIELDS)]))

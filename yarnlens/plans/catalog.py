@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yarnlens.functions import patterns
 from yarnlens.operators import (approx, apps, extract, hosts, lifecycle, memory, metadata, models,
@@ -422,3 +423,14 @@ def event_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def app_report_quarantine(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return quarantined_app_stats(read_table(spark, root, "app_stats"))
+
+
+def timing_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    parts = []
+    for name, fields in (("extraction_times", timing_sources.MARKET_FIELDS),
+                         ("market_times", timing_sources.MARKET_FIELDS),
+                         ("station_times", timing_sources.STATION_FIELDS)):
+        bad = timing_sources.quarantined_run_times(read_table(spark, root, name), fields)
+        parts.append(bad.select(F.lit(name).alias("source"), "path", "line", "reason"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
