@@ -86,6 +86,7 @@ CASES = {
     "app_report_quarantine": apps_sql.APP_REPORT_QUARANTINE,
     "endpoint_skew": memory_sql.ENDPOINT_SKEW,
     "timing_line_quarantine": timings_sql.TIMING_LINE_QUARANTINE,
+    "log_gaps": extract_sql.LOG_GAPS,
 }
 
 ORDERED = {"memory_ranking", "memory_ranking_top", "allocation_timeline"}

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from yarnlens.functions import patterns
 from yarnlens.functions.columns import strip_cr
-from yarnlens.functions.scans import keyed_fill_forward
+from yarnlens.functions.scans import keyed_fill_forward, keyed_next
 from yarnlens.operators.metadata import accepted_files
 
 ESTIMATE = "estimate"
@@ -308,7 +308,7 @@ __all__ = [
     "extract_fields", "numbered_lines", "lines_with_container", "candidate_lines",
     "container_headers", "estimate_event", "added_event", "removed_event", "with_line_events",
     "block_events", "unparsed_candidate_lines", "log_level_counts", "line_count",
-    "attach_container", "block_events_from_lines",
+    "attach_container", "block_events_from_lines", "log_gaps",
 ]
 
 
@@ -355,3 +355,35 @@ def block_events_from_lines(lines: DataFrame, kinds: Iterable[str] = KINDS,
         *[F.col(f"_e.{name}").alias(name) for name in EVENT_FIELDS if name != "port"],
         F.col("_e.port").try_cast("int").alias("port"), "seq",
     ).select(*BLOCK_EVENT_COLUMNS)
+
+
+_LINE_STAMP = r"^([0-9]{2}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})"
+
+
+def log_gaps(files: DataFrame, run_date: str | None = None) -> DataFrame:
+    """Per accepted log file and container, the longest quiet gap between consecutive
+    timestamped lines and the line it follows, to find hung executors.
+
+    Lines count when they start with ``yy/MM/dd HH:mm:ss``; lines before the
+    first header form their own group (NULL container).  The next timestamped
+    line comes from a sliced scan, and the per-container summary is a partial
+    aggregate.  Ties between equal gaps go to the earliest line.
+    """
+    accepted = accepted_files(files, run_date).select("path", "content")
+    lines = lines_with_container(accepted)
+    stamp = F.regexp_extract("line", _LINE_STAMP, 1)
+    timed = (lines.where(stamp != "")
+             .select("source_file", "container_id", "seq",
+                     F.try_to_timestamp(stamp, F.lit("yy/MM/dd HH:mm:ss")).alias("ts"))
+             .where(F.col("ts").isNotNull()))
+    key = ["source_file", "container_id"]
+    paired = keyed_next(timed, key, ["seq"], ["ts"], "_next")
+    gap = F.unix_seconds(F.col("_next.ts")) - F.unix_seconds(F.col("ts"))
+    ranked = paired.withColumn("_gap", gap)
+    widest = F.max_by(F.struct("seq", "ts"),
+                      F.struct(F.col("_gap"), -F.col("seq")))
+    return (ranked.groupBy(*key)
+            .agg(F.count(F.lit(1)).alias("timed_lines"), F.max("_gap").alias("longest_gap_s"),
+                 F.when(F.max("_gap").isNotNull(), widest).alias("_at"))
+            .select(*key, "timed_lines", "longest_gap_s",
+                    F.col("_at.seq").alias("gap_after_seq"), F.col("_at.ts").alias("gap_after_ts")))

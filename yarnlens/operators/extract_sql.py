@@ -217,3 +217,30 @@ GROUP BY s.load_date, s.family"""
 DAILY_LOG_EXTRACT = f"""WITH {BLOCK_EVENTS_CTE}
 SELECT * FROM be
 WHERE regexp_matches(source_file, '/[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}/(dxg|sc/86|sc/87)/[^/]+$')"""
+
+LOG_GAPS = f"""WITH {LINES_WITH_CONTAINER_CTE},
+{IDENTITY_CTE.strip()},
+t_ AS (
+  SELECT l.source_file, l.c.container_id AS container_id, l.seq,
+         try_strptime('20' || regexp_extract(l.line, '^([0-9]{{2}}/[0-9]{{2}}/[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})', 1),
+                      '%Y/%m/%d %H:%M:%S') AS ts
+  FROM lwc l JOIN ident i ON i.path = l.source_file
+  WHERE i.reject_reason IS NULL
+    AND regexp_matches(l.line, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+),
+g_ AS (
+  SELECT *, CAST(epoch(lead(ts) OVER w) - epoch(ts) AS BIGINT) AS gap
+  FROM t_ WHERE ts IS NOT NULL
+  WINDOW w AS (PARTITION BY source_file, container_id ORDER BY seq)
+),
+r_ AS (
+  SELECT *, row_number() OVER (PARTITION BY source_file, container_id
+                               ORDER BY gap DESC NULLS LAST, seq) AS rn,
+         count(*) OVER (PARTITION BY source_file, container_id) AS timed_lines,
+         max(gap) OVER (PARTITION BY source_file, container_id) AS longest_gap_s
+  FROM g_
+)
+SELECT source_file, container_id, timed_lines, longest_gap_s,
+       CASE WHEN longest_gap_s IS NOT NULL THEN seq END AS gap_after_seq,
+       CASE WHEN longest_gap_s IS NOT NULL THEN ts END AS gap_after_ts
+FROM r_ WHERE rn = 1"""

@@ -180,6 +180,10 @@ def log_level_counts(spark: SparkSession, root: str) -> DataFrame:
     return extract.log_level_counts(_logs(spark, root))
 
 
+def log_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return extract.log_gaps(_logs(spark, root))
+
+
 def log_file_inventory(spark: SparkSession, root: str) -> DataFrame:
     return metadata.log_file_inventory(_logs(spark, root))
 
