@@ -87,9 +87,10 @@ CASES = {
     "endpoint_skew": memory_sql.ENDPOINT_SKEW,
     "timing_line_quarantine": timings_sql.TIMING_LINE_QUARANTINE,
     "log_gaps": extract_sql.LOG_GAPS,
+    "log_memory_ranking": extract_sql.LOG_MEMORY_RANKING,
 }
 
-ORDERED = {"memory_ranking", "memory_ranking_top", "allocation_timeline"}
+ORDERED = {"memory_ranking", "memory_ranking_top", "allocation_timeline", "log_memory_ranking"}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

@@ -244,3 +244,26 @@ SELECT source_file, container_id, timed_lines, longest_gap_s,
        CASE WHEN longest_gap_s IS NOT NULL THEN seq END AS gap_after_seq,
        CASE WHEN longest_gap_s IS NOT NULL THEN ts END AS gap_after_ts
 FROM r_ WHERE rn = 1"""
+
+
+def _from_log_ranking() -> str:
+    power = ("CASE {u} WHEN 'B' THEN 0 WHEN 'KB' THEN 1 WHEN 'MB' THEN 2 WHEN 'GB' THEN 3 "
+             "WHEN 'TB' THEN 4 END")
+    size = ("CASE WHEN isfinite(TRY_CAST(size AS DOUBLE)) THEN TRY_CAST(size AS DOUBLE) END"
+            f" * pow(1024.0, {power.format(u='size_unit')})")
+    free = ("CASE WHEN isfinite(TRY_CAST(free AS DOUBLE)) THEN TRY_CAST(free AS DOUBLE) END"
+            f" * pow(1024.0, {power.format(u='free_unit')} - 1)")
+    return f"""WITH {BLOCK_EVENTS_CTE},
+totals AS (
+  SELECT job_type, dma_code, node, port, log_clock,
+         sum({size}) / 1048576.0 AS total_size_mb, sum({free}) / 1048576.0 AS total_free_gb
+  FROM be WHERE kind = 'storage' GROUP BY job_type, dma_code, node, port, log_clock
+)
+SELECT CAST(row_number() OVER (ORDER BY total_size_mb DESC NULLS LAST, job_type ASC NULLS FIRST,
+         dma_code ASC NULLS FIRST, node ASC NULLS FIRST, port ASC NULLS FIRST,
+         log_clock ASC NULLS FIRST) AS BIGINT) AS rank,
+       job_type, dma_code, node, port, log_clock, total_size_mb, total_free_gb
+FROM totals ORDER BY rank"""
+
+
+LOG_MEMORY_RANKING = _from_log_ranking()

@@ -180,6 +180,12 @@ def log_level_counts(spark: SparkSession, root: str) -> DataFrame:
     return extract.log_level_counts(_logs(spark, root))
 
 
+def log_memory_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Endpoints ranked by block memory moved, straight from the raw logs:
+    extract, enrich and rank in one plan, with no stored records in between."""
+    return memory.memory_ranking(memory.enrich_events(extract.block_events(_logs(spark, root))))
+
+
 def log_gaps(spark: SparkSession, root: str) -> DataFrame:
     return extract.log_gaps(_logs(spark, root))
 
