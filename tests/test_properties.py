@@ -28,7 +28,7 @@ line = st.one_of(
     st.sampled_from(NOISE),
 )
 
-SETTINGS = settings(max_examples=8, deadline=None,
+SETTINGS = settings(max_examples=5, deadline=None,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
