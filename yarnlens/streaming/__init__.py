@@ -1,0 +1 @@
+"""Streaming jobs and the keyed tables they upsert into."""
