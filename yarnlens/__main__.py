@@ -62,7 +62,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "memory-report":
         peaks = jobs.memory_report_job(spark, args.events, args.out, args.date, args.family,
                                        args.endpoints, args.legacy_units)
-        peaks.write.mode("overwrite").parquet(f"{args.out}/peak_endpoints")
+        peaks.write.mode("errorifexists").parquet(f"{args.out}/peak_endpoints")
     elif args.command == "runtime-report":
         from yarnlens.sources import timings
         from yarnlens.sources.app_stats import read_app_stats
@@ -75,9 +75,9 @@ def main(argv: list[str] | None = None) -> int:
             read_app_stats(table("app_stats")), timings.read_extraction_times(table("extraction_times")),
             timings.read_market_times(table("market_times")),
             timings.read_station_times(table("station_times")), args.out, args.date)
-        summary.write.mode("overwrite").parquet(f"{args.out}/app_summary")
+        summary.write.mode("errorifexists").parquet(f"{args.out}/app_summary")
     else:
-        getattr(catalog, args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)
+        getattr(catalog, args.name)(spark, args.tables).write.mode("errorifexists").parquet(args.out)
     return 0
 
 

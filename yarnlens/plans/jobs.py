@@ -30,7 +30,8 @@ def select_daily_files(files: DataFrame, load_date: str | None = None,
 
 
 def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    """Publish a report as a new Parquet folder; an existing folder is an error, never replaced."""
+    df.write.mode("errorifexists").parquet(path)
 
 
 def _write_rejects(rejects: DataFrame, path: str) -> None:
