@@ -28,7 +28,11 @@ def estimated_bytes(df: DataFrame) -> int:
     File scans are estimated from file sizes, so the estimate is an upper
     bound for filtered or aggregated plans more often than not.
     """
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        # No plan statistics available (for example a remote session): assume large.
+        return 1 << 62
 
 
 def is_small(df: DataFrame, limit: int = SMALL_INPUT_BYTES) -> bool:

@@ -63,8 +63,13 @@ def spread_files(files: DataFrame) -> DataFrame:
     """
     if files.isStreaming:
         return files
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= cores:
+    try:
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        partitions = files.rdd.getNumPartitions()
+    except Exception:
+        # Partition counts are not visible (for example a remote session): leave as is.
+        return files
+    if partitions >= cores:
         return files
     return files.repartition(cores * 2)
 
