@@ -88,6 +88,7 @@ CASES = {
     "timing_line_quarantine": timings_sql.TIMING_LINE_QUARANTINE,
     "log_gaps": extract_sql.LOG_GAPS,
     "log_memory_ranking": extract_sql.LOG_MEMORY_RANKING,
+    "endpoint_pressure_hours": memory_sql.ENDPOINT_PRESSURE_HOURS,
 }
 
 ORDERED = {"memory_ranking", "memory_ranking_top", "allocation_timeline", "log_memory_ranking"}

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from yarnlens.functions.columns import (finite_double, log_timestamp, size_label, to_bytes,
                                         to_kilobytes)
-from yarnlens.functions.ordering import with_global_position
+from yarnlens.functions.ordering import join_back, with_global_position
 from yarnlens.sources.block_events import BLOCK_EVENT_COLUMNS, PARTITION_COLUMNS, RECORD_COLUMNS
 
 STORAGE = "storage"
@@ -307,3 +307,23 @@ def endpoint_skew(enriched: DataFrame) -> DataFrame:
     return per_app.select("cluster_id", "app_id", "endpoints", "total_bytes",
                           F.col("_top.node").alias("top_node"), F.col("_top.port").alias("top_port"),
                           "top_bytes", share.alias("top_share"))
+
+
+def endpoint_pressure_hours(enriched: DataFrame, fraction: float = 0.1) -> DataFrame:
+    """Per executor endpoint and UTC hour, the share of its storage reports whose free
+    memory is under ``fraction`` of the largest free reading the endpoint ever gave.
+
+    The largest reading per endpoint is a partial aggregate joined back (a busy
+    endpoint's rows are split by adaptive skew handling, not gathered).
+    """
+    endpoint = ["cluster_id", "app_id", "node", "port"]
+    rows = (of_kind(enriched)
+            .where(F.col("free_in_kb").isNotNull() & F.col("log_ts").isNotNull()
+                   & F.col("node").isNotNull() & F.col("port").isNotNull()))
+    ceiling = rows.groupBy(*endpoint).agg(F.max("free_in_kb").alias("_ceiling"))
+    low = F.col("free_in_kb") < F.lit(fraction) * F.col("_ceiling")
+    hours = (join_back(rows, ceiling, endpoint)
+             .groupBy(*endpoint, F.date_trunc("hour", "log_ts").alias("hour"))
+             .agg(F.count(F.lit(1)).alias("reports"),
+                  F.count(F.when(low, F.lit(1))).alias("low_reports")))
+    return hours.withColumn("low_share", F.col("low_reports") / F.col("reports"))

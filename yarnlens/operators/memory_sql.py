@@ -331,3 +331,24 @@ ranked AS (
 SELECT cluster_id, app_id, endpoints, total_bytes, node AS top_node, port AS top_port, top_bytes,
        CASE WHEN total_bytes > 0 THEN top_bytes / total_bytes END AS top_share
 FROM ranked WHERE rn = 1"""
+
+
+def endpoint_pressure_hours(fraction: float = 0.1) -> str:
+    return f"""WITH {ENRICHED_EVENTS_CTE},
+r AS (
+  SELECT * FROM enr WHERE kind = 'storage' AND free_in_kb IS NOT NULL AND log_ts IS NOT NULL
+    AND node IS NOT NULL AND port IS NOT NULL
+),
+c AS (
+  SELECT cluster_id, app_id, node, port, max(free_in_kb) AS ceiling FROM r
+  GROUP BY cluster_id, app_id, node, port
+)
+SELECT r.cluster_id, r.app_id, r.node, r.port, date_trunc('hour', r.log_ts) AS hour,
+       count(*) AS reports, count(*) FILTER (WHERE r.free_in_kb < {float(fraction)} * c.ceiling) AS low_reports,
+       CAST(count(*) FILTER (WHERE r.free_in_kb < {float(fraction)} * c.ceiling) AS DOUBLE) / count(*) AS low_share
+FROM r JOIN c ON r.cluster_id IS NOT DISTINCT FROM c.cluster_id AND r.app_id IS NOT DISTINCT FROM c.app_id
+  AND r.node = c.node AND r.port = c.port
+GROUP BY r.cluster_id, r.app_id, r.node, r.port, date_trunc('hour', r.log_ts)"""
+
+
+ENDPOINT_PRESSURE_HOURS = endpoint_pressure_hours()

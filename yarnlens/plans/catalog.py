@@ -115,6 +115,10 @@ def endpoint_low_free(spark: SparkSession, root: str) -> DataFrame:
     return memory.endpoint_low_free(_enriched(spark, root))
 
 
+def endpoint_pressure_hours(spark: SparkSession, root: str, fraction: float = 0.1) -> DataFrame:
+    return memory.endpoint_pressure_hours(_enriched(spark, root), fraction)
+
+
 def endpoint_skew(spark: SparkSession, root: str) -> DataFrame:
     return memory.endpoint_skew(_enriched(spark, root))
 
