@@ -194,6 +194,18 @@ def shape_groups(line: Column, pattern: str, count: int) -> Column:
     return F.when(line.rlike(pattern), F.split(rewritten, _SEP, -1))
 
 
+def _event_sql(kind: str, groups: str, names: Sequence[str]) -> str:
+    """SQL text of one event struct built from a column of group arrays (NULL if no match)."""
+    position = {name: i for i, name in enumerate(names)}
+    fixed = {"action": "'Block'", "node": "CAST(NULL AS STRING)", "port": "CAST(NULL AS STRING)",
+             "stored_as": "CAST(NULL AS STRING)"}
+    fields = [f"'kind', '{kind}'"]
+    for name in EVENT_FIELDS:
+        value = f"{groups}[{position[name]}]" if name in position else fixed[name]
+        fields.append(f"'{name}', {value}")
+    return f"CASE WHEN {groups} IS NOT NULL THEN named_struct({', '.join(fields)}) END"
+
+
 def _event(kind: str, groups: Column, names: Sequence[str]) -> Column:
     position = {name: i for i, name in enumerate(names)}
     fixed = {
@@ -250,9 +262,10 @@ def with_line_events(lines: DataFrame, kinds: Iterable[str] = KINDS) -> DataFram
                                         len(_STORAGE_GROUPS))).alias("_g_added"),
         F.when(on_storage, shape_groups(line, patterns.REMOVED_PATTERN,
                                         len(_STORAGE_GROUPS))).alias("_g_removed"))
-    events = F.array_compact(F.array(_event(ESTIMATE, F.col("_g_estimate"), _ESTIMATE_GROUPS),
-                                     _event(STORAGE, F.col("_g_added"), _STORAGE_GROUPS),
-                                     _event(STORAGE, F.col("_g_removed"), _STORAGE_GROUPS)))
+    events = F.expr("array_compact(array({}, {}, {}))".format(
+        _event_sql(ESTIMATE, "_g_estimate", _ESTIMATE_GROUPS),
+        _event_sql(STORAGE, "_g_added", _STORAGE_GROUPS),
+        _event_sql(STORAGE, "_g_removed", _STORAGE_GROUPS)))
     return matched.select(*lines.columns, events.alias("_events"))
 
 
