@@ -91,12 +91,13 @@ def _steps(n: int) -> np.ndarray:
 
 
 class SpanHashes:
-    """64-bit hashes of any spans of a byte buffer, from one prefix sum over it."""
+    """64-bit hashes of any spans of bytes (or of 64-bit values), from one prefix sum over them."""
 
     def __init__(self, data: np.ndarray):
         powers, self.inverse = _steps(len(data))
+        codes = data if data.dtype == np.uint64 else _CODES[data]
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_CODES[data] * powers[: len(data)], dtype=np.uint64, out=self.sums[1:])
+        np.cumsum(codes * powers[: len(data)], dtype=np.uint64, out=self.sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Equal spans of bytes get equal values, wherever they stand."""

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yarnlens.llm import bpe, packing, quality, toxicity
+from yarnlens.llm import bpe, near_duplicates, packing, quality, toxicity
 
 #: The byte-level vocabulary in the folder that the environment variable TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_50k.json"
@@ -53,3 +53,8 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training windows of 1024 tokens, one row per piece."""
     return packing.pack_documents(_documents(spark, folder), tokenizer_path()).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree by 85 percent or more."""
+    return near_duplicates.near_duplicate_groups(_documents(spark, folder), words=3, percent=85)
