@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yarnlens.llm import bpe, near_duplicates, packing, quality, toxicity
+from yarnlens.llm import bpe, exact_dedup, line_dedup, near_duplicates, packing, quality, toxicity
 
 #: The byte-level vocabulary in the folder that the environment variable TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_50k.json"
@@ -58,3 +58,17 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree by 85 percent or more."""
     return near_duplicates.near_duplicate_groups(_documents(spark, folder), words=3, percent=85)
+
+
+def lines_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that occur earlier in the corpus, exactly or nearly, and how many went."""
+    docs = _documents(spark, folder).select("doc_id", "text", F.size(F.split("text", "\n")).alias("n_lines_before"))
+    cleaned = line_dedup.drop_repeated_lines(docs)
+    left = F.when(F.col("text") != "", F.size(F.split("text", "\n"))).otherwise(0)
+    return cleaned.select("doc_id", "n_lines_before", left.alias("n_lines"), "text")
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays of each group with the same text up to white space."""
+    found = exact_dedup.exact_duplicates(spark, f"{folder}/documents.parquet")
+    return found.withColumnRenamed("digest", "text_sha256")
