@@ -19,8 +19,12 @@ from pyspark.sql import functions as F
 
 from yarnlens.session import fresh_path, shared_dir
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State lives in RocksDB, without disk space set aside beforehand for each of its many small stores.
+_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -54,13 +58,15 @@ def update_index(spark: SparkSession, documents: str, index: str, id_col: str =
     def write(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{index}/entries/batch={batch}")
 
-    before = spark.conf.get(_PROVIDER, None)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {k: spark.conf.get(k, None) for k in _STATE}
+    for key, value in _STATE.items():
+        spark.conf.set(key, value)
     try:
         (entries.writeStream.outputMode("update").foreachBatch(write).trigger(availableNow=True)
          .option("checkpointLocation", f"{index}/state").start().awaitTermination())
     finally:
-        spark.conf.unset(_PROVIDER) if before is None else spark.conf.set(_PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     found = spark.read.schema("digest string, first struct<unnamed: boolean, doc_id: long, file: string, row: long>, n long")
     return found.parquet(f"{index}/entries").groupBy("digest").agg(F.min("first").alias("first"), F.max("n").alias("n"))
 

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yarnlens.llm import bpe, exact_dedup, line_dedup, near_duplicates, packing, quality, toxicity
+from yarnlens.llm import bpe, exact_dedup, line_dedup, near_duplicates, packing, personal_data, quality, toxicity
 
 #: The byte-level vocabulary in the folder that the environment variable TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_50k.json"
@@ -72,3 +72,13 @@ def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of each group with the same text up to white space."""
     found = exact_dedup.exact_duplicates(spark, f"{folder}/documents.parquet")
     return found.withColumnRenamed("digest", "text_sha256")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document names personal data, and how many items of each known kind."""
+    found = personal_data.with_spans(_documents(spark, folder).select("doc_id", "text"))
+    count = lambda i: F.size(F.filter("known", lambda x: x["kind"] == i)).cast("long")
+    return found.select(
+        F.col("row.doc_id").alias("doc_id"), *(count(i).alias(f"n_{kind}") for i, kind in enumerate(personal_data.FORMATS)),
+        F.sha2(personal_data.spelled(F.col("known")), 256).alias("base_sha256"),
+        personal_data.spelled(F.array_sort(F.concat("known", "learned"))).alias("spans"))
