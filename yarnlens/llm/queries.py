@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yarnlens.llm import bpe, exact_dedup, line_dedup, near_duplicates, packing, personal_data, quality, toxicity
+from yarnlens.llm import bpe, exact_dedup, line_dedup, near_duplicates, packing, personal_data, quality, suffix_dedup, toxicity
 
 #: The byte-level vocabulary in the folder that the environment variable TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_50k.json"
@@ -82,3 +82,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.col("row.doc_id").alias("doc_id"), *(count(i).alias(f"n_{kind}") for i, kind in enumerate(personal_data.FORMATS)),
         F.sha2(personal_data.spelled(F.col("known")), 256).alias("base_sha256"),
         personal_data.spelled(F.array_sort(F.concat("known", "learned"))).alias("spans"))
+
+
+def passages_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats an earlier one, in strings of 50 bytes or more, and a digest of the rest."""
+    found = suffix_dedup.remove_repeated_passages(_documents(spark, folder))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
