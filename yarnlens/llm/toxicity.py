@@ -183,7 +183,7 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, per_
           label_col: str = "toxic") -> ToxicityModel:
     """Fit a model on a bounded sample of the labelled documents.
 
-    The sample holds up to ``per_class`` toxic and at most twice as many other documents, in
+    The sample holds up to ``per_class`` toxic and twice as many other documents (a thousand at least), in
     the order of a hash of their ids, so it doesn't depend on how the tables are
     stored; texts of more than ``longest`` characters are left out of it.
     ``usable`` is a condition on ``doc_id`` that training rows must meet.  Labels
@@ -201,7 +201,7 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, per_
     rows = texts.join(F.broadcast(drawn.dropDuplicates(["doc_id"])), "doc_id").limit(3 * per_class).collect()
     rows.sort(key=lambda r: (zlib.crc32(str(r.doc_id).encode()), r.doc_id, r.text))
     toxic, clean = ([r.text for r in rows if (r.label != 0) == is_toxic] for is_toxic in (True, False))
-    clean = clean[: max(2 * len(toxic), 100)]
+    clean = clean[: max(2 * len(toxic), 1000)]
     return fit(toxic + clean, [1] * len(toxic) + [0] * len(clean))
 
 
