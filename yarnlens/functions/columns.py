@@ -110,8 +110,9 @@ def to_kilobytes(n: Column | str, unit: Column | str, legacy: bool = False) -> C
 
 
 def from_epoch_ms(ms: Column | str) -> Column:
-    """Epoch milliseconds to a timestamp, keeping the fraction."""
-    return F.timestamp_millis(col_or(ms))
+    """Epoch milliseconds to a timestamp, keeping the fraction; NULL outside the years 1 to 9999."""
+    ms = col_or(ms)
+    return F.when(ms.between(-62135596800000, 253402300799999), F.timestamp_millis(ms))
 
 
 def duration_minutes(elapsed_ms: Column | str) -> Column:

@@ -116,7 +116,7 @@ def _sections(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     staged = files.select(*columns, pieces.alias("_pieces"), header_at.alias("_headers"),
                           lead.alias("_lead"))
     exploded = staged.select(*columns, "_headers", "_lead",
-                             F.posexplode("_pieces").alias("_k", "_section"))
+                             F.posexplode_outer("_pieces").alias("_k", "_section"))
     k = F.col("_k")
     start = (F.when(F.col("_lead"), F.try_element_at("_headers", k + 1))
              .when(k == 0, F.lit(1))
@@ -138,8 +138,8 @@ def lines_with_container(files: DataFrame, columns: Sequence[str] = ()) -> DataF
     sections = _sections(spread_files(files).withColumnRenamed("path", "source_file"),
                          ["source_file", *columns])
     exploded = sections.select("source_file", *columns, "_start", "_container",
-                               F.posexplode(F.split("_section", "\n", -1)).alias("_p", "line"))
-    return exploded.select(
+                               F.posexplode_outer(F.split("_section", "\n", -1)).alias("_p", "line"))
+    return exploded.where(F.col("_p").isNotNull()).select(
         "source_file", *columns,
         (F.col("_start") + F.col("_p")).cast("long").alias("seq"),
         strip_cr("line").alias("line"),
@@ -206,39 +206,6 @@ def _event_sql(kind: str, groups: str, names: Sequence[str]) -> str:
     return f"CASE WHEN {groups} IS NOT NULL THEN named_struct({', '.join(fields)}) END"
 
 
-def _event(kind: str, groups: Column, names: Sequence[str]) -> Column:
-    position = {name: i for i, name in enumerate(names)}
-    fixed = {
-        "action": F.lit("Block"),
-        "node": F.lit(None).cast("string"),
-        "port": F.lit(None).cast("string"),
-        "stored_as": F.lit(None).cast("string"),
-    }
-    fields = [F.lit(kind).alias("kind")]
-    for name in EVENT_FIELDS:
-        v = groups[position[name]] if name in position else fixed[name]
-        fields.append(v.alias(name))
-    return F.when(groups.isNotNull(), F.struct(*fields))
-
-
-def estimate_event(line: Column) -> Column:
-    """The estimate event of a MemoryStore "stored as ... in memory" line, or NULL."""
-    return _event(ESTIMATE, shape_groups(line, patterns.ESTIMATE_PATTERN, len(_ESTIMATE_GROUPS)),
-                  _ESTIMATE_GROUPS)
-
-
-def added_event(line: Column) -> Column:
-    """The storage event of a BlockManagerInfo line with the endpoint after "in memory"."""
-    return _event(STORAGE, shape_groups(line, patterns.ADDED_PATTERN, len(_STORAGE_GROUPS)),
-                  _STORAGE_GROUPS)
-
-
-def removed_event(line: Column) -> Column:
-    """The storage event of a BlockManagerInfo line with the endpoint before "in memory"."""
-    return _event(STORAGE, shape_groups(line, patterns.REMOVED_PATTERN, len(_STORAGE_GROUPS)),
-                  _STORAGE_GROUPS)
-
-
 def _normalise_kinds(kinds: Iterable[str]) -> set[str]:
     return {k.lower() for k in kinds}
 
@@ -282,7 +249,7 @@ def block_events(files: DataFrame, kinds: Iterable[str] = KINDS,
     lines = lines_with_container(accepted.select("path", "content", *JOB_COLUMNS), JOB_COLUMNS)
     candidates = lines.where(F.col("line").contains(patterns.ESTIMATE_MARKER)
                              | F.col("line").contains(patterns.STORAGE_MARKER))
-    events = with_line_events(candidates, kinds).select("*", F.explode("_events").alias("_e"))
+    events = with_line_events(candidates, kinds).select("*", F.explode_outer("_events").alias("_e")).where("_e.kind is not null")
     return events.select(
         "source_file", "load_date", "family", F.col("_e.kind").alias("kind"),
         *JOB_COLUMNS[2:], *CONTAINER_COLUMNS,
@@ -366,7 +333,7 @@ def block_events_from_lines(lines: DataFrame, kinds: Iterable[str] = KINDS,
     with_container = attach_container(named, slices)
     candidates = with_container.where(line.contains(patterns.ESTIMATE_MARKER)
                                       | line.contains(patterns.STORAGE_MARKER))
-    events = with_line_events(candidates, kinds).select("*", F.explode("_events").alias("_e"))
+    events = with_line_events(candidates, kinds).select("*", F.explode_outer("_events").alias("_e")).where("_e.kind is not null")
     return events.select(
         "source_file", "load_date", "family", F.col("_e.kind").alias("kind"),
         *JOB_COLUMNS[2:], *CONTAINER_COLUMNS,

@@ -48,8 +48,9 @@ def endpoint_memory_balance(storage: DataFrame) -> DataFrame:
     (:func:`yarnlens.functions.scans.keyed_running_sum`), so an endpoint that
     carries most of the traffic is still spread over many tasks.
     """
-    signed = (F.when(F.col("action") == "Added", F.col("size_in_bytes"))
-              .when(F.col("action") == "Removed", -F.col("size_in_bytes"))
+    size = F.coalesce("size_in_bytes", F.lit(0.0))
+    signed = (F.when(F.col("action") == "Added", size)
+              .when(F.col("action") == "Removed", -size)
               .otherwise(F.lit(0.0)))
     rows = storage.select("path", "line_no", *ENDPOINT_KEY, "log_ts", "seq", "action",
                           "size_in_bytes")

@@ -90,10 +90,10 @@ def app_runtime_model(features: DataFrame, reg_param: float = 0.1) -> DataFrame:
     return scored.select(*columns, F.expm1("prediction").alias("predicted_ms"))
 
 
-def stage_time_forecast(extraction: DataFrame, history_days: int = 28) -> DataFrame:
+def stage_time_forecast(extraction: DataFrame, history_days: int | None = None) -> DataFrame:
     """Each market's extraction time forecast for the day after its last run date.
 
-    Daily mean times over the last ``history_days`` days of each market are
+    Daily mean times of each market (over the last ``history_days`` days, if given) are
     fitted with a least-squares line (time against day number) and the line
     is extrapolated one day; with one day of history the forecast is that
     day's mean.
@@ -104,7 +104,8 @@ def stage_time_forecast(extraction: DataFrame, history_days: int = 28) -> DataFr
     last = daily.groupBy("market_code").agg(F.max("run_date").alias("last_run_date"))
     recent = join_back(daily, last, ["market_code"]).withColumn(
         "x", F.datediff("run_date", "last_run_date").cast("double"))
-    recent = recent.where(F.col("x") > -history_days)
+    if history_days is not None:
+        recent = recent.where(F.col("x") > -history_days)
     fit = recent.groupBy("market_code", "last_run_date").agg(
         F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
         F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"))

@@ -89,7 +89,7 @@ FROM n_ WHERE action = 'Added'"""
 
 ENDPOINT_MEMORY_BALANCE = f"""WITH {_ENRICHED_STORAGE}
 SELECT path, line_no, cluster_id, app_id, node, port, log_ts,
-       sum(CASE action WHEN 'Added' THEN size_in_bytes WHEN 'Removed' THEN -size_in_bytes ELSE 0.0 END)
+       sum(coalesce(CASE action WHEN 'Added' THEN size_in_bytes WHEN 'Removed' THEN -size_in_bytes END, 0.0))
          OVER (PARTITION BY cluster_id, app_id, node, port ORDER BY {_TIME_ORDER}
                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS net_bytes
 FROM est"""

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from yarnlens.functions.columns import blank_to_null, date_folder, parse_int, strip_cr
 
-#: One CSV field: a double-quoted text (quotes doubled inside) or plain text.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+#: One CSV field after its comma: a double-quoted text (quotes doubled inside) or plain text.
+CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 MARKET_FIELDS = ["coll", "market_name", "market_code", "collection_date", "start_time",
                  "end_time", "time_taken"]
@@ -24,7 +24,7 @@ STATION_FIELDS = ["coll", "market_name", "market_code", "collection_date", "stat
 
 def csv_fields(line: Column) -> Column:
     """The fields of one CSV line, quotes removed, as an array of text."""
-    raw = F.regexp_extract_all(line, F.lit(CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1)
     return F.transform(raw, lambda f: F.when(
         f.rlike(r'^".*"$'), F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"'))
         .otherwise(f))

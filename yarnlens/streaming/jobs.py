@@ -33,7 +33,7 @@ def log_file_stream(spark: SparkSession, folder: str, fmt: str = "text",
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     if fmt == "text":
-        files = reader.option("wholetext", "true").text(folder)
+        files = reader.text(folder, wholetext=True)
         return files.select(F.col("_metadata.file_path").alias("path"),
                             F.col("value").alias("content"))
     return reader.schema(LOG_FILE_SCHEMA).format(fmt).load(folder)
