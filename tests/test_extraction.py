@@ -203,9 +203,3 @@ def test_extraction_plan_is_one_scan_and_no_shuffle(spark, scratch):
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("FileScan") == 1
-
-
-def test_small_inputs_are_spread_over_cores(spark, sample):
-    spread = extract.spread_files(sample.coalesce(1))
-    assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert extract.block_events(sample).count() == 7

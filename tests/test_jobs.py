@@ -70,3 +70,21 @@ def test_runtime_report_for_one_date(spark, scratch):
     nothing = jobs.runtime_report_job(reports, extraction, market, stations,
                                       f"{scratch}/none", "1999-01-01")
     assert nothing.count() == 0
+
+
+def test_rerun_replaces_kinds_that_are_gone_and_leaves_other_dates(spark, scratch):
+    # Log lines made up for the test.
+    added = "24/02/03 10:00:00 INFO storage.BlockManagerInfo: Added rdd_1 in memory on h:1 (size: 1.0 KB, free: 2.0 MB)"
+    stored = "24/02/03 10:00:00 INFO memory.MemoryStore: Block rdd_1 stored as values in memory (estimated size 1.0 KB, free 2.0 MB)"
+
+    def run(date, text):
+        path = f"/logs/{date}/dxg/DXG_1_514_2_2024-02-03_application_1_0001.log"
+        files = spark.createDataFrame([(path, text)], "path string, content string")
+        jobs.daily_log_extract(files, scratch, load_date=date)
+        return sorted((str(r.load_date), r.kind) for r in jobs.extracted_events(spark, scratch).collect())
+
+    other = ("2024-02-04", "estimate")
+    assert run("2024-02-04", stored) == [other]
+    assert run("2024-02-03", f"{added}\n{stored}") == [("2024-02-03", "estimate"), ("2024-02-03", "storage"), other]
+    assert run("2024-02-03", stored) == [("2024-02-03", "estimate"), other]
+    assert run("2024-02-03", "nothing") == [other]

@@ -23,3 +23,11 @@ def test_upserts_rewrite_only_touched_buckets_and_replays_count_once(spark, scra
                                   for i in range(30)], "k int, v string")
     assert same_rows(table.read(), want)
     assert same_rows(table.read(before=1), first)
+
+
+def test_each_span_of_versions_starts_with_the_whole_table(spark, scratch):
+    table = KeyedTable(spark, scratch, ["k"], F.col("k"))
+    for batch in (0, 1, table.SPAN + 2, table.SPAN + 3):
+        table.replace_rows(spark.createDataFrame([(batch, "a")], "k int, v string"), batch)
+    assert table._versions() == [table.SPAN + 2, table.SPAN + 3]
+    assert sorted(r.k for r in table.read().collect()) == [0, 1, table.SPAN + 2, table.SPAN + 3]

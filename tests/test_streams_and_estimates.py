@@ -171,3 +171,33 @@ def test_host_groups_match_union_find(spark):
         want[node] = min(n for n in pairs.node.unique() if find(n) == find(node))
     assert got == want
     assert os.environ["TEST_DATA_DIR"]
+
+
+def test_app_state_keeps_unusual_ids_of_a_table_stored_as_a_folder(spark, scratch):
+    from yarnlens.plans import catalog
+    # Application reports made up for the test, one file and so possibly one batch each.
+    for name in ("job-a", "job-b", "application_1_7"):
+        record = f'{{"id": "{name}", "state": "RUNNING"}}'
+        spark.createDataFrame([("/x/2024-01-01/a.json", record)], "path string, record string") \
+            .write.mode("append").parquet(f"{scratch}/in/app_stats.parquet")
+    state = catalog.streaming_app_state(spark, f"{scratch}/in")
+    assert sorted(r.id for r in state.collect()) == ["application_1_7", "job-a", "job-b"]
+    spark.createDataFrame([("/x/a.json", "no report")], "path string, record string") \
+        .write.parquet(f"{scratch}/none/app_stats.parquet")
+    assert catalog.streaming_app_state(spark, f"{scratch}/none").count() == 0
+
+
+def test_unusual_ids_of_later_batches_leave_earlier_rows(spark, scratch):
+    from yarnlens.streaming.jobs import app_bucket
+    from yarnlens.streaming.tables import KeyedTable
+    table = KeyedTable(spark, scratch, ["id"], app_bucket())
+    for batch, name in enumerate(["job-a", "job-b", "application_1_x"]):
+        table.replace_rows(spark.createDataFrame([(name,)], "id string"), batch)
+    assert table.read().count() == 3
+
+
+def test_a_long_chain_of_hosts_is_one_pool(spark):
+    from yarnlens.operators.hosts import host_groups
+    rows = [(f"h{i + j:03d}", "1", str(i)) for i in range(60) for j in (0, 1)] + [("z", "1", "z"), (None, "1", "3")]
+    found = {r.node: r.group_id for r in host_groups(spark.createDataFrame(rows, "node string, cluster_id string, app_id string")).collect()}
+    assert found == {**{f"h{i:03d}": "h000" for i in range(61)}, "z": "z"}

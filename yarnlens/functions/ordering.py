@@ -17,43 +17,16 @@ from pyspark.sql import functions as F
 from yarnlens.session import shared_dir
 
 
-#: Inputs the optimizer estimates below this size are ordered in one task;
-#: larger ones take the distributed path.
-SMALL_INPUT_BYTES = 64 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` in bytes (no job runs).
-
-    File scans are estimated from file sizes, so the estimate is an upper
-    bound for filtered or aggregated plans more often than not.
-    """
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        # No plan statistics available (for example a remote session): assume large.
-        return 1 << 62
-
-
-def is_small(df: DataFrame, limit: int = SMALL_INPUT_BYTES) -> bool:
-    """Whether ``df`` is estimated to be at most ``limit`` bytes."""
-    return estimated_bytes(df) <= limit
-
-
 def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "position",
                          partitions: int | None = None) -> DataFrame:
     """Add ``name``, the 1-based position of each row in ``order``.
 
     ``order`` must be a total order (unique per row) for positions to be
-    deterministic.  An input the optimizer estimates as small is numbered
-    by a single ordered window; otherwise the sorted slices are checkpointed to the shared
-    checkpoint folder, so the counts and the rows come from the same
+    deterministic.  The sorted slices are checkpointed to the shared checkpoint folder, so the counts and the rows come from the same
     materialised partitions even if executors are lost.  The result keeps the
     sorted order.
     """
     spark = df.sparkSession
-    if partitions is None and is_small(df):
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)

@@ -9,13 +9,10 @@ scans split the work instead:
 2. each ``(key, slice)`` chunk is scanned on its own;
 3. a per-chunk summary (at most one row per key and slice) is scanned per
    key to give each chunk the carry from the chunks before it;
-4. the carry is joined back to the rows, by broadcast when the summary is
-   small enough (its size is counted first) and by a shuffle join otherwise.
+4. the carry is joined back to the rows; Spark picks the join by its size.
 
 Slices are checkpointed to the shared checkpoint folder, so every consumer
-sees the same slices and lineage stays short.  Inputs the optimizer
-estimates as small (:func:`yarnlens.functions.ordering.is_small`) are
-scanned with a plain window instead, which gives the same result.
+sees the same slices and lineage stays short.
 """
 
 from __future__ import annotations
@@ -25,12 +22,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yarnlens.functions.ordering import is_small, join_back
+from yarnlens.functions.ordering import join_back
 from yarnlens.session import shared_dir
 
-#: Largest per-chunk summary, in rows, that is broadcast instead of shuffled.
-BROADCAST_ROWS = 1_000_000
-
 _ALL_BEFORE = (Window.unboundedPreceding, -1)
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 
@@ -47,8 +41,7 @@ def _sliced(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def _attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    small = summary.count() <= BROADCAST_ROWS
-    return join_back(rows, F.broadcast(summary) if small else summary, [*keys, "_slice"])
+    return join_back(rows, summary, [*keys, "_slice"])
 
 
 def _chunk_window(keys: Sequence[str], order: Sequence[str]):
@@ -62,9 +55,6 @@ def keyed_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     NULL values are skipped, as in ``sum``; the result is NULL until the first
     non-NULL value.  ``order`` must be a total order within each key.
     """
-    if slices is None and is_small(df):
-        w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-        return df.withColumn(name, F.sum(value).over(w.rowsBetween(*_UP_TO_HERE)))
     sliced = _sliced(df.withColumn("_v", value), keys, order, slices)
     w = _chunk_window(keys, order)
     local = sliced.withColumn("_local", F.sum("_v").over(w.rowsBetween(*_UP_TO_HERE)))
@@ -90,11 +80,6 @@ def keyed_segments(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     def pack(prefix: str = "") -> Column:
         return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in carry])
 
-    if slices is None and is_small(df):
-        w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-        begin = F.when(starts(F.lag(pack(), 1).over(w), pack()), F.lit(1)).otherwise(F.lit(0))
-        number = F.sum("_begin").over(w.rowsBetween(*_UP_TO_HERE)).cast("long")
-        return df.withColumn("_begin", begin).withColumn(name, number).drop("_begin")
     sliced = _sliced(df, keys, order, slices)
     w = _chunk_window(keys, order)
     previous = F.lag(pack(), 1).over(w)
@@ -140,10 +125,6 @@ def keyed_fill_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     forward like any other value.  ``order`` must be a total order within
     each key.
     """
-    sort = [F.col(c).asc_nulls_first() for c in order]
-    if slices is None and is_small(df):
-        w = Window.partitionBy(*keys).orderBy(*sort).rowsBetween(*_UP_TO_HERE)
-        return df.withColumn(name, F.last(value, ignorenulls=True).over(w))
     sliced = _sliced(df, keys, order, slices)
     w = _chunk_window(keys, order).rowsBetween(*_UP_TO_HERE)
     local = sliced.withColumn("_local", F.last(value, ignorenulls=True).over(w))
@@ -168,9 +149,6 @@ def keyed_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry:
     def pack() -> Column:
         return F.struct(*[F.col(c).alias(c) for c in carry])
 
-    sort = [F.col(c).asc_nulls_first() for c in order]
-    if slices is None and is_small(df):
-        return df.withColumn(name, F.lead(pack(), 1).over(Window.partitionBy(*keys).orderBy(*sort)))
     sliced = _sliced(df, keys, order, slices)
     local = sliced.withColumn("_local", F.lead(pack(), 1).over(_chunk_window(keys, order)))
     position = F.struct(*[F.col(c) for c in order])

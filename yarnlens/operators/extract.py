@@ -53,27 +53,6 @@ def extract_fields(text: Column, pattern: str, names: Sequence[str]) -> Column:
                   F.struct(*[groups[i].alias(name) for i, name in enumerate(names)]))
 
 
-def spread_files(files: DataFrame) -> DataFrame:
-    """Spread whole files over every core when the input has fewer partitions than cores.
-
-    Per-file work (splitting, matching) is CPU-bound, so a table of files
-    stored in a few large Parquet row groups would otherwise run on a few
-    cores.  Inputs that already have enough partitions, as any large input
-    does, are left alone and never shuffled.
-    """
-    if files.isStreaming:
-        return files
-    try:
-        cores = files.sparkSession.sparkContext.defaultParallelism
-        partitions = files.rdd.getNumPartitions()
-    except Exception:
-        # Partition counts are not visible (for example a remote session): leave as is.
-        return files
-    if partitions >= cores:
-        return files
-    return files.repartition(cores * 2)
-
-
 def _lines_of(content: Column) -> Column:
     """Lines between LF characters; a final LF adds no empty line; no lines if empty."""
     body = F.regexp_replace(content, "\n\\z", "")
@@ -85,7 +64,7 @@ def numbered_lines(files: DataFrame) -> DataFrame:
 
     A trailing carriage return is removed from each line; blank lines count.
     """
-    exploded = spread_files(files).select(
+    exploded = files.select(
         F.col("path").alias("source_file"),
         F.posexplode(_lines_of(F.col("content"))).alias("pos", "line"))
     return exploded.select("source_file", (F.col("pos") + 1).cast("long").alias("seq"),
@@ -135,7 +114,7 @@ def lines_with_container(files: DataFrame, columns: Sequence[str] = ()) -> DataF
     context until the next one; context never passes between files.
     ``columns`` are extra file-level columns to carry along.
     """
-    sections = _sections(spread_files(files).withColumnRenamed("path", "source_file"),
+    sections = _sections(files.withColumnRenamed("path", "source_file"),
                          ["source_file", *columns])
     exploded = sections.select("source_file", *columns, "_start", "_container",
                                F.posexplode_outer(F.split("_section", "\n", -1)).alias("_p", "line"))
@@ -291,7 +270,7 @@ def line_count(content: Column) -> Column:
 
 __all__ = [
     "extract_fields", "numbered_lines", "lines_with_container", "candidate_lines",
-    "container_headers", "estimate_event", "added_event", "removed_event", "with_line_events",
+    "container_headers", "with_line_events",
     "block_events", "unparsed_candidate_lines", "log_level_counts", "line_count",
     "attach_container", "block_events_from_lines", "log_gaps",
 ]
@@ -321,18 +300,15 @@ def block_events_from_lines(lines: DataFrame, kinds: Iterable[str] = KINDS,
     """:func:`block_events` for numbered lines, such as :func:`yarnlens.sources.text.read_log_lines`
     gives for files too large to read whole.
 
-    Only header and candidate lines take part in the container scan, and
-    files whose names cannot be parsed are dropped first.
+    Only header and candidate lines take part in the container scan and are
+    stored by it.  Names are parsed once per file, from the stored lines.
     """
     line = F.col("line")
-    useful = lines.where(line.contains(patterns.HEADER_MARKER)
-                         | line.contains(patterns.ESTIMATE_MARKER)
-                         | line.contains(patterns.STORAGE_MARKER))
-    named = accepted_files(useful.withColumnRenamed("source_file", "path"), run_date) \
-        .withColumnRenamed("path", "source_file")
-    with_container = attach_container(named, slices)
-    candidates = with_container.where(line.contains(patterns.ESTIMATE_MARKER)
-                                      | line.contains(patterns.STORAGE_MARKER))
+    on_block = line.contains(patterns.ESTIMATE_MARKER) | line.contains(patterns.STORAGE_MARKER)
+    with_container = attach_container(lines.where(line.contains(patterns.HEADER_MARKER) | on_block), slices)
+    paths = with_container.select(F.col("source_file").alias("path")).distinct()
+    named = accepted_files(paths, run_date).select(F.col("path").alias("source_file"), *JOB_COLUMNS)
+    candidates = with_container.where(on_block).join(named, "source_file")
     events = with_line_events(candidates, kinds).select("*", F.explode_outer("_events").alias("_e")).where("_e.kind is not null")
     return events.select(
         "source_file", "load_date", "family", F.col("_e.kind").alias("kind"),

@@ -1,14 +1,9 @@
 """Executor host pools: hosts linked by serving the same applications.
 
 Two hosts are linked when both appear as an endpoint node of one
-application.  The pools are the connected components of that graph, found
-by label propagation over the (host, application) incidence table: each
-application takes the smallest label of its hosts, each host the smallest
-label of its applications, until nothing changes.  The incidence table holds
-distinct pairs, far smaller than the events, and each round is two
-aggregations and two joins on it.  Every round is checkpointed to the shared
-checkpoint folder, so lineage stays short and a lost executor only costs the
-current round.
+application.  Linking every host of an application to its smallest one gives
+the same pools with one link per host and application, and the pools are the
+connected components of those links.
 """
 
 from __future__ import annotations
@@ -16,36 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yarnlens.session import shared_dir
+from yarnlens.functions.components import connected_components
 
 
 def host_groups(storage: DataFrame) -> DataFrame:
     """``node`` and ``group_id``, the smallest node name (text order) in its pool.
 
     ``storage`` is block events with ``node``, ``cluster_id`` and ``app_id``;
-    rows missing any of them are ignored.  Labels only ever decrease, so the
-    rounds end once a round changes nothing; that takes as many rounds as the
-    longest chain of applications linking two hosts of a pool.
+    rows missing any of them are ignored.  Even a long chain of applications
+    takes few rounds.
     """
-    shared_dir(storage.sparkSession)
-    links = (storage.where(F.col("node").isNotNull() & F.col("cluster_id").isNotNull()
-                           & F.col("app_id").isNotNull())
-             .select("node", F.struct("cluster_id", "app_id").alias("app"))
-             .distinct()
-             .checkpoint())
-    labels = links.select("node").distinct().withColumn("group_id", F.col("node")).checkpoint()
-    while True:
-        per_app = (links.join(labels, "node").groupBy("app")
-                   .agg(F.min("group_id").alias("app_label")))
-        proposed = (links.join(per_app, "app").groupBy("node")
-                    .agg(F.min("app_label").alias("proposed")))
-        updated = (labels.join(proposed, "node", "left")
-                   .select("node", F.least("group_id", F.coalesce("proposed", "group_id"))
-                           .alias("group_id"))
-                   .checkpoint())
-        changed = (updated.alias("u").join(labels.alias("l"), "node")
-                   .where(F.col("u.group_id") != F.col("l.group_id")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            break
-    return labels
+    app = ["cluster_id", "app_id"]
+    served = storage.select("node", *app).dropna().distinct()
+    least = served.groupBy(*app).agg(F.min("node").alias("least"))
+    found = connected_components(served.join(least, app), "node", "least")
+    return found.select(F.col("id").alias("node"), F.col("component").alias("group_id"))

@@ -271,11 +271,14 @@ def duplicate_event_records(lines: DataFrame) -> DataFrame:
     """Record lines written more than once, with where each copy sits.
 
     Lines compare exactly, ignoring one trailing carriage return.  ``paths`` is
-    the sorted list of distinct files holding the line.
+    the sorted list of distinct files holding the line.  Few lines repeat, so
+    a first pass finds the hashes that do, and only their lines are gathered.
     """
     text = F.regexp_replace("line", "\r\\z", "")
-    grouped = (lines.select(text.alias("line"), "path", "line_no")
-               .where(F.col("line") != "")
+    records = (lines.select(text.alias("line"), "path", "line_no").where(F.col("line") != "")
+               .withColumn("_hash", F.xxhash64("line")))
+    repeated = records.groupBy("_hash").count().where("count > 1").select("_hash")
+    grouped = (records.join(repeated, "_hash", "left_semi")
                .groupBy("line")
                .agg(F.count(F.lit(1)).alias("copies"),
                     F.array_sort(F.collect_set("path")).alias("paths"),

@@ -390,7 +390,8 @@ def runtime_report_job(spark: SparkSession, root: str, run_date: str | None = No
 
 def _table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     schema = read_table(spark, root, name).schema
-    return stream_files(spark, root, schema, file_pattern=f"{name}.parquet")
+    # A pattern, as a stream reads a plain path only if it is a folder; tables may also be single files.
+    return stream_files(spark, f"{root.rstrip('/')}/{name}.parque[t]", schema)
 
 
 def incremental_log_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -404,7 +405,8 @@ def streaming_app_state(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     out = fresh_path(spark, "app-state")
     stream_jobs.streaming_app_state(_table_stream(spark, root, "app_stats"), out)
-    return latest(spark, f"{out}/state", ["id"]).select(*apps.STATE_COLUMNS)
+    state = apps.latest_app_state(_apps(spark, root)).schema
+    return latest(spark, f"{out}/state", ["id"], state).select(*apps.STATE_COLUMNS)
 
 
 def streaming_storage_event_windows(spark: SparkSession, root: str,
@@ -412,7 +414,8 @@ def streaming_storage_event_windows(spark: SparkSession, root: str,
     use_utc(spark)
     out = fresh_path(spark, "event-windows")
     stream_jobs.storage_event_windows(_table_stream(spark, root, "event_lines"), out, lateness)
-    return latest(spark, f"{out}/windows", ["window_start", "job_type"])
+    return latest(spark, f"{out}/windows", ["window_start", "job_type"],
+                  "window_start timestamp, job_type string, events long, size_bytes double")
 
 
 # --- predictions -------------------------------------------------------------------------

@@ -2,23 +2,25 @@
 
 Each job reads its inputs, writes its outputs under a folder it is given,
 and returns its main result as a DataFrame.  Outputs are Parquet tables;
-events are partitioned by ``load_date``, ``family`` and ``kind``, and a rerun
-replaces only the partitions it produces (dynamic partition overwrite).
+events are partitioned by ``load_date``, ``family`` and ``kind``.  Rows carry the
+run that wrote them, and ``runs`` names the valid run of each load date, so a
+rerun replaces all of its date, also kinds that it no longer finds.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from yarnlens.functions import patterns
 from yarnlens.operators import apps, extract, memory, metadata, timings
 from yarnlens.sources.block_events import (BLOCK_EVENT_COLUMNS, BLOCK_EVENT_SCHEMA,
                                            read_stored_block_events, write_block_events)
-from yarnlens.sources.text import list_files, read_log_lines
+from yarnlens.sources.text import existing_paths, list_files, read_log_lines
 
 
 def select_daily_files(files: DataFrame, load_date: str | None = None,
@@ -34,11 +36,40 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def _write_rejects(rejects: DataFrame, path: str) -> None:
-    (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _write_dates(df: DataFrame, path: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_date").parquet(path))
 
 
+def _publish(out: str, dates: DataFrame, events: DataFrame | None, rejects: DataFrame) -> None:
+    """Write one run's events and rejects, then make it the valid run of its ``dates``."""
+    run = F.lit(uuid.uuid4().hex).alias("run")
+    if events is not None:
+        write_block_events(events.select("*", run), f"{out}/events")
+    _write_dates(rejects.select("*", run), f"{out}/rejects")
+    _write_dates(dates.select("load_date", run), f"{out}/runs")
+
+
+def _of_valid_runs(df: DataFrame, out: str) -> DataFrame:
+    runs = df.sparkSession.read.schema("run string, load_date date").parquet(f"{out}/runs")
+    return df.join(runs, ["load_date", "run"], "left_semi")
+
+
+def extracted_events(spark: SparkSession, out: str) -> DataFrame:
+    """The events of the latest run of each load date that the daily extraction stored under ``out``."""
+    schema = StructType([*extracted_event_schema().fields, StructField("run", StringType())])
+    if not existing_paths(spark, [f"{out}/events"]):
+        return spark.createDataFrame([], extracted_event_schema()).select(*extract.BLOCK_EVENT_COLUMNS)
+    stored = read_stored_block_events(spark, f"{out}/events", schema)
+    return _of_valid_runs(stored, out).select(*extract.BLOCK_EVENT_COLUMNS)
+
+
+def extraction_rejects(spark: SparkSession, out: str) -> DataFrame:
+    """``source_file, reason, load_date`` of the files set aside by the latest run of each load date."""
+    schema = "source_file string, reason string, run string, load_date date"
+    return _of_valid_runs(spark.read.schema(schema).parquet(f"{out}/rejects"), out).select("source_file", "reason", "load_date")
+
+
 def daily_log_extract(files: DataFrame, out: str, load_date: str | None = None,
                       families: Iterable[str] = patterns.DEFAULT_FAMILIES,
                       run_date: str | None = None) -> DataFrame:
@@ -46,10 +77,10 @@ def daily_log_extract(files: DataFrame, out: str, load_date: str | None = None,
 
     ``files`` is the log-file table ``(path, content)``; ``load_date=None``
     runs every load date in it.  Events go to ``<out>/events`` partitioned by
-    load date, family and kind, replacing only the partitions of the dates
-    run; files whose names cannot be parsed go to ``<out>/rejects`` with the
-    reason.  An empty result writes nothing.  Returns the stored events, read
-    back from the table.
+    load date, family and kind, and replace those of the dates run; files
+    whose names cannot be parsed go to ``<out>/rejects`` with the reason.  An
+    empty result writes no rows.  Returns the stored events, as
+    :func:`extracted_events` reads them.
     """
     chosen = select_daily_files(files, load_date, families)
     ident = metadata.job_identity(chosen.select("path"), run_date)
@@ -57,14 +88,18 @@ def daily_log_extract(files: DataFrame, out: str, load_date: str | None = None,
                .select(F.col("path").alias("source_file"),
                        F.col("reject_reason").alias("reason"), "load_date"))
     events = extract.block_events(chosen, extract.KINDS, run_date)
-    write_block_events(events, f"{out}/events")
-    _write_rejects(rejects, f"{out}/rejects")
     spark = files.sparkSession
-    stored = read_stored_block_events(spark, f"{out}/events", extracted_event_schema())
+    dates = ident.select("load_date").distinct() if load_date is None else _one_date(spark, load_date)
+    _publish(out, dates, events, rejects)
+    stored = extracted_events(spark, out)
     stored = stored.where(F.col("family").isin([f.replace("/", "") for f in families]))
     if load_date is not None:
         stored = stored.where(F.col("load_date") == F.lit(load_date).cast("date"))
-    return stored.select(*extract.BLOCK_EVENT_COLUMNS)
+    return stored
+
+
+def _one_date(spark: SparkSession, load_date: str) -> DataFrame:
+    return spark.range(1).select(F.lit(load_date).cast("date").alias("load_date"))
 
 
 def daily_log_extract_from_folders(spark: SparkSession, root: str, out: str, load_date: str,
@@ -72,8 +107,7 @@ def daily_log_extract_from_folders(spark: SparkSession, root: str, out: str, loa
                                    run_date: str | None = None) -> DataFrame:
     """:func:`daily_log_extract` for log folders ``<root>/<load_date>/<family>/`` read in
     splits, so no file is ever held whole and a very large file is spread
-    over many tasks.  File names for the rejects come from a listing, not a
-    read.  Returns the stored events of that date.
+    over many tasks.  File names come from a listing, not a read.  Returns the stored events of that date.
     """
     folders = [f"{root.rstrip('/')}/{load_date}/{f.strip('/')}" for f in families]
     paths = list_files(spark, folders)
@@ -82,17 +116,12 @@ def daily_log_extract_from_folders(spark: SparkSession, root: str, out: str, loa
     rejects = (ident.where(F.col("reject_reason").isNotNull())
                .select(F.col("path").alias("source_file"),
                        F.col("reject_reason").alias("reason"), "load_date"))
-    accepted = [r.path for r in ident.where(F.col("reject_reason").isNull()).select("path").collect()]
-    if accepted:
-        lines = read_log_lines(spark, accepted)
-        events = extract.block_events_from_lines(lines, extract.KINDS, run_date)
-        write_block_events(events, f"{out}/events")
-    _write_rejects(rejects, f"{out}/rejects")
-    stored = read_stored_block_events(spark, f"{out}/events", extracted_event_schema()) \
-        if accepted else spark.createDataFrame([], extracted_event_schema())
-    stored = stored.where(F.col("family").isin([f.replace("/", "") for f in families]))
-    return stored.where(F.col("load_date") == F.lit(load_date).cast("date")) \
-        .select(*extract.BLOCK_EVENT_COLUMNS)
+    found = existing_paths(spark, folders)
+    events = extract.block_events_from_lines(read_log_lines(spark, found), extract.KINDS, run_date) if found else None
+    _publish(out, _one_date(spark, load_date), events, rejects)
+    stored = extracted_events(spark, out)
+    stored.where(F.col("family").isin([f.replace("/", "") for f in families]))
+    return stored.where(F.col("load_date") == F.lit(load_date).cast("date"))
 
 
 def extracted_event_schema() -> StructType:

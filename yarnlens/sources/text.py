@@ -107,11 +107,10 @@ def read_log_lines(spark: SparkSession, paths: str | Iterable[str],
     without reading any file whole (``source_file``, ``seq``, ``line``).
 
     Files are read in splits, as any text file is, so a very large file is
-    spread over many tasks.  Each split numbers its own lines in read order;
-    a per-split line count (one row per split, broadcast when small, counted
-    first) gives each split its offset in the file.  Lines end at LF and a
-    trailing CR is removed.  The tagged lines are checkpointed so the counts
-    and the lines come from the same read.
+    spread over many tasks.  A first pass only counts the lines of each split,
+    which gives each split its offset in its file; the second numbers the lines
+    as it reads them, so nothing but the counts is stored.  Both passes use one
+    file listing and so the same splits.  Lines end at LF and a trailing CR is removed.
     """
     from yarnlens.functions.ordering import join_back
     from yarnlens.session import shared_dir
@@ -124,16 +123,14 @@ def read_log_lines(spark: SparkSession, paths: str | Iterable[str],
     tagged = raw.select(F.col("_metadata.file_path").alias("source_file"),
                         F.col("_metadata.file_block_start").alias("_split"),
                         F.monotonically_increasing_id().alias("_row"),
-                        F.regexp_replace("value", "\r\\z", "").alias("line")).checkpoint()
+                        F.regexp_replace("value", "\r\\z", "").alias("line"))
     sizes = tagged.groupBy("source_file", "_split").agg(F.count(F.lit(1)).alias("_rows"),
                                                          F.min("_row").alias("_first"))
     before = Window.partitionBy("source_file").orderBy("_split").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = sizes.select("source_file", "_split", "_first",
-                           F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
-    small = offsets.count() <= 1_000_000
-    joined = join_back(tagged, F.broadcast(offsets) if small else offsets,
-                       ["source_file", "_split"])
+                           F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")).checkpoint()
+    joined = join_back(tagged, offsets, ["source_file", "_split"])
     seq = (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("long")
     return joined.select("source_file", seq.alias("seq"), "line")
 

@@ -63,10 +63,13 @@ def ingested_events(spark: SparkSession, out: str) -> DataFrame:
 
 def app_bucket(width: int = 1000) -> F.Column:
     """Bucket of an application id: its cluster and a range of ``width`` application
-    numbers.  YARN numbers applications in order, so new reports touch few buckets."""
+    numbers.  YARN numbers applications in order, so new reports touch few buckets.
+    Ids of any other shape are spread over 64 buckets by their hash."""
     number = F.regexp_extract("id", r"_([0-9]+)$", 1)
     cluster = F.regexp_extract("id", r"^application_([0-9]+)_", 1)
-    return F.concat_ws("-", cluster, F.floor(number.try_cast("long") / width).cast("string"))
+    other = F.concat(F.lit("other-"), F.pmod(F.xxhash64("id"), F.lit(64)).cast("string"))
+    numbered = F.concat(cluster, F.lit("-"), F.floor(number.try_cast("long") / width).cast("string"))
+    return F.when(cluster != "", F.coalesce(numbered, other)).otherwise(other)
 
 
 def streaming_app_state(records: DataFrame, out: str) -> None:

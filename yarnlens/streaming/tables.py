@@ -44,8 +44,12 @@ class KeyedTable:
     the batch, not the table.  The table is, per bucket, the newest
     committed version holding that bucket.  A replayed batch reads the same
     older versions and overwrites its own version, so every batch counts once.
+    The first version of every :data:`SPAN` batch ids holds all buckets, so no
+    more than that many versions are ever looked into.
     """
 
+    SPAN = 64
+
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str],
                  bucket: Column | None = None):
         self.spark = spark
@@ -59,21 +63,29 @@ class KeyedTable:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return jvm, path, path.getFileSystem(conf)
 
+    def _versions(self, before: int | None = None) -> list[int]:
+        """Committed versions of the newest span that has any, oldest first."""
+        jvm, root, fs = self._fs()
+        if not fs.exists(root):
+            return []
+        names = [status.getPath().getName() for status in fs.listStatus(root)]
+        numbers = sorted((int(n.split("=", 1)[1]) for n in names if n.startswith("version=")), reverse=True)
+        found: list[int] = []
+        for number in numbers:
+            if before is not None and number >= before:
+                continue
+            if found and number // self.SPAN < found[0] // self.SPAN:
+                break
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(root, f"version={number}/_SUCCESS")):
+                found.append(number)
+        return found[::-1]
+
     def _latest_buckets(self, before: int | None = None) -> dict[str, str]:
         """Bucket folder name -> path of its newest committed version."""
         jvm, root, fs = self._fs()
-        if not fs.exists(root):
-            return {}
-        versions = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if name.startswith("version=") and fs.exists(done):
-                number = int(name.split("=", 1)[1])
-                if before is None or number < before:
-                    versions.append((number, status.getPath()))
         latest: dict[str, str] = {}
-        for _, path in sorted(versions, key=lambda v: v[0]):
+        for number in self._versions(before):
+            path = jvm.org.apache.hadoop.fs.Path(root, f"version={number}")
             for status in fs.listStatus(path):
                 name = status.getPath().getName()
                 if status.isDirectory() and name.startswith("_bucket="):
@@ -90,8 +102,11 @@ class KeyedTable:
         return self._read_paths(sorted(self._latest_buckets(before).values()))
 
     def _touched(self, batch: DataFrame, before: int) -> tuple[DataFrame, DataFrame | None]:
+        versions = self._versions(before)
+        if versions and versions[-1] // self.SPAN < before // self.SPAN:
+            return batch, self.read(before)
         tagged = batch.withColumn("_bucket", self.bucket.cast("string"))
-        names = {f"_bucket={r[0]}" if r[0] is not None else "_bucket=__HIVE_DEFAULT_PARTITION__"
+        names = {f"_bucket={r[0]}" if r[0] else "_bucket=__HIVE_DEFAULT_PARTITION__"
                  for r in tagged.select("_bucket").distinct().collect()}
         latest = self._latest_buckets(before)
         current = self._read_paths(sorted(p for n, p in latest.items() if n in names))
@@ -129,12 +144,15 @@ def run_to_end(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def latest(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
-    """The current rows of a :class:`KeyedTable`; an error if nothing was written."""
+def latest(spark: SparkSession, root: str, keys: Sequence[str], schema: StructType | str | None = None) -> DataFrame:
+    """The current rows of a :class:`KeyedTable`.
+
+    If no row was ever written, this is an empty table of ``schema``, or an error without one.
+    """
     table = KeyedTable(spark, root, keys).read()
-    if table is None:
+    if table is None and schema is None:
         raise ValueError(f"no version written under {root}")
-    return table
+    return spark.createDataFrame([], schema) if table is None else table
 
 
 __all__ = ["stream_files", "KeyedTable", "run_to_end", "latest"]
