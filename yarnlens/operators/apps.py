@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from yarnlens.functions.columns import (duration_label, duration_minutes, duration_seconds,
                                         from_epoch_ms)
 from yarnlens.functions.ordering import join_back
+from yarnlens.functions.scans import keyed_next, keyed_running_sum
 
 STATE_COLUMNS = ["id", "stats_date", "name", "state", "final_status", "started_time",
                  "finished_time", "memory_seconds", "vcore_seconds", "reports"]
@@ -157,3 +158,25 @@ def app_memory_vs_runtime(enriched: DataFrame, state: DataFrame) -> DataFrame:
     return activity.join(state, "id").select(
         "id", "events", "total_size_bytes", "endpoints", "final_status",
         elapsed.alias("elapsed_ms"), "memory_seconds", "vcore_seconds")
+
+
+def concurrent_applications(state: DataFrame) -> DataFrame:
+    """How long each cluster ran one, two, three or more applications at once.
+
+    Starts and ends are summed per cluster and millisecond; those that cancel
+    out change nothing.  A running sum of the rest is the number of
+    applications until the next change.  Unfinished applications and ids
+    without a cluster are left out.
+    """
+    parts = F.split("id", "_")
+    runs = state.where((F.col("finished_time") > F.col("started_time")) & (F.size(parts) > 2))
+    change = F.explode(F.array(F.struct(F.col("started_time").alias("at"), F.lit(1).alias("n")),
+                               F.struct(F.col("finished_time").alias("at"), F.lit(-1).alias("n"))))
+    changes = (runs.select(parts[1].alias("cluster_id"), change.alias("_c"))
+               .groupBy("cluster_id", F.col("_c.at").alias("at")).agg(F.sum("_c.n").alias("n"))
+               .where("n <> 0"))
+    until = keyed_next(changes, ["cluster_id"], ["at"], ["at"], "_next")
+    level = keyed_running_sum(until, ["cluster_id"], ["at"], F.col("n"), "apps")
+    return (level.where("apps > 0").groupBy("cluster_id", "apps")
+            .agg(F.sum(F.col("_next.at") - F.col("at")).alias("total_ms"),
+                 F.count(F.lit(1)).alias("periods"), F.min("at").alias("first_ms")))

@@ -348,3 +348,21 @@ def log_gaps(files: DataFrame, run_date: str | None = None) -> DataFrame:
                  F.when(F.max("_gap").isNotNull(), widest).alias("_at"))
             .select(*key, "timed_lines", "longest_gap_s",
                     F.col("_at.seq").alias("gap_after_seq"), F.col("_at.ts").alias("gap_after_ts")))
+
+
+def log_message_templates(files: DataFrame) -> DataFrame:
+    """Log messages grouped by severity and template, to spot new formats and rare messages.
+
+    A template is the message with every space-separated piece that holds a
+    digit replaced by ``*``.  Lines are counted per file first, so a common
+    message costs one row per file in the second grouping.
+    """
+    message = F.regexp_replace(F.regexp_replace("line", patterns.LEVEL_PATTERN, ""), "^ ", "")
+    lines = (numbered_lines(accepted_files(files).select("path", "content"))
+             .select(F.col("source_file").alias("path"), F.regexp_extract("line", patterns.LEVEL_PATTERN, 1).alias("level"),
+                     F.regexp_replace(message, "(?<![^ ])[^ 0-9]*[0-9][^ ]*", "*").alias("template"))
+             .where("level <> ''"))
+    per_file = accepted_files(lines.groupBy("path", "level", "template").agg(F.count(F.lit(1)).alias("lines")))
+    return (per_file.groupBy("level", "template")
+            .agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("files"),
+                 F.min("load_date").alias("first_load_date"), F.max("load_date").alias("last_load_date")))

@@ -330,3 +330,19 @@ def endpoint_pressure_hours(enriched: DataFrame, fraction: float = 0.1) -> DataF
              .agg(F.count(F.lit(1)).alias("reports"),
                   F.count(F.when(low, F.lit(1))).alias("low_reports")))
     return hours.withColumn("low_share", F.col("low_reports") / F.col("reports"))
+
+
+def event_history(logs: DataFrame, archive: DataFrame) -> DataFrame:
+    """Events extracted from logs and events stored earlier as one history, each event once.
+
+    Rows are the same event if their kind and all record fields but the job
+    date are equal (NULLs too).  The earliest load and job dates stay, and
+    ``log_copies`` and ``archive_copies`` count the rows of either source.
+    """
+    fields = ["kind", *(c for c in RECORD_COLUMNS if c != "job_date")]
+    either = [df.select(*fields, "load_date", "job_date", F.lit(i).alias("_archived"))
+              for i, df in enumerate([logs, archive])]
+    return (either[0].unionByName(either[1]).groupBy(*fields)
+            .agg(F.min("load_date").alias("load_date"), F.min("job_date").alias("job_date"),
+                 F.count_if(F.col("_archived") == 0).alias("log_copies"),
+                 F.count_if(F.col("_archived") == 1).alias("archive_copies")))

@@ -7,7 +7,7 @@ partitioning, so the three-way comparison needs no further exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEYS = ["run_date", "market_code"]
@@ -81,3 +81,29 @@ def market_stage_trend(extraction: DataFrame, days: int = 7) -> DataFrame:
     return trend.select("market_code", "run_date", "daily", "avg_7d",
                         F.when(F.col("avg_7d") != 0, F.col("daily") / F.col("avg_7d"))
                         .alias("ratio"))
+
+
+def market_turnaround(extraction: DataFrame, market: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per market and run date, the time from the first stage's start to the last stage's end,
+    and how much of it no stage was running.
+
+    Rows without a market code or with times that are invalid or run backwards
+    are left out.  Rows are read by start; what lies between the latest end so
+    far and the next start is idle.  If several stages end last, the later stage counts.
+    """
+    def clock(name: str) -> Column:
+        valid = F.col(name).rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+        return F.when(valid, F.try_to_timestamp(name, F.lit("yyyy-MM-dd HH:mm:ss")))
+
+    names = ["extraction", "market", "station"]
+    parts = [df.select("run_date", "market_code", clock("start_time").alias("start"), clock("end_time").alias("end"),
+                       F.lit(i).alias("stage")) for i, df in enumerate([extraction, market, stations])]
+    rows = parts[0].unionAll(parts[1]).unionAll(parts[2]).where("market_code is not null and end >= start").distinct()
+    earlier = (Window.partitionBy("run_date", "market_code").orderBy("start", "end", "stage")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.greatest(F.lit(0), F.unix_seconds("start") - F.unix_seconds(F.max("end").over(earlier)))
+    last = F.max(F.struct("end", "stage"))["stage"]
+    return (rows.withColumn("gap", gap).groupBy("run_date", "market_code")
+            .agg(F.min("start").alias("first_start"), F.max("end").alias("last_end"),
+                 (F.unix_seconds(F.max("end")) - F.unix_seconds(F.min("start"))).alias("elapsed_seconds"),
+                 F.sum("gap").alias("idle_seconds"), F.element_at(F.array(*map(F.lit, names)), last + 1).alias("last_stage")))

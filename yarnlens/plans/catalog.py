@@ -430,6 +430,24 @@ def stage_time_forecast(spark: SparkSession, root: str) -> DataFrame:
     return models.stage_time_forecast(_extraction(spark, root))
 
 
+# --- histories and turnaround ------------------------------------------------------------
+
+def concurrent_applications(spark: SparkSession, root: str) -> DataFrame:
+    return apps.concurrent_applications(apps.latest_app_state(_apps(spark, root)))
+
+
+def market_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    return timings.market_turnaround(_extraction(spark, root), _market(spark, root), _stations(spark, root))
+
+
+def event_history(spark: SparkSession, root: str) -> DataFrame:
+    return memory.event_history(extract.block_events(_logs(spark, root)), _events(spark, root))
+
+
+def log_message_templates(spark: SparkSession, root: str) -> DataFrame:
+    return extract.log_message_templates(_logs(spark, root))
+
+
 # --- quarantines -------------------------------------------------------------------------
 
 def event_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
