@@ -65,22 +65,26 @@ def scan_licences(files: DataFrame, threshold: float = 0.7, templates: dict[str,
             anchors.add(x)
             rest -= v * v
     weights = F.create_map(*(F.lit(y) for x in weight.items() for y in x))
-    lines = files.select("path", F.explode(F.split("text", "\n")).alias("line")).where(
+    lines = files.select("path", F.explode_outer(F.split("text", "\n")).alias("line")).where(
         F.col("line").rlike(r"(?i)(?<![a-z0-9])(" + "|".join(sorted(anchors)) + r")(?![a-z0-9])"))
-    lines = lines.select("path", _terms(F.col("line")).alias("terms"))
-
-    def total(terms: Column, value) -> Column:
-        return F.aggregate(terms, F.lit(0.0), lambda so_far, x: so_far + value(x))
-
-    times = lambda x: F.size(F.filter("terms", lambda y: y == x))
-    norm = F.sqrt(total(F.array_distinct("terms"), lambda x: F.pow(times(x) * F.coalesce(weights[x], F.lit(1.0)), F.lit(2.0))))
+    lines = lines.select("path", F.array_sort(_terms(F.col("line"))).alias("terms"))
+
+    def add(so_far: Column, x: Column) -> Column:
+        """Squares of summed weights, term by term: the n-th repeat of a term adds 2n + 1 squares."""
+        n = F.when(so_far["last"] == x, so_far["n"] + 1).otherwise(F.lit(0.0))
+        square = F.pow(F.coalesce(weights[x], F.lit(1.0)), F.lit(2.0))
+        return F.struct(x.alias("last"), n.alias("n"), (so_far["sum"] + square * (2 * n + 1)).alias("sum"))
+
+    start = F.struct(F.lit("").alias("last"), F.lit(0.0).alias("n"), F.lit(0.0).alias("sum"))
+    lines = lines.select("path", F.filter("terms", lambda x: x.isin(*weight)).alias("known"),
+                         F.sqrt(F.aggregate("terms", start, add)["sum"]).alias("norm"))
+    times = lambda x: F.size(F.filter("known", lambda y: y == x))
     scores = []
     for name, vector in sorted(vectors.items()):
         dot = sum((times(F.lit(x)) * F.lit(weight[x] * v) for x, v in sorted(vector.items())), F.lit(0.0))
         scores.append(F.struct((dot / F.col("norm")).alias("similarity"), F.lit(name).alias("licence")))
-    best = F.array_max(F.array(*scores))
-    own = lines.withColumn("norm", norm).select("path", best.alias("best")).where(F.col("best.similarity") >= threshold)
-    own = own.groupBy("path").agg(F.max("best").alias("best"))
+    # Filtered after the aggregation: before it, Spark would compute every score again in the filter.
+    own = lines.groupBy("path").agg(F.max(F.array_max(F.array(*scores))).alias("best")).where(F.col("best.similarity") >= threshold)
 
     folder = F.regexp_extract("path", "^(.*)/[^/]*$", 1)
     licences = own.where(F.element_at(F.split("path", "/"), -1).rlike(LICENCE_FILE)).groupBy(folder.alias("above")).agg(
