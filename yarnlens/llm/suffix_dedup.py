@@ -10,7 +10,9 @@ with a common prefix of ``length`` bytes are repeats, and all but those in the f
 document are removed.
 
 Rows of an anchor arrive by document id, so a passage that very many documents share is
-read as a stream, of which one copy of each different text is remembered.
+read as a stream, of which one copy of each different text is remembered.  Of equal texts
+the first and one of a later document are sorted; the others fare as the later one does.
+Texts travel once: both joins read the same shuffle by document id.
 """
 
 from __future__ import annotations
@@ -24,7 +26,6 @@ from pyspark.sql import functions as F
 
 from yarnlens.llm import buffers as b
 from yarnlens.llm.bpe import spread
-from yarnlens.llm.joins import split_by_key
 from yarnlens.session import shared_dir
 
 #: Bytes of an anchor.
@@ -63,22 +64,25 @@ def anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarr
     return hashes[place[starts]], row[starts], starts - bounds[row[starts]], ends - bounds[row[starts]]
 
 
+def words_at(data: np.ndarray, length: int) -> np.ndarray:
+    """The eight bytes from each place on as one number that sorts like them; zeros follow the data."""
+    padded = np.concatenate([data, np.zeros(length + 8, np.uint8)])
+    return np.ndarray(len(data) + length, ">u8", padded, strides=(1,)).astype(np.uint64)
+
+
 def sorted_suffixes(data: np.ndarray, length: int) -> np.ndarray:
     """All suffixes in the order of their first ``length`` bytes, by two-stage sorting."""
     n = len(data)
     if n < 2:
         return np.arange(n)
     change = np.append(np.flatnonzero(data[1:] != data[:-1]), n - 1)
-    at = change[np.searchsorted(change, np.arange(n))]  # the end of the run of equal bytes
+    at = np.repeat(change, np.diff(change, prepend=-1))  # the end of the run of equal bytes
     smaller = np.zeros(n, bool)
     inner = at < n - 1
     smaller[inner] = data[at[inner]] < data[at[inner] + 1]
     direct = np.flatnonzero(smaller)
-    padded = np.concatenate([data, np.zeros(length + 8, np.uint8)])
-    word = np.zeros(n + length, np.uint64)
-    for i in range(8):
-        word |= padded[i: i + n + length].astype(np.uint64) << np.uint64(56 - 8 * i)
-    direct = direct[np.lexsort([word[direct + i] for i in range(0, length, 8)][::-1])]
+    padded = np.concatenate([data, np.zeros(length, np.uint8)])
+    direct = direct[np.argsort(np.ndarray(n, f"S{length}", padded, strides=(1,))[direct])]
     cuts = np.searchsorted(data[direct], np.arange(257))
 
     queues: list[list[np.ndarray]] = [[] for _ in range(256)]
@@ -114,6 +118,7 @@ def sorted_suffixes(data: np.ndarray, length: int) -> np.ndarray:
 
 def repeats(data: np.ndarray, bounds: np.ndarray, docs: np.ndarray, length: int) -> np.ndarray:
     """Places in ``data`` where a string of ``length`` bytes starts that also stands in a text with a smaller document id."""
+    word = words_at(data, length)
     order = sorted_suffixes(data, length)
     row = np.searchsorted(bounds, order, "right") - 1
     inside = order + length <= bounds[row + 1]
@@ -121,18 +126,27 @@ def repeats(data: np.ndarray, bounds: np.ndarray, docs: np.ndarray, length: int)
     if len(order) < 2:
         return order[:0]
     same = np.ones(len(order) - 1, bool)
-    for i in range(length):  # common prefixes of neighbours
-        live = np.flatnonzero(same)
-        same[live] = data[order[live] + i] == data[order[live + 1] + i]
+    for i in (*range(0, length - 8, 8), length - 8):  # common prefixes of neighbours
+        part = word[order + i]
+        same &= part[1:] == part[:-1]
     groups = np.concatenate([[0], np.flatnonzero(~same) + 1])
     first = np.minimum.reduceat(docs[row], groups)
     return np.sort(order[docs[row] > np.repeat(first, np.diff(np.append(groups, len(order))))])
 
 
+def later_copies(data: np.ndarray, bounds: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Rows whose text a smaller document id has, but for the first such row of each text."""
+    _, text = np.unique(b.SpanHashes(data).of(bounds[:-1], bounds[1:]), return_inverse=True)
+    low = np.full(text.max(initial=-1) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(low, text, docs)
+    later = np.flatnonzero(docs > low[text])
+    return np.delete(later, np.unique(text[later], return_index=True)[1])
+
+
 def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in b.slices(batch, "text"):
+            for part in b.slices(batch, "text", b.SLICE_BYTES // 4):
                 key, row, first, last = anchors(*b.text_bytes(part.column("text")), length)
                 span = first << 16 | np.minimum(last - first, 0xFFFF)
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), part.column("doc_id").take(pa.array(row)), pa.array(span)],
@@ -144,8 +158,6 @@ def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
 def _snippets(docs: DataFrame, shared: DataFrame, length: int) -> DataFrame:
     """The text of every run of strings whose anchor several documents have."""
     spans = shared.groupBy("doc_id").agg(F.collect_list("key").alias("keys"), F.collect_list("span").alias("spans"))
-    spans = spans.checkpoint()
-    docs, _ = split_by_key(docs, spans, "doc_id")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,17 +192,24 @@ def _repeated_runs(snippets: DataFrame, length: int) -> DataFrame:
                 table = table.combine_chunks()
                 data, bounds = b.text_bytes(table.column("piece").combine_chunks())
                 docs, start = (table.column(x).to_numpy() for x in ("doc_id", "start"))
-                places = repeats(data, bounds, docs, length)
-                row = np.searchsorted(bounds, places, "right") - 1
-                places, row = places[row >= known], row[row >= known]
+                size = np.diff(bounds)
+                copies = later_copies(data, bounds, docs)
+                rows = np.delete(np.arange(len(size)), copies)
+                edges = np.concatenate([[0], np.cumsum(size[rows])])
+                places = repeats(data[spread(bounds[rows], size[rows])], edges, docs[rows], length)
+                row = np.searchsorted(edges, places, "right") - 1
                 new = np.ones(len(places), bool)
                 new[1:] = (np.diff(places) != 1) | (np.diff(row) != 0)
                 first = np.flatnonzero(new)
                 last = np.append(first[1:], len(places)) - 1
-                own, shift = pa.array(row[first]), start[row[first]] - bounds[row[first]]
+                shift = start[rows[row[first]]] - edges[row[first]]
+                own = np.concatenate([rows[row[first]], copies])
+                low = np.concatenate([places[first] + shift, start[copies]])
+                high = np.concatenate([places[last] + shift + length, start[copies] + size[copies]])
+                fresh = own >= known
                 yield pa.RecordBatch.from_arrays([
-                    *(table.column(x).combine_chunks().take(own) for x in ("doc_id", "stamp")),
-                    pa.array(places[first] + shift), pa.array(places[last] + shift + length)], ["doc_id", "stamp", "start", "end"])
+                    *(table.column(x).combine_chunks().take(pa.array(own[fresh])) for x in ("doc_id", "stamp")),
+                    pa.array(low[fresh]), pa.array(high[fresh])], ["doc_id", "stamp", "start", "end"])
                 keys = table.column("key").to_numpy()
                 tail = np.flatnonzero(keys == keys[-1])
                 hashes = b.SpanHashes(data).of(bounds[tail], bounds[tail + 1])
@@ -213,11 +232,12 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "d
     own = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
     own = own.withColumn("stamp", F.xxhash64("text"))
     named = own.where("doc_id is not null")
+    placed = named.repartition("doc_id")
     within = Window.partitionBy("key")
     shared = _anchor_rows(named, length).withColumns({"low": F.min("doc_id").over(within), "high": F.max("doc_id").over(within)})
-    found = _repeated_runs(_snippets(named, shared.where("low < high").select("key", "doc_id", "span"), length), length)
-    gone = found.groupBy("doc_id", "stamp").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("runs")).checkpoint()
-    touched, whole = split_by_key(own, gone, "doc_id")
+    found = _repeated_runs(_snippets(placed, shared.where("low < high").select("key", "doc_id", "span"), length), length)
+    gone = found.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end", "stamp"))).alias("runs"))
+    own_runs = F.filter("runs", lambda run: run["stamp"] == F.col("stamp")).alias("runs")
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -235,7 +255,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "d
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, columns, (pa.int64(),) * 3 + (pa.binary(),))],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    cleaned = touched.join(gone, ["doc_id", "stamp"], "left").select("doc_id", "text", "runs").mapInArrow(
+    cleaned = placed.join(gone, "doc_id", "left").select("doc_id", "text", own_runs).mapInArrow(
         apply, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
-    return cleaned.unionAll(whole.select("doc_id", F.octet_length("text").cast("long"), F.lit(0).cast("long"), F.lit(0).cast("long"),
+    return cleaned.unionAll(own.where("doc_id is null").select("doc_id", F.octet_length("text").cast("long"), F.lit(0).cast("long"), F.lit(0).cast("long"),
                                          F.encode("text", "UTF-8")))
