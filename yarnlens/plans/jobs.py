@@ -9,6 +9,7 @@ rerun replaces all of its date, also kinds that it no longer finds.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable
 
@@ -18,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from yarnlens.functions import patterns
 from yarnlens.operators import apps, extract, memory, metadata, timings
-from yarnlens.sources.block_events import (BLOCK_EVENT_COLUMNS, BLOCK_EVENT_SCHEMA,
+from yarnlens.sources.block_events import (BLOCK_EVENT_COLUMNS, BLOCK_EVENT_SCHEMA, read_block_events,
                                            read_stored_block_events, write_block_events)
 from yarnlens.sources.text import existing_paths, list_files, read_log_lines
 
@@ -120,7 +121,7 @@ def daily_log_extract_from_folders(spark: SparkSession, root: str, out: str, loa
     events = extract.block_events_from_lines(read_log_lines(spark, found), extract.KINDS, run_date) if found else None
     _publish(out, _one_date(spark, load_date), events, rejects)
     stored = extracted_events(spark, out)
-    stored.where(F.col("family").isin([f.replace("/", "") for f in families]))
+    stored = stored.where(F.col("family").isin([f.replace("/", "") for f in families]))
     return stored.where(F.col("load_date") == F.lit(load_date).cast("date"))
 
 
@@ -141,16 +142,32 @@ def store_block_events(events: DataFrame, out: str) -> DataFrame:
 def memory_report_job(spark: SparkSession, events_root: str, out: str,
                       load_date: str | None = None, family: str = "dxg", n: int = 45,
                       legacy_units: bool = False) -> DataFrame:
-    """The memory report for one load date and family of stored storage events.
+    """:func:`memory_report` over the event table written by :func:`store_block_events`."""
+    return memory_report(read_stored_block_events(spark, events_root), out, load_date, family, n, legacy_units)
+
+
+def event_records_of_date(spark: SparkSession, root: str, load_date: str, family: str = "dxg") -> DataFrame:
+    """Storage events from pipe-delimited files in ``<root>/<load_date>/<family>/storage2/``.
+
+    Files are read in splits.  A date without the folder has no events.
+    """
+    folder = f"{root.rstrip('/')}/{load_date}/{re.sub('^sc/?', 'sc/', family)}/storage2"
+    if not existing_paths(spark, [folder]):
+        return spark.createDataFrame([], BLOCK_EVENT_SCHEMA)
+    lines = read_log_lines(spark, folder)
+    return read_block_events(lines.withColumnsRenamed({"source_file": "path", "seq": "line_no"}))
+
+
+def memory_report(events: DataFrame, out: str, load_date: str | None = None, family: str = "dxg",
+                  n: int = 45, legacy_units: bool = False) -> DataFrame:
+    """The memory report for one load date and family of storage events.
 
-    Reads the event table written by :func:`store_block_events` (the filters
-    on load date, family and kind prune partition folders), enriches it, and
-    publishes ``jobs_at_count`` (job groups with exactly ``n`` endpoints),
+    Selects them (on a stored table the filters on load date, family and kind
+    prune partition folders), enriches them, and publishes ``jobs_at_count`` (job groups with exactly ``n`` endpoints),
     ``cluster_ids`` and ``memory_ranking`` under ``out``.  Returns the peak
     endpoint count per job type.  ``load_date=None`` reports every date.
     """
-    stored = read_stored_block_events(spark, events_root)
-    chosen = stored.where((F.col("family") == family) & (F.col("kind") == memory.STORAGE))
+    chosen = events.where((F.col("family") == family) & (F.col("kind") == memory.STORAGE))
     if load_date is not None:
         chosen = chosen.where(F.col("load_date") == F.lit(load_date).cast("date"))
     enriched = memory.enrich_events(chosen, legacy_units)
