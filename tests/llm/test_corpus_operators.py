@@ -128,6 +128,32 @@ def test_repeated_lines_go_and_columns_stay(docs, odd):
     assert line_dedup.drop_repeated_lines(odd).count() == 6
 
 
+def test_lines_with_a_tenth_of_their_words_edited_are_alike(spark):
+    """Invented lines: each is followed by a copy with as many edits as allowed, and one with more."""
+    rows, stay = [], []
+    for i, n in enumerate((10, 19, 20, 35, 60, 100)):
+        line = words(100 + i, n)
+        near, far = list(line), list(line)
+        for j in range(n // 10):
+            near[j * 10 + 5] = "edited"
+        for j in range(n // 10 + 1):
+            far[j * (n // (n // 10 + 1))] = "other"
+        rows += [" ".join(line), " ".join(near), " ".join(far)]
+        stay += [True, False, edits_of(near, far) > n // 10]
+    found = by_id(line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")))
+    assert [found[i].text != "" for i in range(len(rows))] == stay
+
+
+def edits_of(left, right):
+    """Edit distance by the plain table."""
+    row = list(range(len(right) + 1))
+    for i, x in enumerate(left, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(right, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
 def test_passages_match_brute_force(docs, odd):
     found, seen = by_id(suffix_dedup.remove_repeated_passages(docs)), set()
     for i, text in enumerate(texts()):
