@@ -177,6 +177,20 @@ def test_personal_data_is_found_learned_and_masked(spark):
     assert found[21] is None and found[22] == rows[10][1] and found[23] == "call <phone> é <card>"
 
 
+def test_words_before_any_known_identifier_are_learned(spark):
+    """All addresses and numbers here are invented."""
+    names = ("ann", "bob", "cyd", "dee", "eve", "fay", "gus", "hal")
+    rows = [f"please write to {name}@mail.example.com today" for name in names]
+    rows += [f"reach me under +1 (555) 010-99{i}{i} today" for i in range(8)]
+    rows += [f"paid by card {card} today" for card in ("4111 1111 1111 1111", "5555 5555 5555 4444", "4012 8888 8888 1881", "5105 1051 0510 5100",
+                                                       "4222 2222 2222 2220")]
+    n = len(rows)
+    rows += ["please write to box-77441 today", "reach me under 0109955 today", "paid by card K-445566 today", "in (2019) 12345 came"]
+    found = by_id(personal_data.mask_personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")))
+    assert [found[n + i].text for i in range(4)] == ["please write to <identifier> today", "reach me under <identifier> today",
+                                                     "paid by card <identifier> today", "in (2019) 12345 came"]
+
+
 def test_toxic_texts_score_higher_even_misspelt():
     """Insults stand in for toxic texts; the training texts are invented."""
     import pyarrow as pa

@@ -1,8 +1,8 @@
 """Personal data in documents: known formats, and identifiers learned from their context.
 
 Mail addresses, IP addresses, card and phone numbers have formats of their own.
-They seed a bootstrap: the words before an identifier form a pattern, and patterns
-and identifiers make a graph.  A pattern is as trustworthy as the identifiers it
+All of them seed a bootstrap: the words before an identifier form a pattern, and patterns
+and identifiers make a graph, together with other tokens that have enough digits.  A pattern is as trustworthy as the identifiers it
 introduces, an identifier as trustworthy as its best pattern, and both are scored in
 turn for a few rounds.  What trusted patterns introduce counts as personal data even
 if it has no known format.
@@ -14,6 +14,8 @@ itself is never shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +36,11 @@ KINDS = (*FORMATS, LEARNED)
 #: Tokens with a digit; those with enough digits may be identifiers.
 _TOKEN = r"(?<![A-Za-z0-9._:/@+-])(?=[A-Za-z._:/@+-]*+[0-9])[A-Za-z0-9._:/@+-]++"
 _SPAN = "struct<start: int, kind: int, end: int>"
+_NAMED = "struct<start: int, end: int, name: string, contexts: array<string>>"
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """``found, before, start, end`` of all matches: text, the text since the last one, and character places."""
+    """``found, before, start, end`` of all matches: text, up to 80 characters before it, and character places."""
     gaps, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("before"), found.alias("found"))
     empty = F.array().cast("array<struct<found: string, before: string, start: int, end: int>>")
@@ -45,10 +48,12 @@ def _matches(text: Column, pattern: str) -> Column:
     def step(so_far: Column, pair: Column) -> Column:
         start = so_far["at"] + F.char_length(pair["before"])
         end = start + F.char_length(pair["found"])
-        row = F.struct(pair["found"].alias("found"), pair["before"].alias("before"), start.alias("start"), end.alias("end"))
-        return F.struct(end.alias("at"), F.array_append(so_far["rows"], row).alias("rows"))
+        before = F.right(F.concat(so_far["last"], pair["before"]), F.lit(80))
+        row = F.struct(pair["found"].alias("found"), before.alias("before"), start.alias("start"), end.alias("end"))
+        last = F.right(F.concat(so_far["last"], pair["before"], pair["found"]), F.lit(80))
+        return F.struct(end.alias("at"), last.alias("last"), F.array_append(so_far["rows"], row).alias("rows"))
 
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("rows")), step, lambda x: x["rows"])
+    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.lit("").alias("last"), empty.alias("rows")), step, lambda x: x["rows"])
 
 
 def _valid(kind: str, found: Column) -> Column:
@@ -63,30 +68,36 @@ def _valid(kind: str, found: Column) -> Column:
     return F.length(digits).between(9, 15) if kind == "phone" else F.lit(True)
 
 
-def known_spans(text: Column) -> Column:
-    """``start, kind, end`` of everything with a known format, by start and kind; ``end`` is exclusive."""
-    empty = F.array().cast(f"array<{_SPAN}>")
+def _known(text: Column, row: Callable[[int, Column], Column], of_type: str) -> Column:
+    """What ``row`` makes of the kind's number and the match, for everything with a known format, in order."""
+    empty = F.array().cast(f"array<{of_type}>")
 
     def of_kind(number: int, kind: str, pattern: str) -> Column:
         good = F.filter(_matches(text, pattern), lambda x: _valid(kind, x["found"]))
-        spans = F.transform(good, lambda x: F.struct(x["start"].alias("start"), F.lit(number).alias("kind"), x["end"].alias("end")))
         sign = {"email": "@", "phone": "+"}.get(kind)
-        return F.when(text.contains(sign) if sign else text.rlike("[0-9]"), spans).otherwise(empty).cast(f"array<{_SPAN}>")
+        rows = F.transform(good, lambda x: row(number, x))
+        return F.when(text.contains(sign) if sign else text.rlike("[0-9]"), rows).otherwise(empty).cast(f"array<{of_type}>")
 
     return F.array_sort(F.concat(*(of_kind(i, *x) for i, x in enumerate(FORMATS.items()))))
 
 
-def _candidates(text: Column, least_digits: int) -> Column:
-    """``start, end, name, contexts`` of tokens that may be identifiers; contexts are the one and two words before."""
-    enough = F.filter(_matches(text, _TOKEN), lambda x: F.length(F.regexp_replace(x["found"], "[^0-9]", "")) >= least_digits)
+def known_spans(text: Column) -> Column:
+    """``start, kind, end`` of everything with a known format, by start and kind; ``end`` is exclusive."""
+    return _known(text, lambda number, x: F.struct(x["start"].alias("start"), F.lit(number).alias("kind"), x["end"].alias("end")), _SPAN)
+
 
-    def row(x: Column) -> Column:
-        words = F.filter(F.split(F.regexp_replace(F.lower(F.right(x["before"], F.lit(80))), "[0-9]", "0"), r"\s+"), lambda w: w != "")
-        last = lambda n: F.array_join(F.slice(words, F.greatest(F.size(words) - n + 1, F.lit(1)), n), " ")
-        return F.struct(x["start"].alias("start"), x["end"].alias("end"), F.lower(x["found"]).alias("name"),
-                        F.array_distinct(F.array(last(1), last(2))).alias("contexts"))
+def _named(x: Column) -> Column:
+    """``start, end, name, contexts`` of a match; contexts are the one and two words before."""
+    words = F.filter(F.split(F.regexp_replace(F.lower(x["before"]), "[0-9]", "0"), r"\s+"), lambda w: w != "")
+    last = lambda n: F.array_join(F.slice(words, F.greatest(F.size(words) - n + 1, F.lit(1)), n), " ")
+    return F.struct(x["start"].alias("start"), x["end"].alias("end"), F.lower(x["found"]).alias("name"),
+                    F.array_distinct(F.array(last(1), last(2))).alias("contexts"))
 
-    return F.transform(enough, row)
+
+def _candidates(text: Column, least_digits: int) -> Column:
+    """Tokens that may be identifiers."""
+    enough = F.filter(_matches(text, _TOKEN), lambda x: F.length(F.regexp_replace(x["found"], "[^0-9]", "")) >= least_digits)
+    return F.transform(enough, _named)
 
 
 def trusted_contexts(seen: DataFrame, rounds: int = 3, least_names: int = 3, trust: float = 0.8) -> DataFrame:
@@ -109,11 +120,12 @@ def trusted_contexts(seen: DataFrame, rounds: int = 3, least_names: int = 3, tru
 def _learned_spans(docs: DataFrame, least_digits: int) -> DataFrame:
     """``key, learned``: spans of learned identifiers by the hash of the text, for texts that have some."""
     text = F.col("text")
-    rows = docs.where(text.rlike("[0-9]")).select(F.xxhash64("text").alias("key"), known_spans(text).alias("known"),
-                                                  _candidates(text, least_digits).alias("rows")).where(F.size("rows") > 0)
-    flat = rows.select("key", "known", F.explode("rows").alias("x")).select(
-        "key", "x.*", F.exists("known", lambda s: (s["start"] < F.col("x.end")) & (s["end"] > F.col("x.start"))).alias("known"))
-    flat = flat.distinct().checkpoint()
+    rows = docs.where(text.rlike("[0-9@]")).select(
+        F.xxhash64("text").alias("key"), _known(text, lambda _, x: _named(x), _NAMED).alias("seeds"), _candidates(text, least_digits).alias("rows"))
+    apart = F.filter("rows", lambda x: ~F.exists("seeds", lambda s: (s["start"] < x["end"]) & (s["end"] > x["start"])))
+    marked = lambda column, known: F.transform(column, lambda x: F.struct(x.alias("x"), F.lit(known).alias("known")))
+    flat = rows.select("key", F.explode(F.concat(marked(F.col("seeds"), True), marked(apart, False))).alias("row"))
+    flat = flat.select("key", "row.x.*", "row.known").distinct().checkpoint()
     trusted = trusted_contexts(flat.select(F.explode("contexts").alias("context"), "name", "known"))
     new = flat.where(~F.col("known")).select("key", "start", "end", F.explode("contexts").alias("context")).join(trusted, "context")
     span = F.struct("start", F.lit(len(FORMATS)).alias("kind"), "end")
