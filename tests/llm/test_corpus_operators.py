@@ -211,6 +211,17 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
                      "a/c/z.py": "CC-BY-NC-4.0", "e/f.py": None, None: None}
 
 
+def test_licence_texts_and_wrapped_headers_are_recognised(spark):
+    """The files are invented, the licence texts are the usual ones."""
+    texts = license_scan.full_texts()
+    rows = [(f"{name}/LICENSE", f"Copyright (c) 2020 Some One\n\n{text}") for name, text in texts.items()]
+    rows += [(f"{name}/src/a.py", "code") for name in texts]
+    rows += [("x/wrapped.py", "# This work is licensed under the GNU\n# General Public License, version 3.\n\nimport os"),
+             ("x/mit.c", "".join(f" * {x}\n" for x in texts["MIT"].splitlines()) + "int main() {}"), ("x/plain.c", "// adds two numbers\nint x;")]
+    found = {r.path: r.licence for r in license_scan.scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {path: path.split("/")[0] for path, _ in rows[:-3]} | {"x/wrapped.py": "GPL-3.0", "x/mit.c": "MIT", "x/plain.c": None}
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     for result in (bpe.encode_documents(none, TOKENIZER), packing.pack_documents(none, TOKENIZER), quality.line_first_quality(none),
