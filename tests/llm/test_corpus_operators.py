@@ -119,6 +119,16 @@ def test_near_duplicates_match_brute_force(docs, odd):
     assert len(near_duplicates.near_duplicate_groups(odd).collect()) == 6
 
 
+def test_near_duplicates_among_many_pages_of_one_frame(spark):
+    """Invented pages that share most of their text; one in fifty has a near copy, far behind."""
+    frame = " ".join(words(50, 300))
+    own = [words(2000 + i, 130) for i in range(600)]
+    copies = [[*own[i][:100], *words(5000 + i, 30)] for i in range(0, 600, 50)]
+    rows = [(i, f"{frame} {' '.join(x)}") for i, x in enumerate(own + copies)]
+    found = by_id(near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: x.component_id for i, x in found.items() if not x.kept} == {600 + i: 50 * i for i in range(12)}
+
+
 def test_repeated_lines_go_and_columns_stay(docs, odd):
     cleaned = line_dedup.drop_repeated_lines(docs)
     found = by_id(cleaned)

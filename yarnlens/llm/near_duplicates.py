@@ -5,7 +5,8 @@ trees; in each, documents are sorted by that tree's hash values, so that those
 with long common prefixes stand together.  Where a shared prefix of two values
 holds few documents, all of them are candidates; where it is crowded, the prefix
 grows until its region is small, and each document also keeps its next neighbours
-in the order.  Candidates whose signatures agree well enough are then confirmed
+in the order.  Crowded regions that still hold several groups are then joined on each
+document's rarest shingles, which loses no pair.  Candidates whose signatures agree well enough are then confirmed
 on their full sets, and confirmed links are joined to groups.
 
 Exact copies of a set are folded to one first.  Links are confirmed in two steps:
@@ -197,6 +198,35 @@ def _with_nulls(pairs: pa.RecordBatch) -> pa.RecordBatch:
                                       ["a", "b", "alike", "edge", "tree", "signature"])
 
 
+def _crowded(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """``doc_id, group`` of documents in crowded regions that hold more than one group."""
+    prefix = F.substring("signature", F.col("tree") * 2 * DEPTH + 1, F.lit(2 * LEAST_DEPTH))
+    rows = sets.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+        "doc_id", F.coalesce("component", "doc_id").alias("group"), "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
+    rows = rows.select("doc_id", "group", "tree", prefix.alias("prefix"))
+    full = rows.groupBy("tree", "prefix").agg(F.count(F.lit(1)).alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
+    full = full.where((F.col("n") > REGION) & (F.col("low") < F.col("high"))).select("tree", "prefix")
+    return rows.join(full, ["tree", "prefix"], "left_semi").select("doc_id", "group").distinct()
+
+
+def _sharing_rare_shingles(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` from different groups that share one of their rarest shingles.
+
+    Similar sets of which one has ``n`` shingles share ``percent`` of these at least, so they
+    have one in common among the rarest of each, one more than may differ: no pair is lost.
+    """
+    flat = sets.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    counts = flat.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    rare = flat.join(counts, "shingle").groupBy("doc_id", "size").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("all"))
+    most = F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1
+    rare = rare.select("doc_id", "size", F.explode(F.slice("all", 1, most)).alias("x")).where("x.n > 1")
+    rare = rare.join(crowd, "doc_id").select("doc_id", "size", "group", "x.shingle").checkpoint()
+    left, right = rare.alias("l"), rare.alias("r")
+    both = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.doc_id") < F.col("r.doc_id")) & (F.col("l.group") != F.col("r.group"))
+                     & (100 * F.least("l.size", "r.size") >= percent * F.greatest("l.size", "r.size")))
+    return both.select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct()
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
@@ -234,7 +264,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
     place = lambda end: groups.select(F.col("id").alias(end), F.col("component").alias(f"of_{end}"))
     apart = pairs.join(place("a"), "a", "left").join(place("b"), "b", "left").where(
         F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b").join(best, ["a", "b"], "left_anti")
-    links = links.unionAll(_confirmed(apart, sets, percent))
+    links = links.unionAll(_confirmed(apart, sets, percent)).checkpoint()
+    crowd = _crowded(classes, connected_components(links)).checkpoint()
+    if not crowd.isEmpty():
+        sets = _shingle_arrays(own.join(crowd.select("doc_id"), "doc_id", "left_semi"), words).dropDuplicates(["doc_id"]).checkpoint()
+        links = links.unionAll(_confirmed(_sharing_rare_shingles(crowd, sets, percent), sets, percent))
 
     same = named.join(classes.select("whole", F.col("doc_id").alias("first")), "whole").where("doc_id <> first")
     groups = connected_components(links.unionAll(same.select(F.col("first").alias("a"), F.col("doc_id").alias("b"))))
