@@ -12,10 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yarnlens.llm import bpe, exact_dedup, line_dedup, near_duplicates, packing, personal_data, quality, suffix_dedup, toxicity
+from yarnlens.llm import bpe, exact_dedup, line_dedup, near_duplicates, packing, personal_data, quality, suffix_dedup, toxicity, transducer
 
 #: The byte-level vocabulary in the folder that the environment variable TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_50k.json"
+#: The ranks of the vocabulary for many languages, in the same folder.
+RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,6 +51,16 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
 
 
+def ranked_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts and digests of every document's ids in the vocabulary for many languages, and of the text they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
+    encoded = transducer.encode_with_ranks(_documents(spark, folder), ranks)
+    spelled = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return transducer.decode_with_ranks(encoded, ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.encode(spelled, "UTF-8"), 256).alias("ids_sha256"), F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training windows of 1024 tokens, one row per piece."""
     return packing.pack_documents(_documents(spark, folder), tokenizer_path()).select(
