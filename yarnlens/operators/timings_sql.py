@@ -10,7 +10,7 @@ def _reader_cte(name: str, table: str, fields: list[str]) -> str:
 {name}_l AS (SELECT path, regexp_replace(line, '\\r$', '') AS t FROM {table}),
 {name}_f AS (
   SELECT path, t,
-         list_transform(regexp_extract_all(t, '{CSV_FIELD}', 1),
+         list_transform(regexp_extract_all(',' || t, '{CSV_FIELD}', 1),
            lambda x: CASE WHEN regexp_matches(x, '^".*"$') THEN replace(x[2:-2], '""', '"') ELSE x END) AS f
   FROM {name}_l
 ),
