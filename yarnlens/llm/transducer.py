@@ -26,30 +26,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yarnlens.llm.bpe import share_vocabulary
+from yarnlens.llm.buffers import slices
 
 #: How the vocabulary's texts are cut into pieces, as published with it: contractions, words, numbers, marks, white space.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: States, and pieces with their ids, that a task remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 #: Ids that are decoded at a time.
 CHUNK = 1 << 14
 
 _NO_RANK = 1 << 62
+_NONE = -1
 
 
 class Transducer:
-    """Reads bytes and writes token ids; ``ranks`` maps every token's bytes to its id."""
+    """Reads bytes and writes token ids; ``ranks`` maps every token's bytes to its id.
+
+    An open way is a tuple of token ids, the first of them already given out, and last the
+    place in a tree of all tokens that the bytes since have led to.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self._begun = {token[:i] for token in ranks for i in range(1, len(token))}
+        self._token = dict(zip(ranks.values(), ranks)) | {_NONE: b""}
         self._inside: dict[bytes, list[tuple[int, bytes, bytes]]] = {}
+        self._below: dict[int, int] = {}  # place * 256 + byte -> place
+        self._ids, self._inner = [_NONE], [True]
+        for token, i in sorted(ranks.items()):
+            place = 0
+            for byte in token:
+                self._inner[place] = True
+                place = self._below.setdefault(place << 8 | byte, len(self._ids))
+                if place == len(self._ids):
+                    self._ids.append(_NONE)
+                    self._inner.append(False)
+            self._ids[place] = i
         self._forget()
 
     def _forget(self) -> None:
-        self._number = {(((b"",), b""),): 0}
-        self._ways = [(((b"",), b""),)]
-        self._steps: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
+        start = ((_NONE, 0),)
+        self._number = {start: 0}
+        self._ways = [start]
+        self._steps: dict[int, tuple[int, tuple[int, ...]]] = {}  # state * 256 + byte -> state, ids
+        self._apart: dict[tuple[int, int], bool] = {}
 
     def _merges(self, token: bytes) -> list[tuple[int, bytes, bytes]]:
         """How merging goes inside a token: before each merge its rank, the first and the last part.
@@ -97,29 +116,34 @@ class Transducer:
 
     def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """The state after one more byte and the ids that are certain by then."""
-        ways, one = [], bytes([byte])
-        for tokens, begun in self._ways[state]:
-            begun += one
-            if begun in self.ranks and self._follows(tokens[-1], begun):
-                ways.append(((*tokens, begun), b""))
-            if begun in self._begun:
-                ways.append((tokens, begun))
-        first, out = ways[0][0], ()
-        shared = len(first)
-        for tokens, _ in ways:
-            while tokens[:shared] != first[:shared]:
+        ways, ids, inner, apart = [], self._ids, self._inner, self._apart
+        for way in self._ways[state]:
+            place = self._below.get(way[-1] << 8 | byte)
+            if place is None:
+                continue
+            if (token := ids[place]) != _NONE:
+                pair = way[-2], token
+                if pair not in apart:
+                    apart[pair] = self._follows(self._token[way[-2]], self._token[token])
+                if apart[pair]:
+                    ways.append((*way[:-1], token, 0))
+            if inner[place]:
+                ways.append((*way[:-1], place))
+        first, out = ways[0], ()
+        shared = len(first) - 1
+        for way in ways:
+            while way[:shared] != first[:shared] or shared == len(way):
                 shared -= 1
         if shared > 1:
-            out = tuple([self.ranks[token] for token in first[1:shared]])
-            ways = [(tokens[shared - 1:], begun) for tokens, begun in ways]
-        if first[0] and all([len(tokens) > 1 for tokens, _ in ways]):  # what came before no longer matters
-            ways = [((b"", *tokens[1:]), begun) for tokens, begun in ways]
+            out = first[1:shared]
+            ways = [way[shared - 1:] for way in ways]
+        if all([len(way) > 2 for way in ways]):  # what came before no longer matters
+            ways = [(_NONE, *way[1:]) for way in ways]
         key = tuple(ways)
         now = self._number.setdefault(key, len(self._ways))
         if now == len(self._ways):
             self._ways.append(key)
-            self._steps.append({})
-        self._steps[state][byte] = now, out
+        self._steps[state << 8 | byte] = now, out
         return now, out
 
     def encode(self, piece: bytes) -> list[int]:
@@ -128,15 +152,12 @@ class Transducer:
             return [self.ranks[piece]]
         if len(self._ways) > REMEMBERED:
             self._forget()
-        state, ids, steps = 0, [], self._steps
+        state, ids, known = 0, [], self._steps.get
         for byte in piece:
-            state, out = steps[state].get(byte) or self._step(state, byte)
+            state, out = known(state << 8 | byte) or self._step(state, byte)
             if out:
                 ids += out
-        for tokens, begun in self._ways[state]:
-            if not begun:
-                ids += [self.ranks[token] for token in tokens[1:]]
-        return ids
+        return ids + [i for way in self._ways[state] if not way[-1] for i in way[1:-1]]
 
 
 def decoded(tokens: list[bytes], ids: Iterable[np.ndarray]) -> Iterator[str]:
@@ -172,10 +193,10 @@ def encode_with_ranks(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine, pieces, known = _transducer(name), regex.compile(PIECES).findall, {}
-        for batch in batches:
-            ids, bounds = [], [0]
-            parts = []
+        for batch in (part for whole in batches for part in slices(whole, "text")):
+            bounds, parts = [0], []
             for text in batch.column("text"):
+                ids = []
                 for piece in pieces(text.as_py() or ""):
                     found = known.get(piece)
                     if found is None:
@@ -186,10 +207,8 @@ def encode_with_ranks(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_
                     ids += found
                 bounds.append(bounds[-1] + len(ids))
                 parts.append(np.array(ids, np.int32))
-                ids = []
-            flat = np.concatenate(parts) if parts else np.zeros(0, np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat))], ["doc_id", "ids"])
+                [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(parts)))], ["doc_id", "ids"])
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
         encode, "doc_id long, ids array<int>")
