@@ -34,6 +34,8 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 REMEMBERED = 200_000
 #: Ids that are decoded at a time.
 CHUNK = 1 << 14
+#: Rows that are decoded together.
+ROWS = 256
 
 _NO_RANK = 1 << 62
 _NONE = -1
@@ -223,7 +225,7 @@ def decode_with_ranks(encoded: DataFrame, ranks: str) -> DataFrame:
         tokens = [b""] * (1 + max(known.values()))
         for token, i in known.items():
             tokens[i] = token
-        for batch in batches:
+        for batch in (whole.slice(i, ROWS) for whole in batches for i in range(0, whole.num_rows, ROWS)):
             texts = []
             for row in batch.column("ids"):
                 ids = row.values.to_numpy() if row.is_valid else np.zeros(0, np.int32)
