@@ -63,6 +63,7 @@ class Transducer:
                     self._ids.append(_NONE)
                     self._inner.append(False)
             self._ids[place] = i
+        self.pieces: dict[str, list[int]] = {}  # for callers that meet the same pieces again
         self._forget()
 
     def _forget(self) -> None:
@@ -70,7 +71,7 @@ class Transducer:
         self._number = {start: 0}
         self._ways = [start]
         self._steps: dict[int, tuple[int, tuple[int, ...]]] = {}  # state * 256 + byte -> state, ids
-        self._apart: dict[tuple[int, int], bool] = {}
+        self._apart: dict[int, bool] = {}  # token before << 32 | token
 
     def _merges(self, token: bytes) -> list[tuple[int, bytes, bytes]]:
         """How merging goes inside a token: before each merge its rank, the first and the last part.
@@ -118,29 +119,27 @@ class Transducer:
 
     def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """The state after one more byte and the ids that are certain by then."""
-        ways, ids, inner, apart = [], self._ids, self._inner, self._apart
+        ways, out, apart, below = [], [], self._apart, self._below.get
         for way in self._ways[state]:
-            place = self._below.get(way[-1] << 8 | byte)
+            place = below(way[-1] << 8 | byte)
             if place is None:
                 continue
-            if (token := ids[place]) != _NONE:
-                pair = way[-2], token
+            if (token := self._ids[place]) != _NONE:
+                pair = way[-2] << 32 | token
                 if pair not in apart:
                     apart[pair] = self._follows(self._token[way[-2]], self._token[token])
                 if apart[pair]:
                     ways.append((*way[:-1], token, 0))
-            if inner[place]:
+            if self._inner[place]:
                 ways.append((*way[:-1], place))
-        first, out = ways[0], ()
-        shared = len(first) - 1
-        for way in ways:
-            while way[:shared] != first[:shared] or shared == len(way):
-                shared -= 1
-        if shared > 1:
-            out = first[1:shared]
-            ways = [way[shared - 1:] for way in ways]
-        if all([len(way) > 2 for way in ways]):  # what came before no longer matters
-            ways = [(_NONE, *way[1:]) for way in ways]
+        while min(map(len, ways)) > 2:
+            following = {way[1] for way in ways}
+            if len(following) > 1:  # what came before no longer matters
+                ways = [(_NONE, *way[1:]) for way in ways]
+                break
+            out += following
+            ways = [way[1:] for way in ways]
+        out = tuple(out)
         key = tuple(ways)
         now = self._number.setdefault(key, len(self._ways))
         if now == len(self._ways):
@@ -194,7 +193,8 @@ def encode_with_ranks(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_
     name = share_vocabulary(docs, ranks)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machine, pieces, known = _transducer(name), regex.compile(PIECES).findall, {}
+        machine, pieces = _transducer(name), regex.compile(PIECES).findall
+        known = machine.pieces
         for batch in (part for whole in batches for part in slices(whole, "text")):
             bounds, parts = [0], []
             for text in batch.column("text"):
