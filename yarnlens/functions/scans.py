@@ -2,17 +2,15 @@
 
 A window partitioned by key sends every row of a key to one task, so a key
 holding a third of the data becomes a third of the job in one task.  These
-scans split the work instead:
+scans cut the table's order ``(key, order)`` into slices instead:
 
-1. a range shuffle on ``(key, order)`` cuts the rows into slices; a hot key
-   spans many slices, each a contiguous stretch of its order;
-2. each ``(key, slice)`` chunk is scanned on its own;
-3. a per-chunk summary (at most one row per key and slice) is scanned per
-   key to give each chunk the carry from the chunks before it;
-4. the carry is joined back to the rows; Spark picks the join by its size.
+1. a bounded sample of the rows gives the slices' bounds, once; the bounds are then
+   constants of the plan, so a row's slice never changes, also if a task is run again;
+2. a per-chunk summary (one row per key and slice, combined before it is shuffled)
+   is scanned per key and tells each chunk what the chunks before it leave behind;
+3. that one row is put in front of its chunk, and each chunk is scanned on its own.
 
-Slices are checkpointed to the shared checkpoint folder, so every consumer
-sees the same slices and lineage stays short.
+Rows are shuffled once, by key and slice, and never stored.
 """
 
 from __future__ import annotations
@@ -21,9 +19,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+from pyspark.sql.window import WindowSpec
 
-from yarnlens.functions.ordering import join_back
-from yarnlens.session import shared_dir
+#: Sampled rows for each slice; more make the slices more even.
+SAMPLED = 20
 
 _ALL_BEFORE = (Window.unboundedPreceding, -1)
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
@@ -31,40 +31,58 @@ _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 
 def _sliced(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             slices: int | None) -> DataFrame:
-    spark = df.sparkSession
-    shared_dir(spark)
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = [F.col(c).asc_nulls_first() for c in [*keys, *order]]
-    return (df.repartitionByRange(n, *cols)
-            .withColumn("_slice", F.spark_partition_id())
-            .checkpoint(eager=True))
+    """``df`` with ``_slice``, which grows along the order of keys and rows.
 
+    The sample holds the rows whose hashes are smallest, so it is the same each time.
+    """
+    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = F.struct(*[F.col(c) for c in [*keys, *order]])
+    picked = df.select(place.alias("place")).orderBy(F.xxhash64("place")).limit(SAMPLED * n)
+    every = F.filter(F.array_sort(F.collect_list("place")), lambda _, i: i % SAMPLED == SAMPLED - 1)
+    bounds = picked.agg(every.alias("bounds"))
+    kind = bounds.schema["bounds"].dataType
+    constant = F.from_json(F.lit(bounds.select(F.to_json("bounds")).first()[0]), ArrayType(kind.elementType))
+    steps = [1 << k for k in reversed(range(n.bit_length()))]
+    # The row's place is part of what goes from step to step, so that it is worked out once.
+    found = F.aggregate(
+        F.array(*map(F.lit, steps)), F.struct(place.alias("place"), F.lit(0).alias("at")),
+        lambda found, step: F.struct(found["place"].alias("place"), F.when(
+            F.try_element_at(constant, found["at"] + step) <= found["place"], found["at"] + step).otherwise(found["at"]).alias("at")),
+        lambda found: found["at"])
+    return df.withColumn("_slice", found)
+
+
+def _scan(rows: DataFrame, carried: DataFrame, keys: Sequence[str], order: Sequence[str],
+          scan: Callable[[DataFrame, WindowSpec], DataFrame], last: bool = False) -> DataFrame:
+    """What ``scan`` adds to ``rows`` with a window over each chunk and its row of ``carried``.
+
+    The carried row comes first in its chunk, or last.
+    """
+    both = rows.withColumn("_own", F.lit(True)).unionByName(carried.withColumn("_own", F.lit(False)), allowMissingColumns=True)
+    place = F.col("_own").desc() if last else F.col("_own").asc()
+    window = Window.partitionBy(*keys, "_slice").orderBy(place, *[F.col(c).asc_nulls_first() for c in order])
+    return scan(both, window).where("_own").drop("_own", "_slice")
 
-def _attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return join_back(rows, summary, [*keys, "_slice"])
 
+def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str,
+                  how: Callable[[str], Column] = F.sum, slices: int | None = None) -> DataFrame:
+    """Add ``name``: ``how`` (a sum, a minimum or a maximum) of ``value`` over the rows of the key up to each row.
 
-def _chunk_window(keys: Sequence[str], order: Sequence[str]):
-    return Window.partitionBy(*keys, "_slice").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    NULL values are skipped, and the result is NULL until the first other one.  ``order``
+    must be a total order within each key.
+    """
+    sliced = _sliced(df.withColumn("_v", value), keys, order, slices)
+    totals = sliced.groupBy(*keys, "_slice").agg(how("_v").alias("_v"))
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*_ALL_BEFORE)
+    carried = totals.withColumn("_v", how("_v").over(before))
+    return _scan(sliced, carried, keys, order, lambda both, w: both.withColumn(
+        name, how("_v").over(w.rowsBetween(*_UP_TO_HERE)))).drop("_v")
 
 
 def keyed_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column,
                       name: str, slices: int | None = None) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over the rows of the key up to each row.
-
-    NULL values are skipped, as in ``sum``; the result is NULL until the first
-    non-NULL value.  ``order`` must be a total order within each key.
-    """
-    sliced = _sliced(df.withColumn("_v", value), keys, order, slices)
-    w = _chunk_window(keys, order)
-    local = sliced.withColumn("_local", F.sum("_v").over(w.rowsBetween(*_UP_TO_HERE)))
-    totals = local.groupBy(*keys, "_slice").agg(F.sum("_v").alias("_total"))
-    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*_ALL_BEFORE)
-    carry = totals.select(*keys, "_slice", F.sum("_total").over(before).alias("_carry"))
-    joined = _attach(local, carry, keys)
-    both_null = F.col("_carry").isNull() & F.col("_local").isNull()
-    total = F.when(~both_null, F.coalesce("_carry", F.lit(0)) + F.coalesce("_local", F.lit(0)))
-    return joined.withColumn(name, total).drop("_v", "_slice", "_local", "_carry")
+    """:func:`keyed_running` with a sum."""
+    return keyed_running(df, keys, order, value, name, F.sum, slices)
 
 
 def keyed_segments(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -77,31 +95,25 @@ def keyed_segments(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     ``order`` (NULL at a key's first row, which must start a segment).
     ``order`` must be a total order within each key.
     """
-    def pack(prefix: str = "") -> Column:
-        return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in carry])
-
-    sliced = _sliced(df, keys, order, slices)
-    w = _chunk_window(keys, order)
-    previous = F.lag(pack(), 1).over(w)
-    inner = F.when(previous.isNotNull() & starts(previous, pack()), F.lit(1)).otherwise(F.lit(0))
-    local = (sliced.withColumn("_begin", inner)
-             .withColumn("_local", F.sum("_begin").over(w.rowsBetween(*_UP_TO_HERE))))
-    position = F.struct(*[F.col(c) for c in order])
-    chunks = local.groupBy(*keys, "_slice").agg(
-        F.min_by(pack(), position).alias("_first"),
-        F.max_by(pack(), position).alias("_last"),
-        F.sum("_begin").alias("_inner"))
+    sliced = _sliced(df, keys, order, slices).withColumn("_now", F.struct(*carry))
+    begins = lambda previous: F.when(starts(previous, F.col("_now")), 1).otherwise(0)
+    chunk = Window.partitionBy(*keys, "_slice").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    previous = F.lag("_now").over(chunk)
+    place = F.struct(*order)
+    chunks = (sliced.withColumn("_inner", F.when(previous.isNotNull(), begins(previous)))
+              .groupBy(*keys, "_slice")
+              .agg(F.min_by("_now", place).alias("_now"), F.max_by("_now", place).alias("_last"), F.sum("_inner").alias("_inner")))
     by_slice = Window.partitionBy(*keys).orderBy("_slice")
-    opens = F.when(starts(F.lag("_last", 1).over(by_slice), F.col("_first")), F.lit(1)) \
-        .otherwise(F.lit(0))
-    staged = chunks.withColumn("_open", opens)
-    carried = staged.select(
-        *keys, "_slice", "_open",
-        F.coalesce(F.sum(F.col("_open") + F.col("_inner")).over(
-            by_slice.rowsBetween(*_ALL_BEFORE)), F.lit(0)).alias("_carry"))
-    joined = _attach(local, carried, keys)
-    number = (F.col("_carry") + F.col("_open") + F.col("_local")).cast("long")
-    return joined.withColumn(name, number).drop("_slice", "_begin", "_local", "_carry", "_open")
+    opened = chunks.withColumn("_before", F.lag("_last").over(by_slice))
+    begun = begins(F.col("_before")) + F.coalesce("_inner", F.lit(0))
+    carried = (opened.withColumn("_number", F.sum(begun).over(by_slice.rowsBetween(*_ALL_BEFORE)))
+               .where("_number is not null").select(*keys, "_slice", "_number", F.col("_before").alias("_now")))
+
+    def number(both: DataFrame, w) -> DataFrame:
+        begin = F.when(F.col("_own"), begins(F.lag("_now").over(w))).otherwise(F.col("_number"))
+        return both.withColumn("_begin", begin).withColumn(name, F.sum("_begin").over(w.rowsBetween(*_UP_TO_HERE)).cast("long"))
+
+    return _scan(sliced, carried, keys, order, number).drop("_now", "_number", "_begin")
 
 
 def keyed_run_ids(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
@@ -126,19 +138,12 @@ def keyed_fill_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     each key.
     """
     sliced = _sliced(df, keys, order, slices)
-    w = _chunk_window(keys, order).rowsBetween(*_UP_TO_HERE)
-    local = sliced.withColumn("_local", F.last(value, ignorenulls=True).over(w))
-    position = F.struct(*[F.col(c) for c in order])
-    chunks = (local.where(F.col(value).isNotNull()).groupBy(*keys, "_slice")
-              .agg(F.max_by(value, position).alias("_last")))
-    every = local.select(*keys, "_slice").distinct()
-    per_chunk = join_back(every, chunks, [*keys, "_slice"], "left")
-    by_slice = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*_ALL_BEFORE)
-    carried = per_chunk.select(*keys, "_slice",
-                               F.last("_last", ignorenulls=True).over(by_slice).alias("_carry"))
-    joined = _attach(local, carried, keys)
-    return (joined.withColumn(name, F.coalesce("_local", "_carry"))
-            .drop("_slice", "_local", "_carry"))
+    filled = F.when(F.col(value).isNotNull(), F.struct(*order))
+    chunks = sliced.groupBy(*keys, "_slice").agg(F.max_by(value, filled).alias(value))
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*_ALL_BEFORE)
+    carried = chunks.withColumn(value, F.last(value, ignorenulls=True).over(before))
+    return _scan(sliced, carried, keys, order, lambda both, w: both.withColumn(
+        name, F.last(value, ignorenulls=True).over(w.rowsBetween(*_UP_TO_HERE))))
 
 
 def keyed_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str],
@@ -146,14 +151,18 @@ def keyed_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry:
     """Add ``name``: a struct of the ``carry`` columns of the next row of the key in
     ``order`` (NULL at a key's last row).  ``order`` must be a total order within
     each key."""
-    def pack() -> Column:
-        return F.struct(*[F.col(c).alias(c) for c in carry])
-
-    sliced = _sliced(df, keys, order, slices)
-    local = sliced.withColumn("_local", F.lead(pack(), 1).over(_chunk_window(keys, order)))
-    position = F.struct(*[F.col(c) for c in order])
-    chunks = local.groupBy(*keys, "_slice").agg(F.min_by(pack(), position).alias("_first"))
+    sliced = _sliced(df, keys, order, slices).withColumn("_now", F.struct(*carry))
+    chunks = sliced.groupBy(*keys, "_slice").agg(F.min_by("_now", F.struct(*order)).alias("_now"))
     by_slice = Window.partitionBy(*keys).orderBy("_slice")
-    carried = chunks.select(*keys, "_slice", F.lead("_first", 1).over(by_slice).alias("_carry"))
-    joined = _attach(local, carried, keys)
-    return joined.withColumn(name, F.coalesce("_local", "_carry")).drop("_slice", "_local", "_carry")
+    carried = chunks.withColumn("_now", F.lead("_now").over(by_slice))
+    return _scan(sliced, carried, keys, order, lambda both, w: both.withColumn(
+        name, F.lead("_now").over(w)), last=True).drop("_now")
+
+
+def keyed_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str],
+                   name: str, slices: int | None = None) -> DataFrame:
+    """:func:`keyed_next` for the row before (NULL at a key's first row)."""
+    sliced = _sliced(df, keys, order, slices).withColumn("_now", F.struct(*carry))
+    chunks = sliced.groupBy(*keys, "_slice").agg(F.max_by("_now", F.struct(*order)).alias("_now"))
+    carried = chunks.withColumn("_now", F.lag("_now").over(Window.partitionBy(*keys).orderBy("_slice")))
+    return _scan(sliced, carried, keys, order, lambda both, w: both.withColumn(name, F.lag("_now").over(w))).drop("_now")

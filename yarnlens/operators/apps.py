@@ -180,3 +180,21 @@ def concurrent_applications(state: DataFrame) -> DataFrame:
     return (level.where("apps > 0").groupBy("cluster_id", "apps")
             .agg(F.sum(F.col("_next.at") - F.col("at")).alias("total_ms"),
                  F.count(F.lit(1)).alias("periods"), F.min("at").alias("first_ms")))
+
+
+def failed_app_diagnosis(state: DataFrame, jobs: DataFrame, errors: DataFrame) -> DataFrame:
+    """The first error in the log of every application that failed or was killed.
+
+    ``state`` is the current state of the applications, ``jobs`` the identity of each accepted log file, and
+    ``errors`` its first error (:func:`yarnlens.operators.extract.log_errors`).  Of an application's logs the one loaded
+    first counts, then the smallest path.  Without a log, all of its columns are NULL; without errors, ``errors`` is 0.
+    """
+    failed = state.where(F.col("final_status").isin("FAILED", "KILLED")).select("id", "name", "final_status")
+    undated = F.col("load_date").isNull()
+    logs = (jobs.select(F.concat_ws("_", F.lit("application"), "cluster_id", "app_id").alias("id"), undated.alias("undated"),
+                        "load_date", "source_file")
+            .groupBy("id").agg(F.min(F.struct("undated", "load_date", "source_file"))["source_file"].alias("source_file")))
+    return (failed.join(logs, "id", "left").join(errors, "source_file", "left")
+            .select("id", "name", "final_status", "source_file",
+                    F.when(F.col("source_file").isNotNull(), F.coalesce("errors", F.lit(0))).alias("errors"),
+                    "error_seq", "error_line", "container_id", "cause"))

@@ -245,8 +245,9 @@ def unparsed_candidate_lines(files: DataFrame, run_date: str | None = None) -> D
     accepted = accepted_files(files, run_date).select("path", "content")
     lines = candidate_lines(numbered_lines(accepted))
     blocks = lines.where(F.col("marker").isin(patterns.ESTIMATE_MARKER, patterns.STORAGE_MARKER))
-    return (with_line_events(blocks).where(F.size("_events") == 0)
-            .select("source_file", "seq", "line", "marker"))
+    # An explode between the match and the filter keeps Spark from matching again in the filter.
+    events = with_line_events(blocks).select("*", F.explode_outer("_events").alias("_e"))
+    return events.where("_e.kind is null").select("source_file", "seq", "line", "marker")
 
 
 def log_level_counts(files: DataFrame, run_date: str | None = None) -> DataFrame:
@@ -272,7 +273,7 @@ __all__ = [
     "extract_fields", "numbered_lines", "lines_with_container", "candidate_lines",
     "container_headers", "with_line_events",
     "block_events", "unparsed_candidate_lines", "log_level_counts", "line_count",
-    "attach_container", "block_events_from_lines", "log_gaps",
+    "attach_container", "block_events_from_lines", "log_gaps", "log_errors",
 ]
 
 
@@ -366,3 +367,33 @@ def log_message_templates(files: DataFrame) -> DataFrame:
     return (per_file.groupBy("level", "template")
             .agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("files"),
                  F.min("load_date").alias("first_load_date"), F.max("load_date").alias("last_load_date")))
+
+
+def log_errors(files: DataFrame, run_date: str | None = None) -> DataFrame:
+    """Per accepted log file with ERROR lines: their number, and the first one by time with its container and cause.
+
+    ``error_seq, error_line, container_id`` describe the ERROR line with the earliest stamp (then line number), as
+    containers follow each other in a file.  ``cause`` is what the last ``Caused by: `` line below it says, up to the
+    next line with a severity or a container header; NULL without one.
+
+    A file is cut at container headers and then at lines with a severity, so every message holds its own
+    stack trace, and nothing is shuffled but one row per file.
+    """
+    accepted = accepted_files(files, run_date).select(F.col("path").alias("source_file"), "content")
+    sections = _sections(accepted, ["source_file"]).where(F.col("_section").contains(" ERROR"))
+    # Lines carry their position through the cut.
+    lines = F.split(F.regexp_replace("_section", "\r(?=\n|\\z)", ""), "\n", -1)
+    numbered = F.array_join(F.transform(lines, lambda line, i: F.concat(i.cast("string"), F.lit("\t"), line)), "\n")
+    severity = patterns.LEVEL_PATTERN.removeprefix("^")
+    messages = sections.select("source_file", "_start", "_container",
+                               F.explode(F.split(numbered, f"\n(?=[0-9]+\t{severity})", -1)).alias("_message"))
+    head = F.substring_index("_message", "\n", 1)
+    line = F.regexp_replace(head, "^[0-9]+\t", "")
+    cause = F.regexp_extract("_message", "(?s)^.*\n[0-9]+\tCaused by: ([^\n]*)", 1)
+    has_cause = F.col("_message").rlike("\n[0-9]+\tCaused by: ")
+    errors = messages.where(F.regexp_extract(head, f"^[0-9]+\t{severity}", 1) == "ERROR")
+    first = F.min(F.struct(
+        F.substring(line, 1, 17).alias("stamp"), (F.col("_start") + F.substring_index(head, "\t", 1).cast("long")).alias("error_seq"),
+        line.alias("error_line"), F.col("_container.container_id").alias("container_id"), F.when(has_cause, cause).alias("cause")))
+    return (errors.groupBy("source_file").agg(F.count(F.lit(1)).alias("errors"), first.alias("_first"))
+            .select("source_file", "errors", "_first.error_seq", "_first.error_line", "_first.container_id", "_first.cause"))

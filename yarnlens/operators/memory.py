@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from yarnlens.functions.columns import (finite_double, log_timestamp, size_label, to_bytes,
                                         to_kilobytes)
 from yarnlens.functions.ordering import join_back, with_global_position
+from yarnlens.functions.scans import keyed_running_sum
 from yarnlens.sources.block_events import BLOCK_EVENT_COLUMNS, PARTITION_COLUMNS, RECORD_COLUMNS
 
 STORAGE = "storage"
@@ -145,6 +146,20 @@ def memory_ranking(enriched: DataFrame, kind: str | None = STORAGE) -> DataFrame
     return ranked.select("rank", *RANKING_KEYS, "total_size_mb", "total_free_gb")
 
 
+def memory_ranking_by_date(enriched: DataFrame, kind: str | None = STORAGE) -> DataFrame:
+    """:func:`memory_ranking` for each load date and family on its own, so each has a rank 1.
+
+    Ranks are running counts over sliced scans, so a date with most of the rows is spread over many tasks.
+    """
+    day = ["load_date", "family"]
+    totals = of_kind(enriched, kind).groupBy(*day, *RANKING_KEYS).agg(
+        (F.sum("size_in_bytes") / F.lit(1048576.0)).alias("total_size_mb"),
+        (F.sum("free_in_kb") / F.lit(1048576.0)).alias("total_free_gb")).checkpoint()
+    ordered = totals.withColumns({"_none": F.col("total_size_mb").isNull(), "_less": -F.col("total_size_mb")})
+    ranked = keyed_running_sum(ordered, day, ["_none", "_less", *RANKING_KEYS], F.lit(1).cast("long"), "rank")
+    return ranked.select(*day, "rank", *RANKING_KEYS, "total_size_mb", "total_free_gb")
+
+
 def memory_ranking_top(enriched: DataFrame, k: int = 20, kind: str | None = STORAGE) -> DataFrame:
     """The first ``k`` rows of :func:`memory_ranking`.
 

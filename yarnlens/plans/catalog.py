@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from yarnlens.functions import patterns
 from yarnlens.operators import (approx, apps, extract, hosts, lifecycle, memory, metadata, models,
-                                sequences, timings)
+                                restarts, sequences, timings)
 from yarnlens.plans import jobs
 from yarnlens.session import fresh_path, use_utc
 from yarnlens.sources import timings as timing_sources
 from yarnlens.sources.app_stats import quarantined_app_stats, read_app_stats
 from yarnlens.sources.block_events import quarantined_event_lines, read_block_events
+from yarnlens.sources.container_events import read_container_events
 from yarnlens.sources.text import read_table
 from yarnlens.streaming import jobs as stream_jobs
 from yarnlens.streaming.tables import latest, stream_files
@@ -444,6 +445,19 @@ def event_history(spark: SparkSession, root: str) -> DataFrame:
     return memory.event_history(extract.block_events(_logs(spark, root)), _events(spark, root))
 
 
+def rdd_storage_report(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.rdd_storage_report(memory.of_kind(_enriched(spark, root)))
+
+
+def container_restart_chains(spark: SparkSession, root: str) -> DataFrame:
+    return restarts.restart_chains(read_container_events(read_table(spark, root, "container_events")))
+
+
+def failed_app_diagnosis(spark: SparkSession, root: str) -> DataFrame:
+    logs = _logs(spark, root)
+    return apps.failed_app_diagnosis(apps.latest_app_state(_apps(spark, root)), metadata.job_metadata(logs), extract.log_errors(logs))
+
+
 def log_message_templates(spark: SparkSession, root: str) -> DataFrame:
     return extract.log_message_templates(_logs(spark, root))
 

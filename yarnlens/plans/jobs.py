@@ -15,13 +15,18 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from yarnlens.functions import patterns
+from yarnlens.functions.columns import date_folder
 from yarnlens.operators import apps, extract, memory, metadata, timings
-from yarnlens.sources.block_events import (BLOCK_EVENT_COLUMNS, BLOCK_EVENT_SCHEMA, read_block_events,
-                                           read_stored_block_events, write_block_events)
-from yarnlens.sources.text import existing_paths, list_files, read_log_lines
+from yarnlens.session import shared_dir
+from yarnlens.sources.block_events import (BLOCK_EVENT_COLUMNS, BLOCK_EVENT_SCHEMA, quarantined_event_lines,
+                                           read_block_events,
+                                           read_stored_block_events, record_origin, write_block_events)
+from yarnlens.sources import timings as timing_sources
+from yarnlens.sources.app_stats import quarantined_app_stats, read_app_stats
+from yarnlens.sources.text import existing_paths, list_files, read_dated_lines, read_log_lines
 
 
 def select_daily_files(files: DataFrame, load_date: str | None = None,
@@ -51,6 +56,20 @@ def _publish(out: str, dates: DataFrame, events: DataFrame | None, rejects: Data
     _write_dates(dates.select("load_date", run), f"{out}/runs")
 
 
+def _publish_reports(out: str, dates: DataFrame, reports: dict[str, DataFrame]) -> None:
+    """Write one run's reports, each with a ``load_date``, then make it the valid run of its ``dates``."""
+    run = F.lit(uuid.uuid4().hex).alias("run")
+    for name, report in reports.items():
+        _write_dates(report.select("*", run), f"{out}/{name}")
+    _write_dates(dates.select("load_date", run), f"{out}/runs")
+
+
+def published_report(spark: SparkSession, out: str, name: str, schema: StructType) -> DataFrame:
+    """A report of the latest run of each date under ``out``; ``schema`` has the columns of the report."""
+    stored = spark.read.schema(StructType([*schema.fields, StructField("run", StringType())])).parquet(f"{out}/{name}")
+    return _of_valid_runs(stored, out).select(*schema.names)
+
+
 def _of_valid_runs(df: DataFrame, out: str) -> DataFrame:
     runs = df.sparkSession.read.schema("run string, load_date date").parquet(f"{out}/runs")
     return df.join(runs, ["load_date", "run"], "left_semi")
@@ -197,3 +216,67 @@ def runtime_report_job(app_reports: DataFrame, extraction: DataFrame, market: Da
     _write(comparison, f"{out}/stage_timings")
     summary = apps.app_summary(apps.app_durations(on_date(app_reports, "stats_date")))
     return summary
+
+
+def memory_reports_from_files(spark: SparkSession, root: str, out: str, load_date: str | None = None, n: int = 45) -> DataFrame:
+    """The memory reports of every load date and family, from the extractor's folders of pipe-delimited files.
+
+    Reads the storage files of all dates under ``root`` (or of one) in one plan, and publishes under ``out`` per load date
+    and family: ``memory_ranking``, ``peak_endpoints``, ``jobs_at_count`` (job groups with exactly ``n`` endpoints),
+    ``cluster_ids`` and ``quarantine`` (lines that are no events).  A date that is run again replaces all it had and no
+    other date.  Returns the ranking of the dates run.  Lines are parsed once and their values stored for the reports.
+    """
+    shared_dir(spark)
+    date = "[0-9]{4}-[0-9]{2}-[0-9]{2}" if load_date is None else load_date
+    lines = read_dated_lines(spark, root, folder=f"/(load_date=)?{date}/.*/(storage2|kind=storage)/[^/]*$")
+    lines = lines.withColumn("line_no", F.lit(None).cast("long"))
+    events = memory.enrich_events(read_block_events(lines)).select(
+        "load_date", "family", "kind", "job_type", "sscm", "dma_code", "cluster_id", "node", "port", "log_clock",
+        "size_in_bytes", "free_in_kb").checkpoint()
+    day = ["load_date", "family"]
+    endpoints = events.groupBy(*day, "job_type", "sscm", "dma_code").agg(F.count_distinct("node", "port").alias("endpoints"))
+    bad = quarantined_event_lines(lines).select(*record_origin(F.col("path")), "path", "line", "reason").drop("kind")
+    ranking = memory.memory_ranking_by_date(events)
+    _publish_reports(out, events.select("load_date").unionAll(bad.select("load_date")).distinct(), {
+        "memory_ranking": ranking,
+        "peak_endpoints": endpoints.groupBy(*day, "job_type").agg(F.max("endpoints").alias("peak_endpoints")),
+        "jobs_at_count": endpoints.where(F.col("endpoints") == n).drop("endpoints"),
+        "cluster_ids": events.where("cluster_id is not null").groupBy(*day, "cluster_id").agg(F.count(F.lit(1)).alias("events")),
+        "quarantine": bad,
+    })
+    found = published_report(spark, out, "memory_ranking", ranking.schema)
+    return found if load_date is None else found.where(F.col("load_date") == F.lit(load_date).cast("date"))
+
+
+def runtime_reports_from_files(spark: SparkSession, app_stats: str, extraction: str, market: str, stations: str, out: str,
+                               run_date: str | None = None) -> DataFrame:
+    """The run-time reports of every date, from raw files in date folders: JSON application reports and CSV stage timings.
+
+    Each argument is the folder of one kind of file; folders and dates may be missing, and a date gets the reports
+    that its files allow.  Publishes ``stage_timings``, ``app_summary`` and ``quarantine`` (records and lines that can't be
+    read) per date under ``out``.  A date that is run again replaces all it had and no other date.  Returns the stage
+    comparison of the dates run.
+    """
+    shared_dir(spark)
+    only = None if run_date is None else f"/(run_date=)?{run_date}/"
+    reports = read_dated_lines(spark, app_stats, "record", only)
+    lines = [read_dated_lines(spark, folder, "line", only) for folder in (extraction, market, stations)]
+    readers = (timing_sources.read_extraction_times, timing_sources.read_market_times, timing_sources.read_station_times)
+    stages = timings.stage_timings(*(read(part) for read, part in zip(readers, lines)))
+    summary = apps.app_summary(apps.app_durations(read_app_stats(reports)))
+    bad = quarantined_app_stats(reports).select("path", F.col("record").alias("line"), "reason")
+    fields = (timing_sources.MARKET_FIELDS, timing_sources.MARKET_FIELDS, timing_sources.STATION_FIELDS)
+    for part, names in zip(lines, fields):
+        bad = bad.unionByName(timing_sources.quarantined_run_times(part, names))
+    dates = reports.select("path")
+    for part in lines:
+        dates = dates.unionAll(part.select("path"))
+    _publish_reports(out, dates.distinct().select(date_folder("path").alias("load_date")).distinct(), {
+        "stage_timings": stages.withColumn("load_date", F.col("run_date")),
+        "app_summary": summary.withColumn("load_date", F.col("stats_date")),
+        "quarantine": bad.withColumn("load_date", date_folder("path")),
+    })
+    schema = StructType([*stages.schema.fields, StructField("load_date", DateType())])
+    found = published_report(spark, out, "stage_timings", schema)
+    chosen = found if run_date is None else found.where(F.col("load_date") == F.lit(run_date).cast("date"))
+    return chosen.drop("load_date")

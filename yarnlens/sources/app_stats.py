@@ -30,12 +30,14 @@ APP_STATS_COLUMNS = [f.name for f in APP_STATS_SCHEMA.fields]
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def _text(v: Column, field: str) -> Column:
+def json_text(v: Column, field: str) -> Column:
+    """A field of a JSON value if it is text, else NULL."""
     value = F.try_variant_get(v, f"$.{field}", "string")
     return F.when(F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant")) == "STRING", value)
 
 
-def _whole(v: Column, field: str) -> Column:
+def json_whole(v: Column, field: str) -> Column:
+    """A field of a JSON value if it is a whole number, else NULL."""
     kind = F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
     is_whole = kind.isin(*_INTEGER_TYPES) | kind.rlike(r"^DECIMAL\([0-9]+,0\)$")
     return F.when(is_whole, F.try_variant_get(v, f"$.{field}", "bigint"))
@@ -63,8 +65,8 @@ def read_app_stats(records: DataFrame) -> DataFrame:
     v = F.col("_v")
     return parsed.where(_readable(v)).select(
         date_folder("path").alias("stats_date"),
-        *[_text(v, field).alias(col) for field, col in TEXT_FIELDS.items()],
-        *[_whole(v, field).alias(col) for field, col in NUMBER_FIELDS.items()],
+        *[json_text(v, field).alias(col) for field, col in TEXT_FIELDS.items()],
+        *[json_whole(v, field).alias(col) for field, col in NUMBER_FIELDS.items()],
     )
 
 

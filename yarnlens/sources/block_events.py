@@ -83,10 +83,14 @@ def _typed(name: str, raw: F.Column) -> F.Column:
 
 
 def split_block_event_lines(lines: DataFrame) -> DataFrame:
-    """Every record line with its fields split and its field count (``_fields``, ``_n``)."""
-    fields = F.split(strip_cr("line"), r"\|", -1)
-    return lines.select("path", "line_no", "line", fields.alias("_fields"),
-                        F.size(fields).alias("_n"))
+    """Every record line with its fields split and its field count (``_fields``, ``_n``).
+
+    The fields pass through an explode of one item, as Spark would else move later
+    filters below it and split a line anew for every field that they name.
+    """
+    fields = F.explode(F.array(F.split(strip_cr("line"), r"\|", -1)))
+    return (lines.select("path", "line_no", "line", fields.alias("_fields"))
+            .withColumn("_n", F.size("_fields")))
 
 
 def read_block_events(lines: DataFrame) -> DataFrame:

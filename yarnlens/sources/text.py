@@ -150,3 +150,17 @@ def list_files(spark: SparkSession, folders: Iterable[str]) -> list[str]:
             if status.isFile() and not name.startswith(("_", ".")):
                 found.append(status.getPath().toString())
     return found
+
+
+def read_dated_lines(spark: SparkSession, root: str, column: str = "line", folder: str | None = None) -> DataFrame:
+    """``path`` and text of every line of the files anywhere under ``root``, read in splits; no rows if it doesn't exist.
+
+    Lines end at LF; a CR stays.  Date folders written by Spark (``run_date=2024-03-07``) count as plain ones
+    (``2024-03-07``).  ``folder`` is a pattern that a file's path must match; other files are not read.
+    """
+    if not existing_paths(spark, [root]):
+        return spark.createDataFrame([], f"path string, {column} string")
+    path = F.col("_metadata.file_path")
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
+    chosen = lines if folder is None else lines.where(path.rlike(folder))
+    return chosen.select(F.regexp_replace(path, "/run_date=", "/").alias("path"), F.col("value").alias(column))
