@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+import tokenizers
 
 from yarnlens.functions.components import connected_components
 from yarnlens.llm import (bpe, exact_dedup, license_scan, line_dedup, near_duplicates, packing, personal_data, quality,
@@ -57,6 +58,19 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 0 for i in range(201)} | {500: 500, 501: 500, 900: 900}
 
 
+def test_hashes_tell_regular_texts_apart_and_letters_are_those_of_the_library(spark):
+    """Two words of 4096 letters whose hashes agree in any sum modulo a power of two, and characters of recent scripts."""
+    order = [0]
+    for _ in range(12):
+        order += [1 - x for x in order]
+    one, other = ("".join(pair[x] for x in order) for pair in ("ab", "ba"))
+    rows = [(1, f"{one} {other}"), (2, "a\u1c89b1\u1c89 \U000105c0x \U00010d40\U00010d4a.")]
+    library = tokenizers.Tokenizer.from_file(TOKENIZER)
+    found = bpe.encode_documents(spark.createDataFrame(rows, "doc_id long, text string"), TOKENIZER).collect()
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in found} == {
+        i: library.encode(text, add_special_tokens=False).ids for i, text in rows}
+
+
 def test_encoding_equals_the_tokenizers_library_and_decodes_back(docs):
     from tokenizers import Tokenizer
 

@@ -17,12 +17,12 @@ from __future__ import annotations
 import heapq
 import json
 import re
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,8 +45,12 @@ CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 @lru_cache(1)
 def _kinds() -> np.ndarray:
     """White space, letter, digit or other, for every code point."""
-    kind = {"L": _LETTER, "N": _DIGIT}
-    out = np.array([kind.get(unicodedata.category(chr(i))[0], _OTHER) for i in range(0x110000)], np.uint8)
+    out = np.full(0x110000, _OTHER, np.uint8)
+    every = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
+    for kind, pattern in ((_LETTER, r"\p{L}+"), (_DIGIT, r"\p{N}+")):
+        for run in regex.finditer(pattern, every):
+            out[ord(run[0][0]): ord(run[0][-1]) + 1] = kind
+    out[0xD800:0xE000] = _OTHER
     out[WHITE_SPACE] = _WHITE
     return out
 

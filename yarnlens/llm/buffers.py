@@ -21,7 +21,10 @@ SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
 _BASE = 0x9E3779B97F4A7C15
-_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
+#: The two largest primes below 2 to the power of 31, and for each a base and a value for every byte.
+_PRIMES = (2147483647, 2147483629)
+_BASES, _CODES = (np.random.default_rng(7).integers(1 << 20, min(_PRIMES), (2, n), dtype=np.uint64) for n in (1, 256))
+_BASES = [int(x) for x in _BASES[:, 0]]
 
 
 def slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -77,31 +80,46 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_powers = np.ones((2, 1), np.uint64)
+def _powers(n: int, base: int, prime: int) -> np.ndarray:
+    """The powers 0 to ``n`` of ``base`` modulo ``prime``."""
+    out = np.ones(n + 1, np.uint64)
+    done = 1
+    while done <= n:
+        more = min(done, n + 1 - done)
+        out[done: done + more] = out[:more] * np.uint64(pow(base, done, prime)) % np.uint64(prime)
+        done += more
+    return out
+
 
+_steps: list[tuple[np.ndarray, np.ndarray]] = []
 
-def _steps(n: int) -> np.ndarray:
-    """The powers 0 to ``n`` of the hash base and of its inverse, kept for the next call."""
-    global _powers
-    if _powers.shape[1] <= n:
-        steps = np.full((2, n + 1), [[_BASE], [pow(_BASE, -1, 1 << 64)]], np.uint64)
-        steps[:, 0] = 1
-        _powers = np.cumprod(steps, axis=1, dtype=np.uint64)
-    return _powers
+
+def _steps_to(n: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each prime the powers of its base and of the base's inverse, kept for the next call."""
+    if not _steps or len(_steps[0][0]) <= n:
+        _steps[:] = [(_powers(n, base, prime), _powers(n, pow(base, -1, prime), prime)) for base, prime in zip(_BASES, _PRIMES)]
+    return _steps
 
 
 class SpanHashes:
-    """64-bit hashes of any spans of bytes (or of 64-bit values), from one prefix sum over them."""
+    """62-bit hashes of any spans of bytes (or of 64-bit values), from prefix sums modulo two primes.
+
+    Sums modulo a power of two would be quicker, but some regular texts have equal ones.
+    """
 
     def __init__(self, data: np.ndarray):
-        powers, self.inverse = _steps(len(data))
-        codes = data if data.dtype == np.uint64 else _CODES[data]
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(codes * powers[: len(data)], dtype=np.uint64, out=self.sums[1:])
+        self.sums, self.steps = [], _steps_to(len(data))
+        for (powers, _), prime, codes in zip(self.steps, _PRIMES, _CODES):
+            values = data % np.uint64(prime) if data.dtype == np.uint64 else codes[data]
+            sums = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum(values * powers[: len(data)] % np.uint64(prime), out=sums[1:])
+            self.sums.append(sums)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Equal spans of bytes get equal values, wherever they stand."""
-        return mixed((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
+        high, low = ((sums[ends] - sums[starts]) % np.uint64(prime) * inverse[starts] % np.uint64(prime)
+                     for sums, (_, inverse), prime in zip(self.sums, self.steps, _PRIMES))
+        return mixed(high << np.uint64(31) | low)
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
