@@ -107,15 +107,20 @@ def _sections(files: DataFrame, columns: Sequence[str]) -> DataFrame:
                            header.alias("_container"), "_section")
 
 
-def lines_with_container(files: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+def lines_with_container(files: DataFrame, columns: Sequence[str] = (), resumed: bool = False) -> DataFrame:
     """Every numbered line with the container whose header most recently precedes it.
 
     A header line carries its own values; a malformed header clears the
     context until the next one; context never passes between files.
-    ``columns`` are extra file-level columns to carry along.
+    ``columns`` are extra file-level columns to carry along.  With ``resumed``, the texts carry on
+    earlier parts of their files: ``lines_before`` counts the lines of those and ``last_container`` is what they end with.
     """
+    carried = ["lines_before", "last_container"] if resumed else []
     sections = _sections(files.withColumnRenamed("path", "source_file"),
-                         ["source_file", *columns])
+                         ["source_file", *columns, *carried])
+    if resumed:
+        sections = sections.withColumns({"_start": F.col("_start") + F.col("lines_before"),
+                                         "_container": F.coalesce("_container", "last_container")})
     exploded = sections.select("source_file", *columns, "_start", "_container",
                                F.posexplode_outer(F.split("_section", "\n", -1)).alias("_p", "line"))
     return exploded.where(F.col("_p").isNotNull()).select(
@@ -216,16 +221,16 @@ def with_line_events(lines: DataFrame, kinds: Iterable[str] = KINDS) -> DataFram
 
 
 def block_events(files: DataFrame, kinds: Iterable[str] = KINDS,
-                 run_date: str | None = None) -> DataFrame:
+                 run_date: str | None = None, resumed: bool = False) -> DataFrame:
     """Typed block-memory events of every accepted log file.
 
     Each event carries the file's job identity (from its path), its container
     (from the latest header) and its line number.  ``kinds`` picks
     ``estimate`` and/or ``storage`` (any case); other values give no events.
     ``run_date`` is the job date of ``ScRef`` files (default: the load date).
+    ``resumed`` is for later parts of files, as in :func:`lines_with_container`.
     """
-    accepted = accepted_files(files, run_date)
-    lines = lines_with_container(accepted.select("path", "content", *JOB_COLUMNS), JOB_COLUMNS)
+    lines = lines_with_container(accepted_files(files, run_date), JOB_COLUMNS, resumed)
     candidates = lines.where(F.col("line").contains(patterns.ESTIMATE_MARKER)
                              | F.col("line").contains(patterns.STORAGE_MARKER))
     events = with_line_events(candidates, kinds).select("*", F.explode_outer("_events").alias("_e")).where("_e.kind is not null")
@@ -261,6 +266,13 @@ def log_level_counts(files: DataFrame, run_date: str | None = None) -> DataFrame
             .agg(F.count(F.lit(1)).alias("lines")))
 
 
+def last_container(content: Column) -> Column:
+    """The fields of a text's last header line, as in :func:`header_fields`; NULL without a header."""
+    headers = F.filter(_lines_of(content), lambda line: line.contains(patterns.HEADER_MARKER))
+    last = F.try_element_at(headers, F.lit(-1))
+    return F.when(last.isNotNull(), header_fields(strip_cr(last)))
+
+
 def line_count(content: Column) -> Column:
     """Number of lines of a file, as :func:`numbered_lines` counts them, without
     splitting it: the LF characters, plus one for a last line without LF."""

@@ -387,6 +387,12 @@ def runtime_report_job(spark: SparkSession, root: str, run_date: str | None = No
                                    fresh_path(spark, "runtime-report"), run_date)
 
 
+def rolling_memory_report(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_path(spark, "rolling-memory")
+    jobs.add_to_rolling_memory_report(_enriched(spark, root), out)
+    return jobs.rolling_memory_report(spark, out)
+
+
 # --- streams -----------------------------------------------------------------------------
 
 def _table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:

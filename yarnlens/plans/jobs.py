@@ -19,7 +19,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from yarnlens.functions import patterns
 from yarnlens.functions.columns import date_folder
-from yarnlens.operators import apps, extract, memory, metadata, timings
+from yarnlens.operators import apps, extract, memory, metadata, rolling, timings
 from yarnlens.session import shared_dir
 from yarnlens.sources.block_events import (BLOCK_EVENT_COLUMNS, BLOCK_EVENT_SCHEMA, quarantined_event_lines,
                                            read_block_events,
@@ -280,3 +280,20 @@ def runtime_reports_from_files(spark: SparkSession, app_stats: str, extraction:
     found = published_report(spark, out, "stage_timings", schema)
     chosen = found if run_date is None else found.where(F.col("load_date") == F.lit(run_date).cast("date"))
     return chosen.drop("load_date")
+
+
+def add_to_rolling_memory_report(enriched: DataFrame, out: str) -> None:
+    """Store what the rolling report needs of the load dates in ``enriched``, replacing what it had of them.
+
+    Only these events are read.  Rows that are no storage events or have no load date don't count.
+    """
+    storage = memory.of_kind(enriched).where("load_date is not null")
+    totals = rolling.daily_totals(storage)
+    _publish_reports(out, storage.select("load_date").distinct(), {"totals": totals, "members": rolling.daily_members(storage)})
+
+
+def rolling_memory_report(spark: SparkSession, out: str) -> DataFrame:
+    """Memory activity per load date and job group over the last 7 and 28 days, from the stored results of each day."""
+    group = "load_date date, job_type string, sscm string, dma_code string"
+    read = lambda name, columns: published_report(spark, out, name, StructType.fromDDL(f"{group}, {columns}"))
+    return rolling.over_days(read("totals", "events long, size_bytes double"), read("members", "kind string, name string, port int"))

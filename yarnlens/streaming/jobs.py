@@ -56,6 +56,53 @@ def incremental_log_ingest(files: DataFrame, out: str, run_date: str | None = No
     run_to_end(files.writeStream.foreachBatch(per_batch), f"{out}/_checkpoint")
 
 
+#: What is kept of each file between its deliveries: the number of its next piece, the lines so far, the container
+#: that they end with, and the text after the last line break.
+_PROGRESS = ("path string, next_piece long, lines_before long, tail string, "
+             "last_container struct<container_id: string, container_host: string, container_port: int>")
+
+
+def growing_log_ingest(pieces: DataFrame, out: str, run_date: str | None = None) -> None:
+    """Extract block events from log files that are still being written, until no new piece is left.
+
+    ``pieces`` is a stream of ``path, number, last, text``: consecutive parts of each file, numbered from 0 and cut
+    anywhere, ``last`` true for a file's final one.  A file's pieces must arrive in order; several may come at once, and
+    pieces that came before are skipped.  Only new text is read: a table keyed by path keeps each file's line
+    number, container and unfinished line, bucketed by load date, so files that are finished are not touched again.
+    A batch that is repeated after a stop starts from the same rows and replaces what it wrote.  Results are those of
+    :func:`incremental_log_ingest`; a rejected file is written once, with its first piece.
+    """
+    day = F.regexp_extract("path", "/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
+    progress = KeyedTable(pieces.sparkSession, f"{out}/progress", ["path"], F.when(day != "", day).otherwise("undated"))
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        before = progress.rows_before(batch.select("path"), batch_id)
+        if before is None:
+            before = batch.sparkSession.createDataFrame([], _PROGRESS)
+        known = before.withColumnRenamed("path", "_path")
+        new = (batch.join(known.select("_path", "next_piece"), F.col("path") == F.col("_path"), "left")
+               .where("next_piece is null or number >= next_piece")
+               .groupBy("path").agg(F.array_sort(F.collect_list(F.struct("number", "text"))).alias("parts"),
+                                    F.bool_or("last").alias("last"), F.max("number").alias("number")))
+        text = F.concat(F.coalesce("tail", F.lit("")), F.array_join(F.col("parts.text"), ""))
+        joined = new.join(known, F.col("path") == F.col("_path"), "left").select(
+            "path", "last", "number", "last_container", F.coalesce("lines_before", F.lit(0)).alias("lines_before"),
+            F.col("_path").isNull().alias("first"), text.alias("text"))
+        open_line = F.when(F.col("last"), "").otherwise(F.substring_index("text", "\n", -1))
+        whole = F.left("text", F.length("text") - F.length("tail"))
+        files = joined.withColumn("tail", open_line).withColumn("content", whole).drop("text").persist()
+        events = extract.block_events(files, extract.KINDS, run_date, resumed=True)
+        events.write.mode("overwrite").parquet(f"{out}/events/batch={batch_id}")
+        metadata.rejected_files(files.where("first")).write.mode("overwrite").parquet(f"{out}/rejects/batch={batch_id}")
+        progress.replace_rows(files.select(
+            "path", (F.col("number") + 1).alias("next_piece"),
+            (F.col("lines_before") + extract.line_count(F.col("content"))).alias("lines_before"), "tail",
+            F.coalesce(extract.last_container(F.col("content")), "last_container").alias("last_container")), batch_id)
+        files.unpersist()
+
+    run_to_end(pieces.writeStream.foreachBatch(per_batch), f"{out}/_checkpoint")
+
+
 def ingested_events(spark: SparkSession, out: str) -> DataFrame:
     """The events written by :func:`incremental_log_ingest`."""
     return spark.read.parquet(f"{out}/events").select(*extract.BLOCK_EVENT_COLUMNS)

@@ -112,6 +112,10 @@ class KeyedTable:
         current = self._read_paths(sorted(p for n, p in latest.items() if n in names))
         return tagged.drop("_bucket"), current
 
+    def rows_before(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
+        """What the table held before a batch, at least in the buckets that the batch touches; None if nothing."""
+        return self._touched(batch, batch_id)[1]
+
     def _write(self, df: DataFrame, batch_id: int) -> None:
         (df.withColumn("_bucket", self.bucket.cast("string"))
          .write.mode("overwrite").partitionBy("_bucket")
