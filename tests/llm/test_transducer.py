@@ -12,7 +12,9 @@ import tiktoken
 from yarnlens.llm import transducer as t
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-ODD = ["", " ", "don't  stop\n\n  now", "漢字かな交じり文 12345", "Ᲊ́ é", "x" * 3000, "<|endoftext|>", "\U0001f468‍\U0001f469 ok", "\x00\x01"]
+#: The split pattern as published with the vocabulary.
+PUBLISHED = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+ODD = ["it's I'll 'tis we've'd 's", "", " ", "don't  stop\n\n  now", "漢字かな交じり文 12345", "Ᲊ́ é", "x" * 3000, "<|endoftext|>", "\U0001f468‍\U0001f469 ok", "\x00\x01"]
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +25,7 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def library(ranks):
-    return tiktoken.Encoding("own", pat_str=t.PIECES, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=PUBLISHED, mergeable_ranks=ranks, special_tokens={})
 
 
 def test_ids_equal_the_library(ranks, library, monkeypatch):
@@ -31,7 +33,7 @@ def test_ids_equal_the_library(ranks, library, monkeypatch):
     machine, rng = t.Transducer(ranks), random.Random(8)
     texts = ODD + ["".join(rng.choices(a, k=rng.randrange(60))) for a in ("ab", "aeiourstln ", "漢字かな", "0123 ,.!", "éèêçabc'") for _ in range(300)]
     for text in texts:
-        found = [i for piece in regex.findall(t.PIECES, text) for i in machine.encode(piece.encode())]
+        found = [i for piece in regex.findall(t.PIECES, text, regex.V1) for i in machine.encode(piece.encode())]
         assert found == library.encode_ordinary(text), text
 
 

@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 from yarnlens.llm.bpe import share_vocabulary
 from yarnlens.llm.buffers import slices
 
-#: How the vocabulary's texts are cut into pieces, as published with it: contractions, words, numbers, marks, white space.
-PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How texts are cut into pieces: words, numbers, contractions, marks, white space.  It matches what the pattern published
+#: with the vocabulary does, with the commonest pieces first and no way back into a finished run.
+PIECES = r""" ?\p{L}++| ?\p{N}++|'(?:[stmd]|re|ve|ll)| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
 #: States, and pieces with their ids, that a task remembers before it starts afresh.
 REMEMBERED = 200_000
 #: Ids that are decoded at a time.
@@ -193,7 +194,7 @@ def encode_with_ranks(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_
     name = share_vocabulary(docs, ranks)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machine, pieces = _transducer(name), regex.compile(PIECES).findall
+        machine, pieces = _transducer(name), regex.compile(PIECES, regex.V1).findall
         known = machine.pieces
         for batch in (part for whole in batches for part in slices(whole, "text")):
             bounds, parts = [0], []
