@@ -201,6 +201,21 @@ def test_personal_data_is_found_learned_and_masked(spark):
     assert found[21] is None and found[22] == rows[10][1] and found[23] == "call <phone> é <card>"
 
 
+def test_a_text_full_of_numbers_is_masked_across_blocks(spark):
+    """Invented addresses and numbers, many more than one block holds."""
+    text = " ".join(f"é{i} 10.0.{i % 256}.{i // 256 % 256} no. {i + 10**6}" for i in range(6_000))
+    found = personal_data.mask_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().text
+    assert re.sub(r"no\. ([0-9]+|<identifier>)", "no.", found) == " ".join(f"é{i} <ip> no." for i in range(6_000))
+
+
+def test_tokens_that_overlap_known_formats_are_left_out(spark):
+    chance = random.Random(3)
+    spans = sorted({(chance.randrange(2), s, s + chance.randrange(1, 9), chance.random() < 0.4) for s in chance.choices(range(200), k=90)})
+    found = personal_data._apart(spark.createDataFrame(spans, "key long, start int, end int, known boolean")).collect()
+    free = [x for x in spans if x[3] or not any(y[3] and x[0] == y[0] and y[1] < x[2] and y[2] > x[1] for y in spans)]
+    assert sorted(map(tuple, found)) == free and len(free) < len(spans)
+
+
 def test_words_before_any_known_identifier_are_learned(spark):
     """All addresses and numbers here are invented."""
     names = ("ann", "bob", "cyd", "dee", "eve", "fay", "gus", "hal")

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yarnlens.llm.joins import split_by_key
@@ -35,25 +35,39 @@ KINDS = (*FORMATS, LEARNED)
 
 #: Tokens with a digit; those with enough digits may be identifiers.
 _TOKEN = r"(?<![A-Za-z0-9._:/@+-])(?=[A-Za-z._:/@+-]*+[0-9])[A-Za-z0-9._:/@+-]++"
+#: Long lists are built in blocks of so many items, as each item added to a list copies it.
+BLOCK = 512
 _SPAN = "struct<start: int, kind: int, end: int>"
 _NAMED = "struct<start: int, end: int, name: string, contexts: array<string>>"
 
 
+def _blocks(items: Column) -> Column:
+    """A list cut into lists of :data:`BLOCK` items; an empty list gives one empty block."""
+    starts = lambda x: F.sequence(F.lit(0), F.greatest(F.size(x) - 1, F.lit(0)), F.lit(BLOCK))
+    # The list stands in a list of its own, so that it is computed once and not for every block.
+    return F.transform(F.array(items), lambda x: F.transform(starts(x), lambda i: F.slice(x, i + 1, BLOCK)))[0]
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """``found, before, start, end`` of all matches: text, up to 80 characters before it, and character places."""
     gaps, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("before"), found.alias("found"))
-    empty = F.array().cast("array<struct<found: string, before: string, start: int, end: int>>")
+    row_type = "struct<found: string, before: string, start: int, end: int>"
+    state = lambda at, last, rows: F.struct(at.alias("at"), last.alias("last"), rows.alias("rows"))
 
     def step(so_far: Column, pair: Column) -> Column:
         start = so_far["at"] + F.char_length(pair["before"])
         end = start + F.char_length(pair["found"])
         before = F.right(F.concat(so_far["last"], pair["before"]), F.lit(80))
         row = F.struct(pair["found"].alias("found"), before.alias("before"), start.alias("start"), end.alias("end"))
-        last = F.right(F.concat(so_far["last"], pair["before"], pair["found"]), F.lit(80))
-        return F.struct(end.alias("at"), last.alias("last"), F.array_append(so_far["rows"], row).alias("rows"))
+        return state(end, F.right(F.concat(so_far["last"], pair["before"], pair["found"]), F.lit(80)), F.array_append(so_far["rows"], row))
 
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.lit("").alias("last"), empty.alias("rows")), step, lambda x: x["rows"])
+    def block(so_far: Column, own: Column) -> Column:
+        fresh = state(so_far["at"], so_far["last"], F.array().cast(f"array<{row_type}>"))
+        return F.aggregate(own, fresh, step, lambda x: state(x["at"], x["last"], F.array_append(so_far["rows"], x["rows"])))
+
+    none = state(F.lit(0), F.lit(""), F.array().cast(f"array<array<{row_type}>>"))
+    return F.aggregate(_blocks(pairs), none, block, lambda x: F.flatten(x["rows"]))
 
 
 def _valid(kind: str, found: Column) -> Column:
@@ -117,15 +131,25 @@ def trusted_contexts(seen: DataFrame, rounds: int = 3, least_names: int = 3, tru
     return contexts.where(F.col("trust") >= trust).select("context")
 
 
+def _apart(spans: DataFrame) -> DataFrame:
+    """``spans`` less the tokens that overlap something with a known format in the same text."""
+    of_text = Window.partitionBy("key")
+    before = F.max(F.when(F.col("known"), F.col("end"))).over(of_text.orderBy("start").rangeBetween(Window.unboundedPreceding, 0))
+    after = F.min(F.when(F.col("known"), F.col("start"))).over(of_text.orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0))
+    # A known span begins up to the token's start and must end by then, or it begins later and must not do so within the token.
+    sides = spans.withColumn("before", before).withColumn("after", after)
+    free = (F.coalesce("before", F.lit(0)) <= F.col("start")) & (F.coalesce("after", "end") >= F.col("end"))
+    return sides.where(F.col("known") | free).drop("before", "after")
+
+
 def _learned_spans(docs: DataFrame, least_digits: int) -> DataFrame:
     """``key, learned``: spans of learned identifiers by the hash of the text, for texts that have some."""
     text = F.col("text")
     rows = docs.where(text.rlike("[0-9@]")).select(
         F.xxhash64("text").alias("key"), _known(text, lambda _, x: _named(x), _NAMED).alias("seeds"), _candidates(text, least_digits).alias("rows"))
-    apart = F.filter("rows", lambda x: ~F.exists("seeds", lambda s: (s["start"] < x["end"]) & (s["end"] > x["start"])))
     marked = lambda column, known: F.transform(column, lambda x: F.struct(x.alias("x"), F.lit(known).alias("known")))
-    flat = rows.select("key", F.explode(F.concat(marked(F.col("seeds"), True), marked(apart, False))).alias("row"))
-    flat = flat.select("key", "row.x.*", "row.known").distinct().checkpoint()
+    flat = rows.select("key", F.explode(F.concat(marked("seeds", True), marked("rows", False))).alias("row"))
+    flat = _apart(flat.select("key", "row.x.*", "row.known").distinct()).checkpoint()
     trusted = trusted_contexts(flat.select(F.explode("contexts").alias("context"), "name", "known"))
     new = flat.where(~F.col("known")).select("key", "start", "end", F.explode("contexts").alias("context")).join(trusted, "context")
     span = F.struct("start", F.lit(len(FORMATS)).alias("kind"), "end")
@@ -161,15 +185,23 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     found = with_spans(docs, text_col)
     names = F.array(*(F.lit(f"<{kind}>") for kind in KINDS))
+    state = lambda at, out: F.struct(at.alias("at"), out.alias("out"))
+
+    def block(so_far: Column, own: Column) -> Column:
+        """Adds the text from the last span's end up to the end of this block's spans."""
+        begin = so_far["at"]
+        part = F.substring(F.col("text"), begin + 1, F.greatest(F.array_max(F.transform(own, lambda x: x["end"])) - begin, F.lit(0)))
+
+        def step(done: Column, x: Column) -> Column:
+            before = F.substring(done["part"], done["at"] - begin + 1, x["start"] - done["at"])
+            out = F.when(x["start"] >= done["at"], F.concat(done["out"], before, names[x["kind"]])).otherwise(done["out"])
+            return F.struct(F.greatest(done["at"], x["end"]).alias("at"), out.alias("out"), done["part"].alias("part"))
 
-    def step(so_far: Column, x: Column) -> Column:
-        before = F.substring(F.col("text"), so_far["at"] + 1, x["start"] - so_far["at"])
-        fresh = x["start"] >= so_far["at"]
-        return F.struct(F.greatest(so_far["at"], x["end"]).alias("at"),
-                        F.when(fresh, F.concat(so_far["out"], before, names[x["kind"]])).otherwise(so_far["out"]).alias("out"))
+        fresh = F.struct(begin.alias("at"), F.lit("").alias("out"), part.alias("part"))
+        return F.aggregate(own, fresh, step, lambda x: state(x["at"], F.array_append(so_far["out"], x["out"])))
 
     spans = F.array_sort(F.concat("known", "learned"))
-    masked = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                         lambda x: F.concat(x["out"], F.substring(F.col("text"), x["at"] + 1, F.char_length("text") - x["at"])))
+    masked = F.aggregate(_blocks(spans), state(F.lit(0), F.array().cast("array<string>")), block, lambda x: F.concat(
+        F.array_join(x["out"], ""), F.substring(F.col("text"), x["at"] + 1, F.char_length("text"))))
     text = F.when((F.size("known") + F.size("learned") > 0), masked).otherwise(F.col("row")[text_col])
     return found.select(*(text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))
