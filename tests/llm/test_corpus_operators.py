@@ -168,6 +168,19 @@ def test_lines_with_a_tenth_of_their_words_edited_are_alike(spark):
     assert [found[i].text != "" for i in range(len(rows))] == stay
 
 
+def test_no_line_at_the_edit_limit_is_missed(spark):
+    """Invented lines, each with a copy that has as many words replaced, at random places, as alike lines may have."""
+    chance, rows = random.Random(8), []
+    for i in range(600):
+        line = words(9000 + i, chance.choice((10, 20, 30, 40, 70, 150)))
+        near = list(line)
+        for j in chance.sample(range(len(line)), len(line) // 10):
+            near[j] = "edited"
+        rows += [" ".join(line), " ".join(near)]
+    found = by_id(line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")))
+    assert [i for i in range(len(rows)) if (found[i].text == "") != (i % 2 == 1)] == []
+
+
 def edits_of(left, right):
     """Edit distance by the plain table."""
     row = list(range(len(right) + 1))
