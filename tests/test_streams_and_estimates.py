@@ -201,3 +201,15 @@ def test_a_long_chain_of_hosts_is_one_pool(spark):
     rows = [(f"h{i + j:03d}", "1", str(i)) for i in range(60) for j in (0, 1)] + [("z", "1", "z"), (None, "1", "3")]
     found = {r.node: r.group_id for r in host_groups(spark.createDataFrame(rows, "node string, cluster_id string, app_id string")).collect()}
     assert found == {**{f"h{i:03d}": "h000" for i in range(61)}, "z": "z"}
+
+
+def test_run_time_features_broadcast_no_table_of_applications(spark):
+    """One made-up application; its tables are small enough to be broadcast by default."""
+    events = spark.sql("""select 'storage' as kind, string(17 + id) as cluster_id, '0001' as app_id, timestamp'2024-01-01 00:00:00' as log_ts,
+                          'n' as node, 1 as port, 'Added' as action, 5.0D as size_in_bytes from range(1)""")
+    state = spark.sql("""select concat('application_', 17 + id, '_0001') as id, 'SC_x_m' as name, 10L as started_time, 30L as finished_time
+                         from range(1)""")
+    features = models.app_runtime_features(events, state)
+    row = features.first()
+    assert (row.executors, row.early_events, row.early_bytes, row.elapsed_ms) == (1, 1, 5.0, 20)
+    assert "Broadcast" not in features._jdf.queryExecution().executedPlan().toString()

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from yarnlens.operators.apps import application_id
 from yarnlens.functions.ordering import join_back
+from yarnlens.session import shared_dir
 
 
 def app_runtime_features(enriched: DataFrame, state: DataFrame,
@@ -29,13 +30,14 @@ def app_runtime_features(enriched: DataFrame, state: DataFrame,
 
     ``executors`` counts distinct endpoints in its storage events; the early
     features are its storage events and bytes added in the first
-    ``early_minutes`` after its first logged event.
+    ``early_minutes`` after its first logged event.  Both joins are merge joins,
+    so no table of applications is gathered on the driver to be broadcast.
     """
     storage = enriched.where((F.col("kind") == "storage") & F.col("cluster_id").isNotNull()
                              & F.col("app_id").isNotNull())
     storage = storage.withColumn("id", application_id())
     first = storage.groupBy("id").agg(F.min("log_ts").alias("_first_ts"))
-    timed = join_back(storage, first, ["id"])
+    timed = join_back(storage, first.hint("merge"), ["id"])
     early = (F.col("log_ts").isNotNull()
              & (F.col("log_ts") < F.col("_first_ts") + F.expr(f"INTERVAL {int(early_minutes)} MINUTES")))
     activity = timed.groupBy("id").agg(
@@ -51,7 +53,7 @@ def app_runtime_features(enriched: DataFrame, state: DataFrame,
                         F.lit("none"))
     apps = finished.select("id", family.alias("family"), market.alias("market"),
                            (F.col("finished_time") - F.col("started_time")).alias("elapsed_ms"))
-    joined = apps.join(activity, "id", "left").fillna(
+    joined = apps.join(activity.hint("merge"), "id", "left").fillna(
         {"executors": 0, "early_events": 0, "early_bytes": 0.0})
     held_out = (F.abs(F.xxhash64("id")) % 5) == 0
     return joined.withColumn("split", F.when(held_out, F.lit("test")).otherwise(F.lit("train")))
@@ -63,8 +65,10 @@ def app_runtime_model(features: DataFrame, reg_param: float = 0.1) -> DataFrame:
     The model is a regularised linear regression on log run time, with job
     family and market one-hot encoded and executors and early activity as
     log-scaled numbers.  Returns ``id, split, elapsed_ms, predicted_ms``
-    with the features.
+    with the features, which are checkpointed, as fitting reads them several times.
     """
+    shared_dir(features.sparkSession)
+    features = features.checkpoint()
     prepared = features.withColumns({
         "label": F.log1p(F.col("elapsed_ms").cast("double")),
         "log_executors": F.log1p(F.col("executors").cast("double")),
