@@ -203,3 +203,13 @@ def test_extraction_plan_is_one_scan_and_no_shuffle(spark, scratch):
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("FileScan") == 1
+
+
+def test_last_header_and_line_count_equal_a_split_into_lines(spark):
+    """Invented texts with headers anywhere, two markers in one line, and all line ends."""
+    texts = ["", "\n", "Container:", "a\nb", "a\r\nx Container: 1\r\n", "Container: 1\nb Container: é Container: 2 c\nd\n\n", "é\nContainer: 3\r"]
+    files = spark.createDataFrame([(t,) for t in texts], "content string")
+    found = files.select("content", extract.last_header(F.col("content")).alias("header"), extract.line_count(F.col("content")).alias("lines")).collect()
+    for r in found:
+        lines = [x.removesuffix("\r") for x in r.content.removesuffix("\n").split("\n")] if r.content else []
+        assert (r.header, r.lines) == (next((x for x in reversed(lines) if "Container:" in x), None), len(lines))

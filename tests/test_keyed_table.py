@@ -31,3 +31,12 @@ def test_each_span_of_versions_starts_with_the_whole_table(spark, scratch):
         table.replace_rows(spark.createDataFrame([(batch, "a")], "k int, v string"), batch)
     assert table._versions() == [table.SPAN + 2, table.SPAN + 3]
     assert sorted(r.k for r in table.read().collect()) == [0, 1, table.SPAN + 2, table.SPAN + 3]
+
+
+def test_a_version_has_few_files_however_many_tasks_hold_its_rows(spark, scratch):
+    """Every task holds rows of every bucket, yet a bucket isn't written once per task."""
+    table = KeyedTable(spark, f"{scratch}/state", ["id"], F.col("id") % 5)
+    rows = spark.range(400).repartition(16)
+    table.replace_rows(rows, 0)
+    assert len(table.read().inputFiles()) == 5
+    assert table.read().count() == 400

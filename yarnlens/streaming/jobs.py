@@ -90,14 +90,16 @@ def growing_log_ingest(pieces: DataFrame, out: str, run_date: str | None = None)
             F.col("_path").isNull().alias("first"), text.alias("text"))
         open_line = F.when(F.col("last"), "").otherwise(F.substring_index("text", "\n", -1))
         whole = F.left("text", F.length("text") - F.length("tail"))
-        files = joined.withColumn("tail", open_line).withColumn("content", whole).drop("text").persist()
+        files = joined.withColumn("tail", open_line).withColumn("content", whole).drop("text")
+        # Texts are searched once; the progress is then made of these short values.
+        files = files.withColumns({"lines": extract.line_count(F.col("content")), "last_header": extract.last_header(F.col("content"))}).persist()
         events = extract.block_events(files, extract.KINDS, run_date, resumed=True)
         events.write.mode("overwrite").parquet(f"{out}/events/batch={batch_id}")
         metadata.rejected_files(files.where("first")).write.mode("overwrite").parquet(f"{out}/rejects/batch={batch_id}")
         progress.replace_rows(files.select(
             "path", (F.col("number") + 1).alias("next_piece"),
-            (F.col("lines_before") + extract.line_count(F.col("content"))).alias("lines_before"), "tail",
-            F.coalesce(extract.last_container(F.col("content")), "last_container").alias("last_container")), batch_id)
+            (F.col("lines_before") + F.col("lines")).alias("lines_before"), "tail",
+            F.when(F.col("last_header").isNull(), F.col("last_container")).otherwise(extract.header_fields(F.col("last_header"))).alias("last_container")), batch_id)
         files.unpersist()
 
     run_to_end(pieces.writeStream.foreachBatch(per_batch), f"{out}/_checkpoint")

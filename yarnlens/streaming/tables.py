@@ -117,7 +117,8 @@ class KeyedTable:
         return self._touched(batch, batch_id)[1]
 
     def _write(self, df: DataFrame, batch_id: int) -> None:
-        (df.withColumn("_bucket", self.bucket.cast("string"))
+        # Tasks that each hold rows of all buckets would write a small file for every bucket.
+        (df.withColumn("_bucket", self.bucket.cast("string")).hint("rebalance", "_bucket")
          .write.mode("overwrite").partitionBy("_bucket")
          .parquet(f"{self.root}/version={batch_id}"))
 
