@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -280,3 +281,17 @@ def test_empty_tables(docs):
                    near_duplicates.near_duplicate_groups(none), line_dedup.drop_repeated_lines(none),
                    suffix_dedup.remove_repeated_passages(none), personal_data.mask_personal_data(none)):
         assert result.count() == 0
+
+
+def test_training_needs_few_bytes_for_each_subword():
+    """Invented texts of random letters, so that nearly every subword is a new one."""
+    import pyarrow as pa
+
+    draw = np.random.default_rng(4)
+    texts = ["".join(map(chr, x)) for x in draw.choice([32, *range(97, 123)], (400, 4000))]
+    entries = sum(len(toxicity.bags(pa.array(texts[i: i + 50]))[0]) for i in range(0, 400, 50))
+    tracemalloc.start()
+    toxicity.fit(texts, [i % 2 for i in range(400)], steps=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 32 * entries

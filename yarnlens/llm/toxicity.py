@@ -106,14 +106,8 @@ def fit(texts: list[str], toxic: list[int], steps: int = 120, batch: int = 128,
     buckets = 1 << BUCKET_BITS
     if len(set(toxic)) < 2:
         return ToxicityModel(np.zeros(buckets, np.float32), float(np.log(share / (1 - share))))
-    parts = [bags(pa.array(texts[i: i + 64])) for i in range(0, len(texts), 64)]
-    rows = np.concatenate([r + np.int32(64 * i) for i, (r, _, _) in enumerate(parts)])
-    cols, value = (np.concatenate([p[i] for p in parts]) for i in (1, 2))
-    del parts
-    value = value / np.maximum(np.bincount(rows, value, len(texts)), 1).astype(np.float32)[rows]
-    live = np.bincount(cols, minlength=buckets)[cols] >= min(least_texts, 1 + len(texts) // 50)
-    rows, cols, value = rows[live], cols[live], gain * value[live]
-    first = np.searchsorted(rows, np.arange(len(texts) + 1))
+    first, cols, value, live = _shares(texts, min(least_texts, 1 + len(texts) // 50))
+    value *= np.float32(gain)
 
     draw, y = np.random.default_rng(seed), np.array(toxic, np.float32)
     vectors = draw.normal(0, 0.1, (buckets, WIDTH)).astype(np.float32)
@@ -150,10 +144,36 @@ def fit(texts: list[str], toxic: list[int], steps: int = 120, batch: int = 128,
             norm = np.sqrt((vectors * vectors).sum(1, keepdims=True))
             vectors *= np.maximum(0, 1 - shrink * left / np.maximum(norm, 1e-9))
     pull = vectors @ (softmax[:-1, 1] - softmax[:-1, 0])
-    pull[np.bincount(cols, minlength=buckets) == 0] = 0
-    return ToxicityModel(
-        (gain * pull).astype(np.float32),
-        -_best_split(np.bincount(rows, pull[cols] * value, len(texts))[spare], y[spare], clean_weight))
+    pull[~live] = 0
+    score = np.zeros(len(texts))
+    for i in range(len(texts)):
+        own = slice(first[i], first[i + 1])
+        score[i] = np.bincount(np.zeros(first[i + 1] - first[i], np.int64), pull[cols[own]] * value[own], 1)[0]
+    return ToxicityModel((gain * pull).astype(np.float32), -_best_split(score[spare], y[spare], clean_weight))
+
+
+def _shares(texts: list[str], least_texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's buckets with their shares of its subwords, text after text, and which buckets are in enough texts.
+
+    Gives the texts' bounds, buckets and shares, and the mask of used buckets.  A few texts are
+    worked on at a time and a bucket takes two bytes, so that training needs little memory.
+    """
+    parts, sizes, spread = [], [np.zeros(1, np.int64)], np.zeros(1 << BUCKET_BITS, np.int64)
+    for i in range(0, len(texts), 64):
+        rows, cols, value = bags(pa.array(texts[i: i + 64], pa.string()))
+        value = value / np.maximum(np.bincount(rows, value, 64), 1).astype(np.float32)[rows]
+        spread += np.bincount(cols, minlength=len(spread))
+        parts.append((np.bincount(rows, minlength=len(texts[i: i + 64])), cols.astype(np.uint16), value))
+    live = spread >= least_texts
+    total = int(spread[live].sum())
+    all_cols, all_value, at = np.empty(total, np.uint16), np.empty(total, np.float32), 0
+    for i, (size, cols, value) in enumerate(parts):
+        used = live[cols]
+        rows = np.repeat(np.arange(len(size)), size)[used]
+        sizes.append(np.bincount(rows, minlength=len(size)))
+        all_cols[at: at + len(rows)], all_value[at: at + len(rows)] = cols[used], value[used]
+        at, parts[i] = at + len(rows), None
+    return np.cumsum(np.concatenate(sizes)), all_cols, all_value, live
 
 
 def _best_split(score: np.ndarray, toxic: np.ndarray, clean_weight: float) -> float:
