@@ -295,3 +295,13 @@ def test_training_needs_few_bytes_for_each_subword():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 32 * entries
+
+
+def test_unlike_sets_with_common_rare_shingles_are_not_paired(spark):
+    """Shingles come in several documents each, but only two documents are alike enough."""
+    draw = random.Random(8)
+    rows = [(i, draw.sample(range(1500), 100)) for i in range(60)]
+    rows.append((60, rows[3][1][:93] + list(range(2000, 2007))))
+    sets = spark.createDataFrame(rows, "doc_id long, shingles array<long>")
+    pairs = near_duplicates._sharing_rare_shingles(sets.selectExpr("doc_id", "doc_id as group"), sets, 85)
+    assert [tuple(r) for r in pairs.collect()] == [(3, 60)]

@@ -40,6 +40,8 @@ REGION = 32
 NEIGHBOURS = 4
 #: How far the estimated similarity of candidates may lie below the threshold (over four standard deviations).
 SLACK = 0.18
+#: Bits of a set's parities, a multiple of 64.
+PARITIES = 512
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
@@ -209,21 +211,44 @@ def _crowded(sets: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(full, ["tree", "prefix"], "left_semi").select("doc_id", "group").distinct()
 
 
+def _parities(sets: DataFrame) -> DataFrame:
+    """``doc_id, parity``: for each of :data:`PARITIES` hash values, whether an odd number of the set's shingles has it.
+
+    Two sets differ in at least as many shingles as their parities differ in bits.
+    """
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                lists = part.column("shingles")
+                rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+                bit = b.mixed(lists.flatten().to_numpy().view(np.uint64)) % np.uint64(PARITIES)
+                odd = np.bincount(rows * PARITIES + bit.astype(np.int64), minlength=len(lists) * PARITIES) & 1
+                packed = pa.array(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                bounds = pa.array(np.arange(len(lists) + 1, dtype=np.int32) * (PARITIES // 64))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(bounds, packed)], ["doc_id", "parity"])
+
+    return sets.select("doc_id", "shingles").mapInArrow(measure, "doc_id long, parity array<long>")
+
+
 def _sharing_rare_shingles(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` from different groups that share one of their rarest shingles.
+    """Pairs ``a, b`` from different groups that share one of their rarest shingles and may be alike.
 
     Similar sets of which one has ``n`` shingles share ``percent`` of these at least, so they
     have one in common among the rarest of each, one more than may differ: no pair is lost.
+    Pairs whose parities differ in more bits than alike sets may differ in shingles are left out.
     """
     flat = sets.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     counts = flat.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
     rare = flat.join(counts, "shingle").groupBy("doc_id", "size").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("all"))
     most = F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1
     rare = rare.select("doc_id", "size", F.explode(F.slice("all", 1, most)).alias("x")).where("x.n > 1")
-    rare = rare.join(crowd, "doc_id").select("doc_id", "size", "group", "x.shingle").checkpoint()
+    rare = rare.join(crowd.join(_parities(sets), "doc_id"), "doc_id").select("doc_id", "size", "group", "x.shingle", "parity").checkpoint()
     left, right = rare.alias("l"), rare.alias("r")
+    differing = sum(F.bit_count(F.col("l.parity")[i].bitwiseXOR(F.col("r.parity")[i])) for i in range(PARITIES // 64))
     both = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.doc_id") < F.col("r.doc_id")) & (F.col("l.group") != F.col("r.group"))
-                     & (100 * F.least("l.size", "r.size") >= percent * F.greatest("l.size", "r.size")))
+                     & (100 * F.least("l.size", "r.size") >= percent * F.greatest("l.size", "r.size"))
+                     & ((100 + percent) * differing <= (100 - percent) * (F.col("l.size") + F.col("r.size"))))
     return both.select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct()
 
 
