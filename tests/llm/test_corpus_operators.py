@@ -305,3 +305,18 @@ def test_unlike_sets_with_common_rare_shingles_are_not_paired(spark):
     sets = spark.createDataFrame(rows, "doc_id long, shingles array<long>")
     pairs = near_duplicates._sharing_rare_shingles(sets.selectExpr("doc_id", "doc_id as group"), sets, 85)
     assert [tuple(r) for r in pairs.collect()] == [(3, 60)]
+
+
+def test_scoring_needs_little_memory_whatever_the_batch():
+    """Invented texts, eight megabytes in one batch."""
+    import pyarrow as pa
+
+    from yarnlens.llm import buffers
+
+    batch = pa.RecordBatch.from_arrays([pa.array([" ".join(words(i, 400)) for i in range(3500)])], ["text"])
+    model = toxicity.ToxicityModel(np.ones(1 << toxicity.BUCKET_BITS, np.float32), 0.0)
+    tracemalloc.start()
+    found = np.concatenate([toxicity.scores(part.column("text"), model) for part in buffers.slices(batch, "text", toxicity.SLICE_BYTES)])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 3500 and peak < 80 << 20

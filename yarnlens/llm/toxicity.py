@@ -30,6 +30,8 @@ SIZES = (3, 4, 5)
 BUCKET_BITS = 16
 #: Width of the subword vectors.
 WIDTH = 8
+#: Texts are scored in slices of about this many bytes; each byte takes some hundred bytes of arrays meanwhile.
+SLICE_BYTES = 1 << 18
 
 _WORD = np.zeros(256, np.uint8)
 _WORD[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = [*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]
@@ -235,7 +237,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in b.slices(batch, "text"):
+            for part in b.slices(batch, "text", SLICE_BYTES):
                 found = pa.array(scores(part.column("text"), shared.value))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), found], ["doc_id", "score"])
 
@@ -251,7 +253,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, te
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             named = pa.RecordBatch.from_arrays(batch.columns, [str(i) for i in range(batch.num_columns)])
-            for part in b.slices(named, str(at)):
+            for part in b.slices(named, str(at), SLICE_BYTES):
                 kept = part.filter(pa.array(scores(part.column(at), shared.value) < threshold))
                 yield pa.RecordBatch.from_arrays(kept.columns, batch.schema.names)
 
