@@ -320,3 +320,16 @@ def test_scoring_needs_little_memory_whatever_the_batch():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert len(found) == 3500 and peak < 80 << 20
+
+
+def test_rarest_shingles_are_few_and_lose_no_pair(spark):
+    """Sets that share many common shingles; some have a partner that is just alike enough."""
+    draw = random.Random(12)
+    own = [[*range(100), *draw.sample(range(1000, 10**9), 85)] for _ in range(40)]
+    near = [[*x[:170], *draw.sample(range(1000, 10**9), 15)] for x in own[:10]]
+    rows = [(i, draw.sample(x, len(x))) for i, x in enumerate(own + near)]
+    sets = spark.createDataFrame(rows, "doc_id long, shingles array<long>").coalesce(1)
+    rarest = near_duplicates._rarest(sets, 85).collect()
+    assert all(len(r.rare) == 28 and min(r.rare) >= 1000 for r in rarest)
+    pairs = near_duplicates._sharing_rare_shingles(sets.selectExpr("doc_id", "doc_id as group"), sets, 85).collect()
+    assert {(i, 40 + i) for i in range(10)} == {tuple(r) for r in pairs}

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from yarnlens.functions.components import connected_components
 from yarnlens.llm import buffers as b
+from yarnlens.llm.joins import stored
 from yarnlens.session import shared_dir
 
 TREES = 10
@@ -42,6 +43,8 @@ NEIGHBOURS = 4
 SLACK = 0.18
 #: Bits of a set's parities, a multiple of 64.
 PARITIES = 512
+#: Shingles are counted in so many classes, to tell common ones from rare ones.
+SHINGLE_CLASSES = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
@@ -211,24 +214,55 @@ def _crowded(sets: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(full, ["tree", "prefix"], "left_semi").select("doc_id", "group").distinct()
 
 
-def _parities(sets: DataFrame) -> DataFrame:
-    """``doc_id, parity``: for each of :data:`PARITIES` hash values, whether an odd number of the set's shingles has it.
+def _common_shingles(sets: DataFrame) -> np.ndarray:
+    """For each class of shingles how common it is, from 0 to 255.
 
+    It is counted in the first thousand sets of each partition.  Shingles are only ordered by it, so
+    it decides how many sets share a rare one, never which pairs are found.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, n = np.unique(batch.column("shingles").flatten().to_numpy().view(np.uint64) % np.uint64(SHINGLE_CLASSES), return_counts=True)
+            often = n > 2
+            yield pa.RecordBatch.from_arrays([pa.array(found[often].astype(np.int32)), pa.array(n[often])], ["class", "n"])
+
+    number = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    some = sets.select("shingles", number.alias("number")).where("number < 1000").select("shingles")
+    rows = some.mapInArrow(count, "class int, n long").groupBy("class").agg(F.sum("n").alias("n")).toArrow()
+    common = np.zeros(SHINGLE_CLASSES, np.uint8)
+    common[rows.column("class").to_numpy()] = np.minimum(8 * np.log2(rows.column("n").to_numpy().astype(float)), 255)
+    return common
+
+
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """``doc_id, size, rare, parity``: each set's size and rarest shingles, one more than similar sets may lack.
+
+    ``parity`` tells for each of :data:`PARITIES` hash values whether an odd number of the set's shingles has it.
     Two sets differ in at least as many shingles as their parities differ in bits.
     """
+    common = _common_shingles(sets)
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 lists = part.column("shingles")
-                rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-                bit = b.mixed(lists.flatten().to_numpy().view(np.uint64)) % np.uint64(PARITIES)
+                size, values = lists.value_lengths().to_numpy().astype(np.int64), lists.flatten().to_numpy().view(np.uint64)
+                rows = np.repeat(np.arange(len(lists)), size)
+                bit = b.mixed(values) % np.uint64(PARITIES)
                 odd = np.bincount(rows * PARITIES + bit.astype(np.int64), minlength=len(lists) * PARITIES) & 1
                 packed = pa.array(np.packbits(odd.astype(np.uint8)).view(np.int64))
                 bounds = pa.array(np.arange(len(lists) + 1, dtype=np.int32) * (PARITIES // 64))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(bounds, packed)], ["doc_id", "parity"])
+                order = np.lexsort((values, common[values % np.uint64(SHINGLE_CLASSES)], rows))
+                most = size * (100 - percent) // 100 + 1
+                used = np.arange(len(rows)) - np.repeat(np.cumsum(size) - size, size) < most[rows]
+                rare = pa.array(values[order][used].view(np.int64))
+                ends = pa.array(np.concatenate([[0], np.cumsum(np.minimum(most, size))]).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([
+                    part.column("doc_id"), pa.array(size), pa.ListArray.from_arrays(ends, rare), pa.ListArray.from_arrays(bounds, packed),
+                ], ["doc_id", "size", "rare", "parity"])
 
-    return sets.select("doc_id", "shingles").mapInArrow(measure, "doc_id long, parity array<long>")
+    return sets.select("doc_id", "shingles").mapInArrow(measure, "doc_id long, size long, rare array<long>, parity array<long>")
 
 
 def _sharing_rare_shingles(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -236,14 +270,14 @@ def _sharing_rare_shingles(crowd: DataFrame, sets: DataFrame, percent: int) -> D
 
     Similar sets of which one has ``n`` shingles share ``percent`` of these at least, so they
     have one in common among the rarest of each, one more than may differ: no pair is lost.
+    Shingles that only one group has among its rarest are left out before sets are compared.
     Pairs whose parities differ in more bits than alike sets may differ in shingles are left out.
     """
-    flat = sets.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    counts = flat.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
-    rare = flat.join(counts, "shingle").groupBy("doc_id", "size").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("all"))
-    most = F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1
-    rare = rare.select("doc_id", "size", F.explode(F.slice("all", 1, most)).alias("x")).where("x.n > 1")
-    rare = rare.join(crowd.join(_parities(sets), "doc_id"), "doc_id").select("doc_id", "size", "group", "x.shingle", "parity").checkpoint()
+    rarest = stored(crowd.join(_rarest(sets, percent), "doc_id"))
+    rare = rarest.select("doc_id", "group", F.explode("rare").alias("shingle"))
+    mixed = rare.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    rare = stored(rare.join(mixed.select("shingle"), "shingle").select("doc_id", "shingle"))
+    rare = rare.join(rarest.select("doc_id", "group", "size", "parity"), "doc_id")
     left, right = rare.alias("l"), rare.alias("r")
     differing = sum(F.bit_count(F.col("l.parity")[i].bitwiseXOR(F.col("r.parity")[i])) for i in range(PARITIES // 64))
     both = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.doc_id") < F.col("r.doc_id")) & (F.col("l.group") != F.col("r.group"))
