@@ -11,7 +11,7 @@ import pytest
 import tokenizers
 
 from yarnlens.functions.components import connected_components
-from yarnlens.llm import (bpe, exact_dedup, license_scan, line_dedup, near_duplicates, packing, personal_data, quality,
+from yarnlens.llm import (bpe, buffers, exact_dedup, license_scan, line_dedup, near_duplicates, packing, personal_data, quality,
                           suffix_dedup, toxicity)
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -182,6 +182,27 @@ def test_no_line_at_the_edit_limit_is_missed(spark):
     assert [i for i in range(len(rows)) if (found[i].text == "") != (i % 2 == 1)] == []
 
 
+def test_alike_lines_share_two_of_few_keys():
+    """Invented word hashes: lines and copies with as many words replaced as alike lines may have."""
+    chance, size, keys = np.random.default_rng(3), 100, 0
+    common = np.zeros(1 << 21, np.uint8)
+    for _ in range(50):
+        line = chance.integers(1 << 63, size=size, dtype=np.uint64)
+        near = line.copy()
+        near[chance.choice(size, size // 10, replace=False)] = 7
+        mine, other = (set(line_dedup._rare_keys(buffers.window_hashes(x, 3), np.array([0]), np.array([size]), common)[0].tolist()) for x in (line, near))
+        assert len(mine & other) >= 2
+        keys += len(mine)
+    assert keys < 50 * 20
+
+
+def test_words_have_one_hash_wherever_they_stand():
+    spans = [b"a", b"ab", b"eight888", b"nine99999", b"x" * 1024, b"x" * 1025, b"", b"a", b"x" * 1025, b"nine99999"]
+    ends = np.cumsum([len(x) for x in spans])
+    found = buffers.word_hashes(np.frombuffer(b"".join(spans), np.uint8), ends - [len(x) for x in spans], ends).tolist()
+    assert len(set(found)) == len(set(spans)) == 7 and found[7:] == [found[0], found[5], found[3]]
+
+
 def edits_of(left, right):
     """Edit distance by the plain table."""
     row = list(range(len(right) + 1))
