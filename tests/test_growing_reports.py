@@ -10,7 +10,7 @@ from compare import data_dir, same_rows
 from yarnlens.operators import extract, memory
 from yarnlens.plans import catalog, jobs
 from yarnlens.streaming import jobs as streams
-from yarnlens.streaming.tables import stream_files
+from yarnlens.streaming.tables import KeyedTable, stream_files
 
 PIECE = "path string, number long, last boolean, text string"
 
@@ -39,6 +39,22 @@ def test_logs_in_pieces_give_the_events_of_whole_files(spark, scratch):
     assert [(r.source_file, r.reason) for r in rejects] == [(files[2][0], "unknown_prefix")]
 
 
+def test_progress_of_files_is_looked_up_once_per_delivery(spark, scratch, monkeypatch):
+    """Invented pieces: a gap in the numbers, a piece without text and one that comes twice."""
+    read, found = [], KeyedTable._read_paths
+    monkeypatch.setattr(KeyedTable, "_read_paths", lambda table, paths: read.append(paths) or found(table, paths))
+    message = "24/03/07 10:00:00 INFO storage.BlockManagerInfo: Added rdd_1_{} in memory on n:1 (size: 1.0 KB, free: 2.0 MB)\n"
+    path = "/logs/2024-03-07/dxg/DXG_1_514_s_2024-03-07_application_1_{}.log"
+    deliveries = [[(path.format(1), 0, False, message.format(0) + message.format(1)[:30]), (path.format(2), 0, False, None)],
+                  [(path.format(1), 0, False, "again"), (path.format(1), 2, True, message.format(1)[30:]), (path.format(2), 1, True, message.format(2))]]
+    for i, pieces in enumerate(deliveries):
+        spark.createDataFrame(pieces, PIECE).coalesce(1).write.parquet(f"{scratch}/in/{i}")
+        streams.growing_log_ingest(stream_files(spark, f"{scratch}/in/*", spark.createDataFrame([], PIECE).schema), f"{scratch}/out")
+    events = streams.ingested_events(spark, f"{scratch}/out").select("app_id", "seq", "block_id").collect()
+    assert sorted(map(tuple, events)) == [("1", 1, "rdd_1_0"), ("1", 2, "rdd_1_1"), ("2", 1, "rdd_1_2")]
+    assert len(read) == len(deliveries)
+
+
 def test_rolling_report_equals_a_loop_in_any_order_of_dates(spark, scratch):
     events = memory.of_kind(catalog._enriched(spark, data_dir("odd"))).where("load_date is not null")
     rows = events.select("load_date", "job_type", "sscm", "dma_code", "node", "port", "container_id", "size_in_bytes").collect()

growing_log_ingest: look up the progress of files once per delivery

Symptom: every delivery read the stored progress of its files three times and joined it to the pieces twice.
Evidence: over 0.03 GB the plans had 67 exchanges, 44 joins and 35 sorts, and 546,230 rows were read for 515,069 events.
Fix: the progress is read and joined once, travels with the pieces while they are put together, and serves again when it is replaced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1583 -> 1546 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 14.93 -> 12.44 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5186 -> 3520 s, shuffle 3.78 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 87.50 -> 73.11 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 1 GB of input CPU 1682 -> 1500 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 14.93 -> 12.44 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -77,17 +77,19 @@ def growing_log_ingest(pieces: DataFrame, out: str, run_date: str | None = None)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         before = progress.rows_before(batch.select("path"), batch_id)
-        if before is None:
-            before = batch.sparkSession.createDataFrame([], _PROGRESS)
-        known = before.withColumnRenamed("path", "_path")
-        new = (batch.join(known.select("_path", "next_piece"), F.col("path") == F.col("_path"), "left")
-               .where("next_piece is null or number >= next_piece")
+        if before is not None:
+            before = before.persist()
+        known = batch.sparkSession.createDataFrame([], _PROGRESS) if before is None else before
+        # The progress joins the pieces once, and each file keeps one copy of it when its pieces are put together.
+        state = known.select(F.col("path").alias("_path"), F.struct(*known.columns).alias("known"))
+        new = (batch.join(state, F.col("path") == F.col("_path"), "left")
+               .where("known.next_piece is null or number >= known.next_piece")
                .groupBy("path").agg(F.array_sort(F.collect_list(F.struct("number", "text"))).alias("parts"),
-                                    F.bool_or("last").alias("last"), F.max("number").alias("number")))
-        text = F.concat(F.coalesce("tail", F.lit("")), F.array_join(F.col("parts.text"), ""))
-        joined = new.join(known, F.col("path") == F.col("_path"), "left").select(
-            "path", "last", "number", "last_container", F.coalesce("lines_before", F.lit(0)).alias("lines_before"),
-            F.col("_path").isNull().alias("first"), text.alias("text"))
+                                    F.bool_or("last").alias("last"), F.max("number").alias("number"), F.first("known").alias("known")))
+        text = F.concat(F.coalesce("known.tail", F.lit("")), F.array_join(F.col("parts.text"), ""))
+        joined = new.select(
+            "path", "last", "number", "known.last_container", F.coalesce("known.lines_before", F.lit(0)).alias("lines_before"),
+            F.col("known").isNull().alias("first"), text.alias("text"))
         open_line = F.when(F.col("last"), "").otherwise(F.substring_index("text", "\n", -1))
         whole = F.left("text", F.length("text") - F.length("tail"))
         files = joined.withColumn("tail", open_line).withColumn("content", whole).drop("text")
@@ -96,11 +98,13 @@ def growing_log_ingest(pieces: DataFrame, out: str, run_date: str | None = None)
         events = extract.block_events(files, extract.KINDS, run_date, resumed=True)
         events.write.mode("overwrite").parquet(f"{out}/events/batch={batch_id}")
         metadata.rejected_files(files.where("first")).write.mode("overwrite").parquet(f"{out}/rejects/batch={batch_id}")
-        progress.replace_rows(files.select(
+        progress.replace_rows_of(files.select(
             "path", (F.col("number") + 1).alias("next_piece"),
             (F.col("lines_before") + F.col("lines")).alias("lines_before"), "tail",
-            F.when(F.col("last_header").isNull(), F.col("last_container")).otherwise(extract.header_fields(F.col("last_header"))).alias("last_container")), batch_id)
+            F.when(F.col("last_header").isNull(), F.col("last_container")).otherwise(extract.header_fields(F.col("last_header"))).alias("last_container")), before, batch_id)
         files.unpersist()
+        if before is not None:
+            before.unpersist()
 
     run_to_end(pieces.writeStream.foreachBatch(per_batch), f"{out}/_checkpoint")
 

@@ -124,7 +124,10 @@ class KeyedTable:
 
     def replace_rows(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert: rows of ``batch`` replace the rows with the same keys."""
-        batch, current = self._touched(batch, batch_id)
+        self.replace_rows_of(*self._touched(batch, batch_id), batch_id)
+
+    def replace_rows_of(self, batch: DataFrame, current: DataFrame | None, batch_id: int) -> None:
+        """:meth:`replace_rows` for a batch whose :meth:`rows_before` are at hand as ``current``, so they are not looked up again."""
         if current is None:
             merged = batch
         else:
