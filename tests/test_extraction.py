@@ -213,3 +213,23 @@ def test_last_header_and_line_count_equal_a_split_into_lines(spark):
     for r in found:
         lines = [x.removesuffix("\r") for x in r.content.removesuffix("\n").split("\n")] if r.content else []
         assert (r.header, r.lines) == (next((x for x in reversed(lines) if "Container:" in x), None), len(lines))
+
+
+def test_text_is_cut_into_lines_once_and_lines_are_chosen_before_they_are_changed(spark):
+    """Invented texts: headers first, last, malformed and twice in a line, blank lines, CRs, and no text at all."""
+    ok = "Container: container_{0} on h{0}.x_8{0}"
+    texts = [None, "", "\n", ok.format(1), f"a\r\n\r\n{ok.format(1)}\r\nb\r\r\n{ok.format(2)} Container: c\nd\n\n", f"{ok.format(3)}\nx\nContainer: broken\ny", "no header\n\r"]
+    files = spark.createDataFrame([(DXG.replace("_0001.log", f"_{i}.log"), t) for i, t in enumerate(texts)], "path string, content string")
+    expected = []
+    for path, text in files.collect():
+        container = None
+        for seq, line in enumerate(text.removesuffix("\n").split("\n") if text else [], 1):
+            if "Container:" in line:
+                container = next((str(k) for k in (1, 2, 3) if ok.format(k) in line), None)
+            expected.append((path, seq, line.removesuffix("\r"), container))
+    found = extract.lines_with_container(files).select("source_file", "seq", "line", "container_id").collect()
+    assert sorted(map(tuple, found), key=lambda r: r[:2]) == expected
+    plan = extract.block_events(files)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("EndsWith(content") == 1
+    choice = [x for x in plan.replace("\n", " ").split("+- ") if x.startswith("Filter") and "memory.MemoryStore:" in x]
+    assert len(choice) == 1 and "regexp_replace" not in choice[0]

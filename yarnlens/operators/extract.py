incremental_log_ingest: cut log text into lines once

Symptom: finding container sections searched the whole text with a regular expression, besides two splits into lines, and every line had its line end removed by another one before unneeded lines were dropped.
Evidence: over 0.03 GB it took 708 CPU seconds a GB (JVM 687, GC 16), 18 s of JVM CPU in the extraction stage.
Fix: sections are slices of lines that are split once, and lines without a block message are dropped before anything else is done with them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 684 -> 642 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 40 -> 40 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2848 -> 2014 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 4.23 GB, longest task 172 -> 124 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 638 -> 482 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 38 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -20,6 +20,8 @@ file's size.  A file is one row, so it must fit in a task (under 2 GB).
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,37 +86,34 @@ def header_fields(line: Column) -> Column:
 
 
 def _sections(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per container section of each file, with its first line number and header."""
-    content = F.col("content")
-    lines = _lines_of(content)
-    header_at = F.array_compact(F.transform(
-        lines, lambda line, i: F.when(line.contains(patterns.HEADER_MARKER), i + 1)))
-    split_at_headers = "\n(?=[^\n]*" + patterns.HEADER_MARKER + ")"
-    pieces = F.when(content != "", F.split(_without_last_feed(content), split_at_headers, -1)) \
-        .otherwise(F.array().cast("array<string>"))
-    lead = F.coalesce(F.substring_index(content, "\n", 1).contains(patterns.HEADER_MARKER), F.lit(False))
-    staged = files.select(*columns, pieces.alias("_pieces"), header_at.alias("_headers"),
-                          lead.alias("_lead"))
-    exploded = staged.select(*columns, "_headers", "_lead",
-                             F.posexplode_outer("_pieces").alias("_k", "_section"))
-    k = F.col("_k")
-    start = (F.when(F.col("_lead"), F.try_element_at("_headers", k + 1))
-             .when(k == 0, F.lit(1))
-             .otherwise(F.try_element_at("_headers", k)))
-    first_line = strip_cr(F.substring_index("_section", "\n", 1))
-    has_header = F.col("_lead") | (k > 0)
-    header = F.when(has_header, header_fields(first_line))
-    return exploded.select(*columns, start.cast("long").alias("_start"),
-                           header.alias("_container"), "_section")
-
-
-def lines_with_container(files: DataFrame, columns: Sequence[str] = (), resumed: bool = False) -> DataFrame:
+    """One row per container section of each file, with its lines, its first line number and its header.
+
+    The text is split once, into lines; a section is a slice of them, from its header up to the next one.
+    """
+    lines = F.col("_lines")
+    starts = F.array_compact(F.transform(
+        lines, lambda line, i: F.when((i == 0) | line.contains(patterns.HEADER_MARKER), i + 1)))
+    sections = F.zip_with(starts, F.slice(starts, 2, F.size(lines)), lambda start, following: F.struct(
+        start.alias("start"),
+        F.slice(lines, start, F.coalesce(following, F.size(lines) + 1) - start).alias("lines")))
+    exploded = (files.select(*columns, _lines_of(F.col("content")).alias("_lines"))
+                .select(*columns, F.explode_outer(sections).alias("_section")))
+    first_line = F.try_element_at("_section.lines", F.lit(1))
+    header = F.when(first_line.contains(patterns.HEADER_MARKER), header_fields(strip_cr(first_line)))
+    return exploded.select(*columns, F.col("_section.start").cast("long").alias("_start"),
+                           header.alias("_container"), F.col("_section.lines").alias("_lines"))
+
+
+def lines_with_container(files: DataFrame, columns: Sequence[str] = (), resumed: bool = False,
+                         containing: Sequence[str] = ()) -> DataFrame:
     """Every numbered line with the container whose header most recently precedes it.
 
     A header line carries its own values; a malformed header clears the
     context until the next one; context never passes between files.
     ``columns`` are extra file-level columns to carry along.  With ``resumed``, the texts carry on
     earlier parts of their files: ``lines_before`` counts the lines of those and ``last_container`` is what they end with.
+    With ``containing``, only lines that hold one of these texts are kept; others are dropped before anything
+    else is done with them.
     """
     carried = ["lines_before", "last_container"] if resumed else []
     sections = _sections(files.withColumnRenamed("path", "source_file"),
@@ -123,8 +122,11 @@ def lines_with_container(files: DataFrame, columns: Sequence[str] = (), resumed:
         sections = sections.withColumns({"_start": F.col("_start") + F.col("lines_before"),
                                          "_container": F.coalesce("_container", "last_container")})
     exploded = sections.select("source_file", *columns, "_start", "_container",
-                               F.posexplode_outer(F.split("_section", "\n", -1)).alias("_p", "line"))
-    return exploded.where(F.col("_p").isNotNull()).select(
+                               F.posexplode_outer("_lines").alias("_p", "line"))
+    kept = exploded.where(F.col("_p").isNotNull())
+    if containing:
+        kept = kept.where(reduce(or_, [F.col("line").contains(text) for text in containing]))
+    return kept.select(
         "source_file", *columns,
         (F.col("_start") + F.col("_p")).cast("long").alias("seq"),
         strip_cr("line").alias("line"),
@@ -232,9 +234,8 @@ def block_events(files: DataFrame, kinds: Iterable[str] = KINDS,
     ``run_date`` is the job date of ``ScRef`` files (default: the load date).
     ``resumed`` is for later parts of files, as in :func:`lines_with_container`.
     """
-    lines = lines_with_container(accepted_files(files, run_date), JOB_COLUMNS, resumed)
-    candidates = lines.where(F.col("line").contains(patterns.ESTIMATE_MARKER)
-                             | F.col("line").contains(patterns.STORAGE_MARKER))
+    candidates = lines_with_container(accepted_files(files, run_date), JOB_COLUMNS, resumed,
+                                      [patterns.ESTIMATE_MARKER, patterns.STORAGE_MARKER])
     events = with_line_events(candidates, kinds).select("*", F.explode_outer("_events").alias("_e")).where("_e.kind is not null")
     return events.select(
         "source_file", "load_date", "family", F.col("_e.kind").alias("kind"),
@@ -396,10 +397,10 @@ def log_errors(files: DataFrame, run_date: str | None = None) -> DataFrame:
     stack trace, and nothing is shuffled but one row per file.
     """
     accepted = accepted_files(files, run_date).select(F.col("path").alias("source_file"), "content")
-    sections = _sections(accepted, ["source_file"]).where(F.col("_section").contains(" ERROR"))
+    sections = _sections(accepted, ["source_file"]).where(
+        F.exists("_lines", lambda line: line.contains(" ERROR")))
     # Lines carry their position through the cut.
-    lines = F.split(F.regexp_replace("_section", "\r(?=\n|\\z)", ""), "\n", -1)
-    numbered = F.array_join(F.transform(lines, lambda line, i: F.concat(i.cast("string"), F.lit("\t"), line)), "\n")
+    numbered = F.array_join(F.transform("_lines", lambda line, i: F.concat(i.cast("string"), F.lit("\t"), strip_cr(line))), "\n")
     severity = patterns.LEVEL_PATTERN.removeprefix("^")
     messages = sections.select("source_file", "_start", "_container",
                                F.explode(F.split(numbered, f"\n(?=[0-9]+\t{severity})", -1)).alias("_message"))
